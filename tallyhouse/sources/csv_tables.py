@@ -1,0 +1,35 @@
+"""CSV datasets for other tools: a header, RFC 4180 quoting, ISO dates and empty fields for nulls."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources import storage
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# How the names begin that Spark gives to data files, markers, checksums and unfinished work.
+_SPARK_FILE_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging")
+
+
+def write_csv(frame: DataFrame, folder: str) -> None:
+    """Write ``frame`` as the dataset in ``folder``, in its row order, in place of an earlier dataset.
+
+    A folder that holds anything but a dataset is refused, so that a wrong path can't cost anyone files.
+    """
+    names = storage.entries(frame.sparkSession, folder)
+    foreign = sorted(name for name in names if not name.startswith(_SPARK_FILE_PREFIXES))
+    if foreign:
+        raise FileExistsError(f"{folder} is not replaced, because it holds other files, such as {foreign[0]}")
+    frame.write.mode("overwrite").options(**_DIALECT).csv(folder)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read a dataset that ``write_csv`` wrote. A damaged record fails the read."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
