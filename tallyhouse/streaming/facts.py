@@ -1,0 +1,37 @@
+"""Cleaned facts as a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tallyhouse.operators.cleaning import ROW_KEY, comparable_rows, facts_from, row_key
+from tallyhouse.sources.datasets import Dataset
+
+
+def clean_stream(raw: DataFrame, dataset: Dataset, only: str = "true") -> DataFrame:
+    """Each distinct row of a streamed export once, cleaned as in a batch run.
+
+    Repeats come months after their originals and late rows must count, so there is no watermark. The state
+    holds a 32-byte key per distinct row. ``only`` is a condition on text and date cells; rows that fail it
+    are left out before they take up any state.
+    """
+    rows = comparable_rows(raw, dataset).select(*dataset.cells).where(only)
+    keyed = _without_nearby_repeats(rows.withColumn(ROW_KEY, row_key(dataset)))
+    return facts_from(keyed.dropDuplicates([ROW_KEY]).drop(ROW_KEY), dataset)
+
+
+def _without_nearby_repeats(keyed: DataFrame) -> DataFrame:
+    """Merge repeats within each Arrow batch.
+
+    Unlike its batch counterpart, streaming ``dropDuplicates`` does nothing before its shuffle, and would
+    send all copies of a much repeated row to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(ROW_KEY)
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return keyed.mapInArrow(first_copies, keyed.schema)
