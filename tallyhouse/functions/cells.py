@@ -1,8 +1,11 @@
 """Read untyped spreadsheet cells as text, numbers and dates. A cell that cannot be read becomes null.
 
 The readers take the name of a string column. Each is one SQL expression, because an export has some
-twenty columns and one parsed expression is much quicker to build than hundreds of Column calls. Each
-tries the usual spelling first, so that most cells never reach the general patterns.
+twenty columns and one parsed expression is much quicker to build than hundreds of Column calls.
+
+Each reader tries the usual spelling first and handles the others in a lambda. That cleans the cell only
+once, and it has Spark compile one method per column. Fused into one whole-stage method, the readers of an
+export come to twice the 8 KB beyond which the JVM leaves a method interpreted.
 """
 
 from pyspark.sql import Column
@@ -38,38 +41,25 @@ def quoted(name: str) -> str:
 def text(name: str) -> Column:
     """Trim Unicode white space and turn blanks into null. Case and inner spacing are kept."""
     cell = quoted(name)
-    last_byte = f"ascii(string(substring(binary({cell}), -1)))"
-    has_visible_ascii_ends = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} > 32 AND {last_byte} < 127"
-    trimmed = f"regexp_replace({cell}, r'{_PADDING}', '')"
-    return F.expr(f"""
-        CASE WHEN {cell} IN {BLANKS} THEN NULL
-             WHEN {has_visible_ascii_ends} THEN {cell}
-             WHEN {trimmed} NOT IN {BLANKS} THEN {trimmed}
-        END""")
+    last_byte = f"substring(binary({cell}), -1)"
+    has_visible_ascii_ends = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    trimmed = _let("t", f"regexp_replace({cell}, r'{_PADDING}', '')", f"if(t IN {BLANKS}, NULL, t)")
+    return F.expr(f"if({has_visible_ascii_ends} AND {cell} NOT IN {BLANKS}, {cell}, {trimmed})")
 
 
 def number(name: str) -> Column:
     """Read a decimal numeral, ignoring padding and the commas and spaces that group digits.
 
-    Four decimals are kept, halves rounding away from zero; a size of 1e14 or more is null. Exponents of
-    30 and beyond go by way of a double, since a decimal cast would spell out all their digits first.
+    Four decimals are kept, halves rounding away from zero; a size of 1e14 or more is null.
     """
-    cell = quoted(name)
-    numeral = f"regexp_replace({cell}, r'{_PADDING}|[, ]', '')"
-    return F.expr(rf"""
-        CASE WHEN {cell} RLIKE r'\A-?[0-9]++\.?[0-9]*+\z'
-                 THEN try_cast({cell} AS {NUMBER_TYPE})
-             WHEN {numeral} RLIKE r'\A{_MANTISSA}(?:[eE][+-]?0*[12]?[0-9])?\z'
-                 THEN try_cast({numeral} AS {NUMBER_TYPE})
-             WHEN {numeral} RLIKE r'\A{_MANTISSA}[eE][+-]?[0-9]++\z'
-                 THEN try_cast(try_cast({numeral} AS double) AS {NUMBER_TYPE})
-        END""")
+    return F.expr(_number(quoted(name)))
 
 
 def whole_number(name: str) -> Column:
     """Read a number that serves as an identifier: a bigint, or null if it has a fraction."""
-    digits = F.regexp_extract(number(name).cast("string"), r"\A(-?[0-9]+)\.0+\z", 1)
-    return digits.try_cast("bigint")
+    cell = quoted(name)
+    if_whole = _let("n", _number(cell), "if(n = bigint(n), bigint(n), NULL)")
+    return F.expr(rf"if({cell} RLIKE r'\A[0-9]{{1,14}}\z', try_cast({cell} AS bigint), {if_whole})")
 
 
 def date(name: str) -> Column:
@@ -78,7 +68,11 @@ def date(name: str) -> Column:
     Times and fractions of a day are dropped. No timestamp is involved, so the time zone never matters.
     """
     cell = quoted(name)
-    serial = f"try_cast(regexp_extract({cell}, r'{_SERIAL}', 1) AS decimal(38,28))"
+    any_serial = _let(
+        "n",
+        f"try_cast(regexp_extract({cell}, r'{_SERIAL}', 1) AS decimal(38,28))",
+        f"if(n >= {FIRST_SERIAL} AND n <= {LAST_SERIAL}, date_add(DATE '{SERIAL_EPOCH}', int(n)), NULL)",
+    )
     return F.expr(rf"""
         CASE WHEN {cell} RLIKE r'\A{_ISO_DATE}\z'
                  THEN try_cast({cell} AS date)
@@ -86,8 +80,8 @@ def date(name: str) -> Column:
                  THEN date_add(DATE '{SERIAL_EPOCH}', int(substring({cell}, 1, 5)))
              WHEN {cell} RLIKE r'{_WRITTEN_DATE}'
                  THEN try_cast(regexp_replace({cell}, r'{_WRITTEN_DATE}', '{_WRITTEN_DATE_AS_ISO}') AS date)
-             WHEN {cell} RLIKE r'{_SERIAL}' AND {serial} >= {FIRST_SERIAL} AND {serial} <= {LAST_SERIAL}
-                 THEN date_add(DATE '{SERIAL_EPOCH}', int({serial}))
+             WHEN {cell} RLIKE r'{_SERIAL}'
+                 THEN {any_serial}
         END""")
 
 
@@ -99,3 +93,22 @@ def looks_like_serial(name: str) -> Column:
 def day_serial(day: Column | str) -> Column:
     """The number under which a spreadsheet stores a date."""
     return F.datediff(day, F.lit(SERIAL_EPOCH).cast("date"))
+
+
+def _number(cell: str) -> str:
+    """Exponents from 30 on go by way of a double, since a decimal cast would spell out all their digits."""
+    any_numeral = _let(
+        "t",
+        f"regexp_replace({cell}, r'{_PADDING}|[, ]', '')",
+        rf"""CASE WHEN t RLIKE r'\A{_MANTISSA}(?:[eE][+-]?0*[12]?[0-9])?\z'
+                      THEN try_cast(t AS {NUMBER_TYPE})
+                  WHEN t RLIKE r'\A{_MANTISSA}[eE][+-]?[0-9]++\z'
+                      THEN try_cast(try_cast(t AS double) AS {NUMBER_TYPE})
+             END""",
+    )
+    return rf"if({cell} RLIKE r'\A-?[0-9]++\.?[0-9]*+\z', try_cast({cell} AS {NUMBER_TYPE}), {any_numeral})"
+
+
+def _let(variable: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``variable`` standing for ``value``, which is computed once."""
+    return f"transform(array({value}), {variable} -> {body})[0]"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIRST_LINE = r"\A﻿?+(?:[ \t]*+\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+_FIRST_LINE = r"\A\x{FEFF}?+(?:[ \t]*+\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _CONTENT = r"[^ \t]"
 
 
@@ -22,7 +22,7 @@ def header_line(csv_text: Column) -> Column:
 
 def numbered_lines(csv_text: Column) -> Column:
     """All lines with content, the header first, as (line_number, line). Blank lines keep their numbers."""
-    lines = F.split(F.regexp_replace(csv_text, r"\A﻿", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace(csv_text, r"\A\x{FEFF}", ""), r"\r?\n")
     numbered = F.transform(lines, lambda line, i: F.struct((i + 1).alias("line_number"), line.alias("line")))
     return F.filter(numbered, lambda entry: entry["line"].rlike(_CONTENT))
 

@@ -80,7 +80,8 @@ def first_arrivals(raw: DataFrame, dataset: Dataset) -> DataFrame:
     if dataset.arrival not in rows.columns:
         raise ExportSchemaError(f"{dataset.export} lacks {dataset.arrival}, which orders its versions")
     earliest = rows.groupBy(*dataset.cells).agg(F.min(dataset.arrival).alias(dataset.arrival))
-    return facts_from(earliest.withColumn(ROW_KEY, row_key(dataset)), dataset)
+    facts = facts_from(earliest.withColumn(ROW_KEY, row_key(dataset)), dataset)
+    return facts.selectExpr(f"* EXCEPT ({dataset.arrival})", dataset.arrival)
 
 
 def facts_from(comparable: DataFrame, dataset: Dataset) -> DataFrame:

@@ -132,12 +132,15 @@ def quality_report(tables: Mapping[Dataset, DataFrame], rules: Sequence[Rule] =
 
 
 def row_findings(tables: Mapping[Dataset, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """The findings of the checks that ``rules`` give for each table."""
+    """The findings of the checks that ``rules`` give for each table; a notice if they give none."""
     counts = []
     for dataset, table in tables.items():
         checks = [check for rule in rules for check in rule(dataset, table)]
         if checks:
-            counts.append(_count_issues(dataset, table, checks))
+            counts.append(_count_issues(dataset.table, table, checks))
+    if not counts:
+        notice = Check("validation_suite", F.lit(False), "No validation checks were created.", "low")
+        counts.append(_count_issues("all_tables", next(iter(tables.values())).limit(0), [notice]))
     return _as_report(counts)
 
 
@@ -151,7 +154,7 @@ def duplicate_key_findings(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
             check = Check("duplicate_key_check", F.col("count") > 1, details)
         else:
             check = Check("duplicate_key_check", F.lit(False), "No configured keys present.", "low")
-        counts.append(_count_issues(dataset, table.groupBy(*keys).count(), [check], weight=F.col("count")))
+        counts.append(_count_issues(dataset.table, table.groupBy(*keys).count(), [check], F.col("count")))
     return _as_report(counts)
 
 
@@ -182,7 +185,7 @@ def sales_exceptions(sales: DataFrame) -> DataFrame:
 
 
 def _count_issues(
-    dataset: Dataset, rows: DataFrame, checks: Sequence[Check], weight: Column | None = None
+    table_name: str, rows: DataFrame, checks: Sequence[Check], weight: Column | None = None
 ) -> DataFrame:
     """One row per check, from one aggregate. Each of ``rows`` stands for ``weight`` records."""
     weight = F.lit(1) if weight is None else weight
@@ -193,7 +196,7 @@ def _count_issues(
     return summarize(
         rows,
         [],
-        table_name=F.lit(dataset.table),
+        table_name=F.lit(table_name),
         records=total(weight),
         issues=F.array(*[F.sum(F.when(check.is_issue, weight)) for check in checks]),
         checks=F.from_json(F.lit(json.dumps(described)), _DESCRIBED_CHECKS),

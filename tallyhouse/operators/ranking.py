@@ -11,14 +11,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import or_zero, with_headroom
-from tallyhouse.operators.frames import computed_once, join_on, summarize
+from tallyhouse.functions.measures import with_headroom
+from tallyhouse.operators.frames import computed_once, join_on, summarize, union_all
 from tallyhouse.sources.storage import checkpoint
 
 # A band of values is about 0.2% wide, and all decimal amounts together fall into fewer than 100,000 bands.
 BANDS_PER_LOG_UNIT = 512
 
 _BAND = "_band"
+_IS_OPENING = "_is_opening"
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
@@ -97,20 +98,22 @@ def _magnitude(measure: str) -> Column:
 def _accumulate(
     banded: DataFrame, groups: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Running and overall totals of rows whose band never falls along ``order``."""
+    """Running and overall totals of rows whose band never falls along ``order``.
+
+    Each band gets an opening row that carries the totals of the earlier bands, as a ledger page does.
+    """
     band_key = [*groups, _BAND]
     whole_group = Window.partitionBy(*groups)
     earlier_bands = whole_group.orderBy(_BAND).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summarize(banded, band_key, **{name: F.sum(amount) for name, amount in amounts.items()}).select(
+    band_totals = summarize(banded, band_key, **{name: F.sum(amount) for name, amount in amounts.items()})
+    openings = band_totals.select(
         *band_key,
-        *[or_zero(F.sum(name).over(earlier_bands)).alias(f"_before_{name}") for name in amounts],
+        *[F.sum(name).over(earlier_bands).alias(name) for name in amounts],
         *[F.sum(name).over(whole_group).alias(f"{name}_overall") for name in amounts],
+        F.lit(True).alias(_IS_OPENING),
     )
-
-    band_so_far = Window.partitionBy(*band_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = banded.withColumns({name: F.sum(amount).over(band_so_far) for name, amount in amounts.items()})
-    return (
-        join_on(within, offsets, band_key, "left")
-        .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
-        .drop(_BAND, *[f"_before_{name}" for name in amounts])
-    )
+    band = Window.partitionBy(*band_key).orderBy(F.asc_nulls_last(_IS_OPENING), *order)
+    so_far = band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(name).over(so_far) for name in [*amounts, *[f"{name}_overall" for name in amounts]]}
+    pages = union_all([banded.withColumns(dict(amounts)), openings])
+    return pages.withColumns(totals).where(F.isnull(_IS_OPENING)).drop(_BAND, _IS_OPENING)

@@ -101,6 +101,14 @@ REPORTS = {
     "data_quality_report": Report(_quality_report, DATASETS, ("status", "table_name", "check_name")),
 }
 
+# The published reports, and two that are offered only as SQL views or on request.
+NAMED_REPORTS = REPORTS | {
+    "fact_sales": Report(lambda facts: facts, (SALES,)),
+    "inventory_value_by_product_line": Report(
+        inventory.value_by_product_line, (INVENTORY,), ("-inventory_value_idr", "product_line")
+    ),
+}
+
 
 def build_reports(
     tables: Mapping[Dataset, DataFrame], names: Iterable[str] = tuple(REPORTS)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import typed_rows, with_derived_columns
 from tallyhouse.operators.frames import publish
-from tallyhouse.operators.inventory import value_by_product_line
-from tallyhouse.operators.reports import REPORTS, Report
+from tallyhouse.operators.reports import NAMED_REPORTS
 from tallyhouse.plans.loading import for_each
 from tallyhouse.sources import storage
 from tallyhouse.sources.datasets import AP, AR, FACT_DATASETS, INVENTORY, PRODUCTS, PURCHASES, SALES, Dataset
@@ -44,11 +43,6 @@ CONTROL_COLUMNS = {
     "working_capital_kpis_sql": "cash_conversion_cycle_days",
 }
 
-_DEFINITIONS = REPORTS | {
-    "fact_sales": Report(lambda sales: sales, (SALES,)),
-    "inventory_value_by_product_line": Report(value_by_product_line, (INVENTORY,)),
-}
-
 
 def define_staging(
     spark: SparkSession, exports: Mapping[Dataset, DataFrame], work_folder: str | None = None
@@ -70,7 +64,7 @@ def define_staging(
 
 def define_views(spark: SparkSession, names: Sequence[str] = tuple(CONTROL_COLUMNS)) -> None:
     """Define or replace the named views, by default all, over the staging tables. No job runs."""
-    views = {name: _DEFINITIONS[name.removesuffix("_sql")] for name in names}
+    views = {name: NAMED_REPORTS[name.removesuffix("_sql")] for name in names}
     facts = {
         dataset: with_derived_columns(spark.table(STAGING_TABLES[dataset]).select(*dataset.cells).distinct(), dataset)
         for dataset in FACT_DATASETS

@@ -6,7 +6,9 @@ from tallyhouse.operators import charts, demand, forecast, supply
 from tallyhouse.operators.demand import ITEM_KEY, LINE_KEY, demand_series
 from tallyhouse.operators.frames import publish
 from tallyhouse.plans.loading import load, load_all
+from tallyhouse.plans.publishing import Publisher
 from tallyhouse.sources.datasets import INVENTORY, PURCHASES, SALES
+from tallyhouse.sources.storage import new_work_folder
 
 
 def forecast_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,14 +21,17 @@ def demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(demand.demand_history(load(spark, data_dir, SALES)))
 
 
-def forecast_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three months of demand for each company's top product lines, with bounds and the model used."""
-    return publish(forecast.forecast_top_lines(load(spark, data_dir, SALES)))
+def forecast_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast three months of demand for each company's top product lines; write and return the table."""
+    tables = {SALES: load(spark, data_dir, SALES)}
+    publisher = Publisher(spark, tables, output_dir or new_work_folder(spark, "forecast"))
+    (table,) = publisher.reports(["forecast_results"])
+    return table.rows
 
 
 def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of the top product lines as labelled lines with their bands, for plotting."""
-    return charts.forecast_lines(forecast_results(spark, data_dir))
+    return charts.forecast_lines(forecast.forecast_top_lines(load(spark, data_dir, SALES)))
 
 
 def trailing_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

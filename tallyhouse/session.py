@@ -1,11 +1,19 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line. The library itself works with any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default of 100, and would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session without the web page. Master and sizing come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName("tallyhouse").config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """The running session, or a new one. Master and sizing come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map=DEFAULT_SETTINGS | dict(settings or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()

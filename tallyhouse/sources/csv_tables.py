@@ -5,9 +5,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import storage
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
+# Without the last option, Spark's reader takes a NUL character next to a quote for an escape and drops it.
+RFC_4180 = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_DIALECT = RFC_4180 | {
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import quoted
 from tallyhouse.functions.headers import standard_name
 from tallyhouse.sources import storage
+from tallyhouse.sources.csv_tables import RFC_4180
 from tallyhouse.sources.datasets import PRODUCTS, Dataset
 from tallyhouse.sources.stored_tables import empty_frame
 
@@ -15,7 +16,7 @@ from tallyhouse.sources.stored_tables import empty_frame
 FORMATS = {
     "parquet": {},
     "orc": {},
-    "csv": {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
+    "csv": RFC_4180 | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
     "json": {"primitivesAsString": True, "mode": "FAILFAST"},
 }
 

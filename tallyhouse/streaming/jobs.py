@@ -68,3 +68,13 @@ def sales_delivery_quality(raw_sales: DataFrame, path: str) -> StreamJob:
     )
     status = F.when(F.greatest(*issues) > 0, "WARN").otherwise("PASS")
     return UpsertingJob(findings.withColumn("status", status), path, ["load_date"])
+
+
+# The jobs by name, each with the export that it reads.
+JOBS = {
+    "sales_facts": (SALES, sales_facts),
+    "monthly_product_sales": (SALES, monthly_product_sales),
+    "late_delivery_alerts": (PURCHASES, late_delivery_alerts),
+    "latest_stock": (INVENTORY, latest_stock),
+    "sales_delivery_quality": (SALES, sales_delivery_quality),
+}
