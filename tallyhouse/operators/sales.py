@@ -51,13 +51,20 @@ def monthly_product_sales(sales: DataFrame) -> DataFrame:
 
 
 def product_line_performance(sales: DataFrame) -> DataFrame:
-    """Each company's product lines over all time, ranked by revenue and by volume."""
+    """Each company's product lines over all time, ranked by revenue and by volume.
+
+    Each sale goes once to its month, with its amounts, and once to its customer. Two ``count_distinct``
+    would do the same, but Spark orders those anew in each branch of the ranking and can't share them.
+    """
+    keys = ["company", "product_family", "product_line"]
+    amounts = ", ".join(SUMMED_COLUMNS.values())
+    entries = sales.selectExpr(*keys, f"stack(2, NULL, month, {amounts}, cust_name) AS (cust_name, month, {amounts})")
     lines = summarize(
-        sales,
-        ["company", "product_family", "product_line"],
-        **sales_totals(),
-        customer_count=F.count_distinct("cust_name"),
-        active_months=F.count_distinct("month"),
+        summarize(entries, [*keys, "cust_name", "month"], **sales_totals()),
+        keys,
+        **{name: total(name) for name in SUMMED_COLUMNS},
+        customer_count=F.count("cust_name"),
+        active_months=F.count("month"),
     ).withColumns(_price_and_margin())
     return with_dense_ranks(lines, ["company"], revenue_rank="revenue_idr", quantity_rank="quantity_sold")
 

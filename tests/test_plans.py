@@ -58,6 +58,12 @@ def test_branching_plans_scan_each_export_once(spark, small_dir, query, tables):
     assert len(scanned_columns(query(spark, small_dir))) == tables
 
 
+def test_the_ranking_of_product_lines_always_shares_their_totals(spark, small_dir):
+    # Built several times, since a plan can depend on the numbers that Spark gives to its columns.
+    plans = [explained(sales.product_line_performance(spark, small_dir)) for _ in range(6)]
+    assert [plan.count("partial_sum(total_idr") for plan in plans] == [1] * 6
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [(inventory.top_inventory_lines, "movement_date"), (forecasting.forecast_backtest, "inv_date")],
