@@ -57,8 +57,10 @@ def product_line_performance(sales: DataFrame) -> DataFrame:
     would do the same, but Spark orders those anew in each branch of the ranking and can't share them.
     """
     keys = ["company", "product_family", "product_line"]
-    amounts = ", ".join(SUMMED_COLUMNS.values())
-    entries = sales.selectExpr(*keys, f"stack(2, NULL, month, {amounts}, cust_name) AS (cust_name, month, {amounts})")
+    of_month = ["month", *SUMMED_COLUMNS.values()]
+    blank = F.lit(None)
+    two_rows = F.stack(F.lit(2), blank, *of_month, "cust_name", *[blank] * len(of_month))
+    entries = sales.select(*keys, two_rows.alias("cust_name", *of_month))
     lines = summarize(
         summarize(entries, [*keys, "cust_name", "month"], **sales_totals()),
         keys,
