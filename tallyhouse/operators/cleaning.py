@@ -69,9 +69,9 @@ def row_key(dataset: Dataset) -> Column:
 
 
 def keyed_facts(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The cleaned rows of a fact export, each with its ``row_key``."""
-    rows = comparable_rows(raw, dataset).select(*dataset.cells).distinct()
-    return facts_from(rows.withColumn(ROW_KEY, row_key(dataset)), dataset)
+    """The cleaned rows of a fact export with their ``row_key``. A join on it needs no further shuffle."""
+    rows = comparable_rows(raw, dataset).select(*dataset.cells, row_key(dataset).alias(ROW_KEY))
+    return facts_from(rows.dropDuplicates([ROW_KEY]), dataset)
 
 
 def first_arrivals(raw: DataFrame, dataset: Dataset) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.cleaning import PRODUCT_KEY
-from tallyhouse.operators.frames import side_by_side, summarize, union_all
+from tallyhouse.operators.frames import join_on, side_by_side, summarize, union_all
 from tallyhouse.operators.reports import REPORTS
 from tallyhouse.sources.datasets import AP, AR, INVENTORY, PURCHASES, SALES, Dataset
 
@@ -59,7 +59,7 @@ def master_coverage(facts: Mapping[Dataset, DataFrame], products: DataFrame) ->
         .otherwise("matching")
     )
     return summarize(
-        usage.join(master, list(PRODUCT_KEY), "left").withColumn("standing", standing),
+        join_on(usage, master, PRODUCT_KEY, "left").withColumn("standing", standing),
         ["table_name", "company"],
         record_count=total("rows"),
         **{

@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.cleaning import clean, clean_all
+from tallyhouse.operators.cleaning import clean
 from tallyhouse.sources import storage
 from tallyhouse.sources.datasets import DATASETS, Dataset
 from tallyhouse.sources.exports import read_export
@@ -41,7 +41,7 @@ def load_all(
     spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS
 ) -> dict[Dataset, DataFrame]:
     """Several cleaned tables, not yet computed, in the order of ``datasets``."""
-    return clean_all(read_exports(spark, data_dir, datasets))
+    return for_each(spark, datasets, lambda dataset: load(spark, data_dir, dataset))
 
 
 def load_and_store(

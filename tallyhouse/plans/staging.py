@@ -1,5 +1,7 @@
 """Load delivered CSV files into staging tables, and keep what is refused aside with the reason."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,21 @@ class StagingArea:
         self._records = BatchTable(spark, path, RECORD_SCHEMA, partition_by=["destination"])
 
     def load(self, files: DataFrame) -> None:
-        """Load the files whose ``file_id`` is not in the register yet."""
-        unseen = files.join(self._destination(FILES).select("file_id"), "file_id", "left_anti")
-        self._records.append(self._records.next_batch(), split_into_records(unseen))
+        """Load, as a new batch, the files whose ``file_id`` is not in the register yet."""
+        if self.batches():
+            files = files.join(self._destination(FILES).select("file_id"), "file_id", "left_anti")
+            if files.isEmpty():
+                return
+        self._records.append(self._records.next_batch(), split_into_records(files))
+
+    def batches(self) -> list[int]:
+        """The numbers of the finished loads, from 1."""
+        return self._records.batches()
 
-    def table(self, dataset: Dataset) -> DataFrame:
+    def table(self, dataset: Dataset, batches: Sequence[int] | None = None) -> DataFrame:
         """The good lines of a dataset, cells untyped, with the file and line that each came from."""
-        return self._destination(dataset.name).select(*dataset.cells, "load_date", "file_id", "line_number")
+        lines = self._destination(dataset.name, batches)
+        return lines.select(*dataset.cells, "load_date", "file_id", "line_number")
 
     def refused_files(self) -> DataFrame:
         """The files that were not loaded, with the reason and their whole text."""
@@ -51,5 +61,5 @@ class StagingArea:
             bad_rows=total(F.when(destination == BAD_LINES, F.col("rows"))),
         )
 
-    def _destination(self, name: str) -> DataFrame:
-        return self._records.read().where(F.col("destination") == name)
+    def _destination(self, name: str, batches: Sequence[int] | None = None) -> DataFrame:
+        return self._records.read(batches).where(F.col("destination") == name)

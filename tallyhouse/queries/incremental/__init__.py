@@ -37,7 +37,8 @@ def merge_sales_files(spark: SparkSession, data_dir: str, output_dir: str | None
     store, staging = SalesStore(spark, output_dir), StagingArea(spark, f"{output_dir}/staging")
     store.merge(1, read_export(spark, data_dir, SALES))
     staging.load(read_delivered_files(spark, data_dir).where(F.col("dataset") == SALES.name))
-    store.merge(store.facts.next_batch(), staging.table(SALES))
+    for load in staging.batches():
+        store.merge(1 + load, staging.table(SALES, [load]))
     months = summarize(
         store.facts.read(),
         ["company", "month"],

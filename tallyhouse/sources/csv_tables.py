@@ -24,7 +24,7 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
     A folder that holds anything but a dataset is refused, so that a wrong path can't cost anyone files.
     """
-    names = storage.entries(frame.sparkSession, folder)
+    names = storage.matching(frame.sparkSession, folder, "*")
     foreign = sorted(name for name in names if not name.startswith(_SPARK_FILE_PREFIXES))
     if foreign:
         raise FileExistsError(f"{folder} is not replaced, because it holds other files, such as {foreign[0]}")

@@ -20,6 +20,9 @@ FORMATS = {
     "json": {"primitivesAsString": True, "mode": "FAILFAST"},
 }
 
+_USUAL_ROW_GROUP_BYTES = 128 << 20
+_LEAST_BYTES_PER_TASK = 512 << 10
+
 
 class MissingExportError(FileNotFoundError):
     """A data folder lacks one of the exports."""
@@ -34,29 +37,22 @@ def read_export(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
 
     A product master that does not number its rows is ordered by their position in the files.
     """
-    file_format = _find_format(spark, data_dir, dataset)
-    path = f"{data_dir}/{dataset.export}.{file_format}"
+    path, file_format = _find(spark, data_dir, dataset)
     raw = spark.read.load(path, format=file_format, **FORMATS[file_format])
     if dataset is PRODUCTS and dataset.arrival not in map(standard_name, raw.columns):
-        return raw.withColumn(dataset.arrival, _position_in_files())
-    return raw
+        raw = raw.withColumn(dataset.arrival, _position_in_files())
+    return _spread_if_few_files(raw, path, file_format)
 
 
-def stream_export(
-    spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int = 1000
-) -> DataFrame:
+def stream_export(spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int = 1000) -> DataFrame:
     """The export as a stream of arriving files, which all have the schema of those already there."""
-    file_format = _find_format(spark, data_dir, dataset)
-    name = f"{dataset.export}.{file_format}"
+    path, file_format = _find(spark, data_dir, dataset)
+    options = {"format": file_format, **FORMATS[file_format]}
+    schema = spark.read.load(path, **options).schema
     # A stream reads a folder or a pattern, so a single file is given as a pattern that matches only it.
-    pattern = name if storage.is_folder(spark, f"{data_dir}/{name}") else f"{{{name}}}"
-    return spark.readStream.load(
-        f"{data_dir}/{pattern}",
-        format=file_format,
-        schema=read_export(spark, data_dir, dataset).schema,
-        maxFilesPerTrigger=files_per_batch,
-        **FORMATS[file_format],
-    )
+    pattern = path if storage.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    raw = spark.readStream.load(pattern, schema=schema, maxFilesPerTrigger=files_per_batch, **options)
+    return _spread_if_few_files(raw, path, file_format)
 
 
 def read_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +89,25 @@ def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return raw.selectExpr(*columns)
 
 
-def _find_format(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
+def _find(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[str, str]:
     for file_format in FORMATS:
-        if storage.exists(spark, f"{data_dir}/{dataset.export}.{file_format}"):
-            return file_format
+        path = f"{data_dir}/{dataset.export}.{file_format}"
+        if storage.exists(spark, path):
+            return path, file_format
     raise MissingExportError(f"{dataset.export} is missing from {data_dir} (looked for {', '.join(FORMATS)})")
 
 
+def _spread_if_few_files(raw: DataFrame, path: str, file_format: str) -> DataFrame:
+    """Deal the rows out to all cores if the scan alone would leave most of them idle while cells are parsed.
+
+    One task reads a whole CSV file or a whole row group. An export of many of these is left as it is.
+    """
+    spark = raw.sparkSession
+    files, size = storage.files_and_bytes(spark, path)
+    scan_tasks = files if file_format == "csv" else max(files, size // _USUAL_ROW_GROUP_BYTES)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return raw.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else raw
+
+
 def _position_in_files() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

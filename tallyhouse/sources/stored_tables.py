@@ -125,8 +125,5 @@ class KeyedTable:
 
 
 def _finished(spark: SparkSession, path: str, label: str) -> list[int]:
-    return sorted(
-        int(name.removeprefix(f"{label}="))
-        for name in storage.entries(spark, path)
-        if name.startswith(f"{label}=") and storage.exists(spark, f"{path}/{name}/{_SUCCESS_MARKER}")
-    )
+    markers = storage.matching(spark, path, f"{label}=*/{_SUCCESS_MARKER}")
+    return sorted(int(marker.removeprefix(f"{label}=").split("/")[0]) for marker in markers)

@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import random
 from datetime import date
 from itertools import product
 from types import SimpleNamespace
@@ -17,7 +18,7 @@ from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.datasets import AR, PRODUCTS
 from tallyhouse.sources.exports import MissingExportError, read_export
 from tallyhouse.sources.stored_tables import BatchTable, KeyedTable
-from tests.building import values
+from tests.building import deliver, values
 
 PRODUCT_VERSIONS = [
     {"ItemCode": "007", " Item Name ": "Old", "AVGCOST": "1,000"},
@@ -40,6 +41,17 @@ def test_exports_are_read_in_any_format_and_in_file_order(spark, tmp_path, file_
     assert values(products, "item_code", "item_name", "avg_cost") == [("007", 'New, "better"\nblend \\', 2000.5)]
 
 
+@pytest.mark.parametrize(("rows", "files", "is_spread"), [(60_000, 1, True), (60_000, 8, False), (100, 1, False)])
+def test_only_a_sizeable_export_of_few_files_is_spread(spark, tmp_path, monkeypatch, rows, files, is_spread):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    chance = random.Random(0)
+    for _ in range(files):
+        deliver(tmp_path, AR, [{"inv_number": chance.randbytes(32).hex()} for _ in range(rows // files)])
+    raw = read_export(spark, str(tmp_path), AR)
+    assert ("Repartition" in raw._jdf.queryExecution().analyzed().toString()) == is_spread
+    assert raw.distinct().count() == rows
+
+
 def test_a_missing_export_fails_by_name(spark, tmp_path):
     with pytest.raises(MissingExportError, match="raw_ar"):
         read_export(spark, str(tmp_path), AR)
@@ -62,11 +74,14 @@ def test_every_value_survives_the_csv_round_trip(spark, tmp_path):
     assert (records[0][2], records[-1]) == ("1678-02-03", [""] * 5)
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["plain", "odd [1] {a,b}"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
+    notes = tmp_path / name / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        write_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+        write_csv(spark.range(1), str(notes.parent))
+    assert notes.read_text() == "keep me"
 
 
 def test_an_unfinished_batch_is_invisible_and_is_redone(spark, tmp_path):
