@@ -1,5 +1,7 @@
 """Aging buckets of receivables and payables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def bucket_of_days(days_overdue: Column) -> Column:
 
 def bucket_of_label(label: Column) -> Column:
     """The bucket that a free-text label means. Other labels, such as ``Disputed``, stay as they are."""
-    spelling = F.replace(F.replace(F.lower(label), F.lit(" ")), F.lit("days"))
+    spelling = F.replace(F.translate(label, ascii_uppercase + " ", ascii_lowercase), F.lit("days"))
     matches = [F.when(spelling.isin(*labels), bucket) for bucket, labels in BUCKET_LABELS.items()]
     return F.coalesce(*matches, label, F.lit(UNKNOWN))
 

@@ -1,6 +1,7 @@
 """Turn source headers such as ``PriceUSD`` or `` Inv Date `` into stable snake case names."""
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ def standard_name(header: str) -> str:
 
 def standard_name_of(header: Column) -> Column:
     """``standard_name`` for headers that arrive as data, inside delivered files."""
-    name = F.lower(F.array_join(F.regexp_extract_all(header, F.lit(_WORD), 0), "_"))
+    words = F.regexp_extract_all(header, F.lit(_WORD), 0)
+    name = F.translate(F.array_join(words, "_"), ascii_uppercase, ascii_lowercase)
     corrections = F.map_from_arrays(F.lit(list(CORRECTIONS)), F.lit(list(CORRECTIONS.values())))
     return F.coalesce(F.try_element_at(corrections, name), name)

@@ -1,11 +1,11 @@
 """Data quality checks on the cleaned tables. They report; they never stop a job or remove a row.
 
-However many checks look at single rows, a table is aggregated once for all of them. Only the search for
-shared business keys needs a shuffle of its own.
+A table is read once, however many checks it has. That pass counts its rows per combination of verdicts and
+per business key, and all findings are sums over these counts.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +47,8 @@ USUALLY_POSITIVE = {
 # Differences up to these amounts are put down to rounding.
 ALLOWANCES = {"usd": 1, "idr": 1000}
 
-_DESCRIBED_CHECKS = "array<struct<name: string, details: string, severity: string, quiet: boolean>>"
+_KEY_CHECK = "duplicate_key_check"
+_DESCRIPTIONS = "array<struct<table: string, name: string, details: string, severity: string, quiet: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -126,36 +127,46 @@ def is_total_mismatch(currency: str) -> Column:
     return is_mismatch(F.col(f"total_{currency}"), expected, ALLOWANCES[currency])
 
 
-def quality_report(tables: Mapping[Dataset, DataFrame], rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """The whole suite: one row per table and check."""
-    return union_all([row_findings(tables, rules), duplicate_key_findings(tables)])
-
+def quality_report(
+    tables: Mapping[Dataset, DataFrame], rules: Sequence[Rule] = STANDARD_RULES, check_keys: bool = True
+) -> DataFrame:
+    """One row per table and check, by default for the whole suite; a notice if there is no check at all.
 
-def row_findings(tables: Mapping[Dataset, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """The findings of the checks that ``rules`` give for each table; a notice if they give none."""
-    counts = []
+    The key check counts the rows that share their business key with another row, the first included.
+    """
+    listed, tallies = [], []
     for dataset, table in tables.items():
         checks = [check for rule in rules for check in rule(dataset, table)]
-        if checks:
-            counts.append(_count_issues(dataset.table, table, checks))
-    if not counts:
-        notice = Check("validation_suite", F.lit(False), "No validation checks were created.", "low")
-        counts.append(_count_issues("all_tables", next(iter(tables.values())).limit(0), [notice]))
-    return _as_report(counts)
+        keys = [name for name in BUSINESS_KEYS.get(dataset, ()) if check_keys and name in table.columns]
+        if check_keys and not keys:
+            checks.append(Check(_KEY_CHECK, F.lit(False), "No configured keys present.", "low"))
+        key_check = Check(_KEY_CHECK, F.col("count") > 1, f"Duplicate rows on keys: {', '.join(keys)}")
+        if checks or keys:
+            tallies.append(_tally(table, checks, keys, key_check, first_number=len(listed)))
+        listed += [(dataset.table, check) for check in ([*checks, key_check] if keys else checks)]
+    if not listed:
+        listed = [("all_tables", Check("validation_suite", F.lit(False), "No validation checks were created.", "low"))]
+
+    spark = next(iter(tables.values())).sparkSession
+    # A count of 0 for every check keeps those of empty tables in the report.
+    zeros = spark.range(0, len(listed), 1, 1).selectExpr("int(id) AS number", "false AS is_issue", "0L AS count")
+    counts = summarize(
+        union_all([zeros, *tallies]),
+        ["number"],
+        records_checked=total("count"),
+        issue_count=total(F.when(F.col("is_issue"), F.col("count"))),
+    )
+    return _described(counts, listed)
+
+
+def row_findings(tables: Mapping[Dataset, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """The part of the report that the given rules make."""
+    return quality_report(tables, rules, check_keys=False)
 
 
 def duplicate_key_findings(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """For each table, how many rows share their business key with another row, the first included."""
-    counts = []
-    for dataset, table in tables.items():
-        keys = [name for name in BUSINESS_KEYS.get(dataset, ()) if name in table.columns]
-        if keys:
-            details = f"Duplicate rows on keys: {', '.join(keys)}"
-            check = Check("duplicate_key_check", F.col("count") > 1, details)
-        else:
-            check = Check("duplicate_key_check", F.lit(False), "No configured keys present.", "low")
-        counts.append(_count_issues(dataset.table, table.groupBy(*keys).count(), [check], F.col("count")))
-    return _as_report(counts)
+    """The part of the report that is about shared business keys."""
+    return quality_report(tables, rules=())
 
 
 def review_list(report: DataFrame, count: int = 25) -> DataFrame:
@@ -184,38 +195,41 @@ def sales_exceptions(sales: DataFrame) -> DataFrame:
     return flagged.where("reasons != ''")
 
 
-def _count_issues(
-    table_name: str, rows: DataFrame, checks: Sequence[Check], weight: Column | None = None
+def _tally(
+    table: DataFrame, checks: Sequence[Check], keys: Sequence[str], key_check: Check, first_number: int
 ) -> DataFrame:
-    """One row per check, from one aggregate. Each of ``rows`` stands for ``weight`` records."""
-    weight = F.lit(1) if weight is None else weight
-    described = [
-        {"name": check.name, "details": check.details, "severity": check.severity, "quiet": check.quiet}
-        for check in checks
+    """Rows of a check's ``number``, a verdict ``is_issue``, and the ``count`` of records that got it.
+
+    The key check comes after the others. A group without verdicts is that of a business key.
+    """
+    verdicts = F.array(*[check.is_issue for check in checks]).cast("array<boolean>")
+    groupings = [grouping for grouping, needed in ((["verdicts"], checks), (keys, keys)) if needed]
+    groups = table.select(*keys, verdicts.alias("verdicts")).groupingSets(groupings, *keys, "verdicts").count()
+    return groups.select(
+        F.when(F.isnull("verdicts"), first_number + len(checks)).otherwise(first_number).alias("first"),
+        F.posexplode(F.coalesce("verdicts", F.array(key_check.is_issue))).alias("offset", "is_issue"),
+        "count",
+    ).selectExpr("first + offset AS number", "is_issue", "count")
+
+
+def _described(counts: DataFrame, listed: Sequence[tuple[str, Check]]) -> DataFrame:
+    descriptions = [
+        {"table": table, "name": check.name, "details": check.details, "severity": check.severity, "quiet": check.quiet}
+        for table, check in listed
     ]
-    return summarize(
-        rows,
-        [],
-        table_name=F.lit(table_name),
-        records=total(weight),
-        issues=F.array(*[F.sum(F.when(check.is_issue, weight)) for check in checks]),
-        checks=F.from_json(F.lit(json.dumps(described)), _DESCRIBED_CHECKS),
-    ).select("table_name", "records", F.inline(F.arrays_zip("checks", "issues")))
-
-
-def _as_report(counts: Iterable[DataFrame]) -> DataFrame:
-    issues, severity = or_zero("issues"), F.col("checks.severity")
+    check = F.from_json(F.lit(json.dumps(descriptions)), _DESCRIPTIONS)[F.col("number")]
+    issues, severity = F.col("issue_count"), F.col("check.severity")
     return (
-        union_all(counts)
-        .where((issues > 0) | ~F.col("checks.quiet"))
+        counts.withColumn("check", check)
+        .where("issue_count > 0 OR NOT check.quiet")
         .select(
-            "table_name",
-            F.col("checks.name").alias("check_name"),
+            F.col("check.table").alias("table_name"),
+            F.col("check.name").alias("check_name"),
             severity,
             F.when(issues == 0, "PASS").when(severity == "high", "FAIL").otherwise("WARN").alias("status"),
-            F.col("records").alias("records_checked"),
-            issues.alias("issue_count"),
-            or_zero(ratio(issues, "records")).alias("issue_rate"),
-            F.replace("checks.details", F.lit("{count}"), issues.cast("string")).alias("details"),
+            "records_checked",
+            issues,
+            or_zero(ratio(issues, "records_checked")).alias("issue_rate"),
+            F.replace("check.details", F.lit("{count}"), issues.cast("string")).alias("details"),
         )
     )

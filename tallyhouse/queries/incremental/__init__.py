@@ -20,7 +20,8 @@ from tallyhouse.sources.exports import read_delivered_files, read_export
 from tallyhouse.sources.storage import new_work_folder
 from tallyhouse.sources.stored_tables import BATCH
 
-# The load dates on which a new batch begins, unless a job is given others.
+# The load dates on which a new batch begins, unless a job is given others. A finished batch is not read
+# again, so rows that arrive after a run need a further start.
 BATCH_STARTS = (date(2025, 7, 1), date(2026, 1, 1))
 
 

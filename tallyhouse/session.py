@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more classes than the default of 100, and would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # There is only one session, and keeping sessions apart slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
