@@ -1,7 +1,7 @@
 """Operations analytics on Spark for trading and distribution businesses.
 
 ``functions``  column expressions: cell readers, aging buckets, measures
-``sources``    reading exports, writing CSV, stored tables
+``sources``    reading exports, writing outputs, stored tables
 ``operators``  DataFrame-to-DataFrame cleaning, reports, forecasts and checks
 ``plans``      batch jobs that combine operators and write their results
 ``streaming``  jobs that keep tables current while exports arrive

@@ -8,15 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import publish
 from tallyhouse.operators.reports import NAMED_REPORTS
 from tallyhouse.plans import sql_views
 from tallyhouse.plans.loading import read_exports
-from tallyhouse.plans.refresh import Mode, refresh_mode
+from tallyhouse.plans.refresh import Mode, refresh
 from tallyhouse.queries import catalog
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_tables import write_csv
 from tallyhouse.sources.exports import stream_export
+from tallyhouse.sources.outputs import OUTPUT_FORMATS, write_dataset
 from tallyhouse.streaming.jobs import JOBS
 
 
@@ -41,12 +40,13 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--csv", metavar="FOLDER", help="write the whole result there instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    refresh = commands.add_parser("refresh", help="clean all exports and publish everything")
-    refresh.add_argument("--input-root", required=True, help="holds the exports in raw/ or sample/")
-    refresh.add_argument("--output-root", required=True, help="gets the output in private/ or sample/")
-    refresh.add_argument("--sample", action="store_true", help="work on the sample data, not the private data")
-    refresh.add_argument("--tables-only", action="store_true", help="leave out dashboard and chart data")
-    refresh.set_defaults(action=_refresh)
+    full = commands.add_parser("refresh", help="clean all exports and publish everything")
+    full.add_argument("--input-root", required=True, help="holds the exports in raw/ or sample/")
+    full.add_argument("--output-root", required=True, help="gets the output in private/ or sample/")
+    full.add_argument("--sample", action="store_true", help="work on the sample data, not the private data")
+    full.add_argument("--tables-only", action="store_true", help="leave out dashboard and chart data")
+    full.add_argument("--format", choices=OUTPUT_FORMATS, default="csv", help="the format of the output")
+    full.set_defaults(action=_refresh)
 
     commands.add_parser("list", help="list the reports and jobs").set_defaults(action=_list)
 
@@ -70,8 +70,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(options: argparse.Namespace) -> None:
     mode = Mode.SAMPLE if options.sample else Mode.PRIVATE
-    roots = options.input_root, options.output_root
-    for dataset in refresh_mode(build_session(), *roots, mode, with_presentation=not options.tables_only):
+    data_dir, output_dir = mode.folders(options.input_root, options.output_root)
+    for dataset in refresh(build_session(), data_dir, output_dir, not options.tables_only, options.format):
         print(dataset.path)
 
 
@@ -83,8 +83,9 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     query = catalog()[options.name]
     given = {name: getattr(options, name) for name in ("output_dir", "as_of") if getattr(options, name)}
-    for name in given.keys() - inspect.signature(query).parameters.keys():
-        raise ValueError(f"{options.name} takes no --{name.replace('_', '-')}")
+    unknown = given.keys() - inspect.signature(query).parameters.keys()
+    if unknown:
+        raise ValueError(f"{options.name} takes no --{min(unknown).replace('_', '-')}")
     result = query(build_session(), options.data_dir, **given)
     report = NAMED_REPORTS.get(options.name)
     _hand_over(report.in_export_order(result) if report else result, options)
@@ -94,7 +95,7 @@ def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
     sql_views.define_staging(spark, read_exports(spark, options.data_dir))
     sql_views.define_views(spark)
-    _hand_over(publish(spark.sql(options.statement)), options)
+    _hand_over(spark.sql(options.statement), options)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -105,7 +106,7 @@ def _watch(options: argparse.Namespace) -> None:
 
 def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.csv:
-        write_csv(result, options.csv)
+        write_dataset(result, options.csv)
         print(options.csv)
     else:
         result.show(options.rows, truncate=40)

@@ -61,6 +61,7 @@ class SalesStore:
         if self.facts.batches():
             months = typed_rows(raw, SALES).select(month_start("inv_date").alias("month"))
             rows = _unseen(rows, self.facts.read().where(_in_months_of(months)))
+        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
         self.facts.append(batch, rows.hint("rebalance", "month"))
 
     def apply(self, batch: int, raw: DataFrame) -> None:

@@ -20,9 +20,12 @@ Result = TypeVar("Result")
 
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> dict[Item, Result]:
     """Run independent Spark jobs together, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def read_exports(

@@ -1,4 +1,4 @@
-"""Publish cleaned tables, reports, dashboard sheets and chart data as CSV datasets under one output root.
+"""Publish cleaned tables, reports, dashboard sheets and chart data as datasets under one output root.
 
 Each dataset has its own folder and replaces its earlier version, so a run can be repeated or restarted.
 """
@@ -17,8 +17,8 @@ from tallyhouse.operators.frames import publish, side_by_side, summarize, union_
 from tallyhouse.operators.reports import REPORTS
 from tallyhouse.operators.working_capital import executive_summary
 from tallyhouse.plans.loading import for_each
-from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.datasets import AP, AR, INVENTORY, SALES, Dataset
+from tallyhouse.sources.outputs import write_dataset
 
 SUMMARY_SHEET = "Executive_Summary"
 
@@ -50,10 +50,13 @@ class Published:
 class Publisher:
     """Writes what is derived from one set of cleaned tables. A report that it has written is not rebuilt."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[Dataset, DataFrame], output_root: str):
+    def __init__(
+        self, spark: SparkSession, tables: Mapping[Dataset, DataFrame], output_root: str, file_format: str = "csv"
+    ):
         self._spark = spark
         self._tables = tables
         self._output_root = output_root
+        self._file_format = file_format
         self._written_reports: dict[str, DataFrame] = {}
 
     def clean_tables(self) -> list[Published]:
@@ -107,9 +110,8 @@ class Publisher:
         return list(for_each(self._spark, names, lambda name: self._write(folder, name, build(name))).values())
 
     def _write(self, folder: str, name: str, frame: DataFrame) -> Published:
-        path, rows = f"{self._output_root}/{folder}/{name}", publish(frame)
-        write_csv(rows, path)
-        return Published(folder, name, path, read_csv(self._spark, path, rows.schema))
+        path = f"{self._output_root}/{folder}/{name}"
+        return Published(folder, name, path, write_dataset(publish(frame), path, self._file_format))
 
 
 def describe(datasets: Sequence[Published]) -> DataFrame:

@@ -8,8 +8,8 @@ from tallyhouse.operators.reports import build_reports
 from tallyhouse.plans.loading import load, load_all, load_and_store
 from tallyhouse.plans.publishing import Publisher
 from tallyhouse.sources import storage
-from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.datasets import AP, AR, FACT_DATASETS, INVENTORY, PRODUCTS, PURCHASES, SALES
+from tallyhouse.sources.outputs import write_dataset
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,8 +58,7 @@ def sales_exception_rows(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write the sales lines behind the warnings to a review table, and return their keys and reasons."""
     folder = f"{output_dir or storage.new_work_folder(spark, 'exceptions')}/review/sales_exceptions"
     flagged = publish(quality.sales_exceptions(load(spark, data_dir, SALES)))
-    write_csv(flagged, folder)
-    return read_csv(spark, folder, flagged.schema).select(*quality.BUSINESS_KEYS[SALES], "reasons")
+    return write_dataset(flagged, folder).select(*quality.BUSINESS_KEYS[SALES], "reasons")
 
 
 def product_master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +70,7 @@ def product_master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie the totals of the reports back to the cleaned facts, and show what missing dates keep out."""
-    facts = load_and_store(spark, data_dir, storage.new_work_folder(spark, "reconciliation"), FACT_DATASETS)
-    reports = build_reports(facts, consistency.COMPLETE_REPORTS + consistency.MONTHLY_REPORTS)
-    return publish(consistency.reconcile_totals(facts, reports))
+    with storage.scratch_folder(spark, "reconciliation") as work_folder:
+        facts = load_and_store(spark, data_dir, work_folder, FACT_DATASETS)
+        reports = build_reports(facts, consistency.COMPLETE_REPORTS + consistency.MONTHLY_REPORTS)
+        return storage.checkpoint(publish(consistency.reconcile_totals(facts, reports)))

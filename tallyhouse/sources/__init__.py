@@ -1 +1 @@
-"""Where data comes from and where it goes: exports, CSV datasets and stored tables."""
+"""Where data comes from and where it goes: exports, output datasets and stored tables."""

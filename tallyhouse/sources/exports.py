@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import quoted
 from tallyhouse.functions.headers import standard_name
 from tallyhouse.sources import storage
-from tallyhouse.sources.csv_tables import RFC_4180
 from tallyhouse.sources.datasets import PRODUCTS, Dataset
+from tallyhouse.sources.outputs import RFC_4180
 from tallyhouse.sources.stored_tables import empty_frame
 
 # Formats in the order in which they are looked for, with their reader options. No format guesses types.
 FORMATS = {
     "parquet": {},
     "orc": {},
-    "csv": RFC_4180 | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
+    "csv": RFC_4180 | {"enforceSchema": False, "mode": "FAILFAST"},
     "json": {"primitivesAsString": True, "mode": "FAILFAST"},
 }
 
@@ -50,7 +50,7 @@ def stream_export(spark: SparkSession, data_dir: str, dataset: Dataset, files_pe
     options = {"format": file_format, **FORMATS[file_format]}
     schema = spark.read.load(path, **options).schema
     # A stream reads a folder or a pattern, so a single file is given as a pattern that matches only it.
-    pattern = path if storage.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    pattern = f"{path[:-1]}[{path[-1]}]" if storage.is_file(spark, path) else path
     raw = spark.readStream.load(pattern, schema=schema, maxFilesPerTrigger=files_per_batch, **options)
     return _spread_if_few_files(raw, path, file_format)
 

@@ -17,10 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, which must exist, is a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a single file at ``path``."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).isDirectory()
+    return file_system.isFile(location)
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just ``path``."""
+    return "".join(f"\\{character}" if character in "[]{}*?" else character for character in path)
 
 
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -32,20 +37,24 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, relative to it; none if it does not exist."""
-    escaped = "".join(f"\\{character}" if character in "[]{}*?" else character for character in folder)
-    file_system, location = _locate(spark, f"{escaped}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     paths = _hadoop_class(spark, "FileUtil").stat2Paths(file_system.globStatus(location)) or []
     depth = pattern.count("/") + 1
     return ["/".join(str(path).split("/")[-depth:]) for path in paths]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

@@ -1,17 +1,19 @@
 """Stored tables as the ends of streams. After a restart, neither kind loses or doubles a row."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.sources.storage import is_local
 from tallyhouse.sources.stored_tables import KeyedTable
 
 # State lives on the executors' disks rather than on their heaps, and a batch uploads only what it changed.
-# These apply unless the session has chosen otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream and the table that it keeps, with the table and the stream's progress under ``path``."""
@@ -33,16 +37,8 @@ class StreamJob(ABC):
         """Go on from the last finished batch: every ``interval``, or until all present files are read."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
-        # A query copies the session's settings when it starts.
-        settings = self._spark.conf
-        defaults = {name: value for name, value in STATE_SETTINGS.items() if settings.get(name, None) is None}
-        for name, value in defaults.items():
-            settings.set(name, value)
-        try:
+        with _state_settings(self._spark):
             return writer.start()
-        finally:
-            for name in defaults:
-                settings.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all files that are there now, stop, and return the table."""
@@ -91,3 +87,21 @@ class UpsertingJob(StreamJob):
             self._table.upsert(batch, first_per_group(changed, self._table.key, newest_first))
         else:
             self._table.upsert(batch, changed)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves open while a query starts, which is when it copies the settings."""
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Spark never merges the partitions of a stateful step, and one machine has no use for 200 stores.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.loading import load
 from tallyhouse.sources import storage
-from tallyhouse.sources.csv_tables import read_csv, write_csv
 from tallyhouse.sources.datasets import AR, PRODUCTS
 from tallyhouse.sources.exports import MissingExportError, read_export
+from tallyhouse.sources.outputs import write_dataset
 from tallyhouse.sources.stored_tables import BatchTable, KeyedTable
 from tests.building import deliver, values
 
@@ -63,8 +63,7 @@ def test_every_value_survives_the_csv_round_trip(spark, tmp_path):
     rows = [(text, (at - 9) * 1e9 / 7, date(1678 + at % 500, 2, 3), at % 2 == 0, text) for at, text in enumerate(texts)]
     rows.append((None,) * 5)
     frame = spark.createDataFrame(rows, "text string, amount double, day date, flag boolean, last string")
-    write_csv(frame.coalesce(1), str(tmp_path / "new" / "table"))
-    assert read_csv(spark, str(tmp_path / "new" / "table"), frame.schema).collect() == rows
+    assert write_dataset(frame.coalesce(1), str(tmp_path / "new" / "table")).collect() == rows
 
     (part,) = (tmp_path / "new" / "table").glob("*.csv")
     with part.open(newline="", encoding="utf-8") as file:
@@ -80,10 +79,18 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
     notes.parent.mkdir()
     notes.write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        write_csv(spark.range(1), str(notes.parent))
+        write_dataset(spark.range(1), str(notes.parent))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_dataset(spark.range(1), str(notes))
     assert notes.read_text() == "keep me"
 
 
+def test_a_dataset_replaces_one_of_another_format(spark, tmp_path):
+    folder = str(tmp_path / "odd [1]")
+    write_dataset(spark.range(5), folder)
+    assert values(write_dataset(spark.range(2), folder, "parquet"), "id") == [0, 1]
+
+
 def test_an_unfinished_batch_is_invisible_and_is_redone(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     assert table.read().collect() == []
@@ -116,15 +123,17 @@ def test_snapshots_do_not_change_a_keyed_table(spark, tmp_path):
 
 
 def test_work_folders_lie_in_the_shared_folder_and_only_they_are_removed(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    before = set(os.listdir(shared))
+    neighbour = storage.store(spark.range(2), storage.new_work_folder(spark, "test"))
     with storage.scratch_folder(spark, "test") as folder:
-        assert os.path.dirname(folder) == shared
+        assert os.path.dirname(folder) == storage.shared_folder(spark)
         assert storage.store(spark.range(3), f"{folder}/table").count() == 3
-    assert set(os.listdir(shared)) == before
+    assert not storage.exists(spark, folder)
+    assert neighbour.count() == 2
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.new_work_folder(cluster, "test")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///work/"
+    assert storage.new_work_folder(cluster, "test").startswith("hdfs:///work/tallyhouse-test-")
