@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--data-dir", required=True, help="the folder that holds the exports")
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--csv", metavar="FOLDER", help="write the whole result there instead of showing it")
+    result.add_argument("--csv", metavar="FOLDER", help="write the whole result to this new folder")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     full = commands.add_parser("refresh", help="clean all exports and publish everything")

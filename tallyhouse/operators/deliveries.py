@@ -49,34 +49,41 @@ def split_into_records(files: DataFrame) -> DataFrame:
     refused. Each data line of a loaded file gives a record for its dataset, with the cells as written, or
     one for ``BAD_LINES``, with the reason as ``status`` and the line as ``text``.
     """
-    is_loaded = F.col("status") == LOADED
-    lines = (
-        _with_header(files)
-        .withColumn("names", F.transform("header", standard_name_of))
-        .withColumn("status", _file_status())
-        .withColumn("refused_text", F.when(~is_loaded, F.col("csv_text")))
-        .select(
-            *FILE_COLUMNS,
-            "names",
-            "status",
-            "refused_text",
-            F.posexplode_outer(F.when(is_loaded, csv_text.numbered_lines(F.col("csv_text")))).alias("at", "entry"),
-        )
-        .withColumn("fields", csv_text.fields(F.col("entry.line")))
-    )
-    is_data = F.col("at") > 0
-    fault = F.when(F.isnull("fields"), "broken_quoting").when(F.size("fields") != F.size("names"), "field_count")
+    is_data, fault = F.col("position") > 0, F.col("fault")
     is_good = is_data & fault.isNull()
-    records = lines.select(
+    records = _lines(files).select(
         *FILE_COLUMNS,
         F.when(is_good, F.col("dataset")).when(is_data, BAD_LINES).otherwise(FILES).alias("destination"),
         "entry.line_number",
         F.when(is_data, fault).otherwise(F.col("status")).alias("status"),
-        F.when(is_data & ~is_good, F.col("entry.line")).otherwise(F.col("refused_text")).alias("text"),
-        F.when(is_good, F.map_from_arrays("names", "fields")).alias("cells"),
+        F.when(fault.isNotNull(), F.col("entry.line")).otherwise(F.col("refused_text")).alias("text"),
+        F.when(is_good, F.col("fields")).alias("cells"),
+        "places",
+    )
+    by_name = [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(CELL_COLUMNS)]
+    return records.selectExpr("* EXCEPT (cells, places)", *by_name)
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """One row per line of a loaded file, the header at ``position`` 0, and one row per refused file.
+
+    ``places`` says for each of ``CELL_COLUMNS`` where the file has it, and -1 if it does not.
+    """
+    is_loaded, text = F.col("status") == LOADED, F.col("csv_text")
+    places = F.transform(F.lit(list(CELL_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
+    checked = (
+        _with_header(files)
+        .withColumn("names", F.transform("header", standard_name_of))
+        .withColumns({"status": _file_status(), "places": places, "width": F.size("names")})
+        .withColumn("refused_text", F.when(~is_loaded, text))
+    )
+    entries = F.posexplode_outer(F.when(is_loaded, csv_text.numbered_lines(text))).alias("position", "entry")
+    fault = F.when(F.isnull("fields"), "broken_quoting").when(F.size("fields") != F.col("width"), "field_count")
+    return (
+        checked.select(*FILE_COLUMNS, "status", "places", "width", "refused_text", entries)
+        .withColumn("fields", csv_text.fields(F.col("entry.line")))
+        .withColumn("fault", F.when(is_loaded, fault))
     )
-    by_name = [f"try_element_at(cells, '{name}') AS {name}" for name in CELL_COLUMNS]
-    return records.selectExpr("* EXCEPT (cells)", *by_name)
 
 
 def _with_header(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ table then catches up with the history. Both steps skip what is finished, so a b
 and a stopped run goes on where it was.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,60 +17,76 @@ from tallyhouse.operators.cleaning import PRODUCT_KEY, ROW_KEY, first_arrivals,
 from tallyhouse.operators.frames import dated, join_on, summarize
 from tallyhouse.operators.purchasing import ORDER_LINE_KEY
 from tallyhouse.operators.sales import sales_totals
-from tallyhouse.sources.datasets import ARRIVAL_TYPES, PRODUCTS, PURCHASES, SALES, Dataset
-from tallyhouse.sources.exports import conform, empty_export
+from tallyhouse.sources.datasets import PRODUCTS, PURCHASES, SALES, Dataset
+from tallyhouse.sources.exports import empty_export, stamped
 from tallyhouse.sources.stored_tables import BATCH, BatchTable, KeyedTable
 
 
-def cut_into_batches(raw: DataFrame, dataset: Dataset, starts: Sequence[date | int]) -> dict[int, DataFrame]:
-    """Number from 1 the parts of an export that arrived before each of the ascending starts, and the rest."""
-    arrival = F.col(dataset.arrival)
-    batches, rest = {}, conform(raw, dataset)
-    for number, start in enumerate(starts, start=1):
-        limit = F.lit(str(start)).cast(ARRIVAL_TYPES[dataset.arrival])
-        batches[number], rest = rest.where(arrival < limit), rest.where(arrival >= limit)
-    return batches | {len(starts) + 1: rest}
+class Store(ABC):
+    """The tables under ``path`` that are kept from the exports of one ``dataset``."""
 
+    dataset: Dataset
+    history: BatchTable
 
-def even_boundaries(raw: DataFrame, dataset: Dataset, batch_count: int) -> list[date | int]:
-    """The starts that cut an export into batches of about equal size; none for an empty export."""
-    shares = [number / batch_count for number in range(batch_count)]
-    (starts,) = conform(raw, dataset).agg(F.percentile_approx(dataset.arrival, shares)).first()
-    return starts[1:] if starts else []
+    @abstractmethod
+    def apply(self, batch: int, raw: DataFrame) -> None:
+        """Bring the tables up to date with one batch of raw rows."""
+
+    def apply_export(self, raw: DataFrame, starts: Sequence[date]) -> None:
+        """Apply what arrived before each of the ascending ``starts`` as batches 1, 2 and so on, then the rest.
+
+        The starts must be the same in every run. The rest stays open: a later run applies it again as a
+        further batch, which picks up the rows that have arrived since.
+        """
+        *closed, rest = self._cut(raw, starts)
+        for batch, rows in enumerate(closed, start=1):
+            self.apply(batch, rows)
+        self.apply(self.history.next_batch(), rest)
+
+    def _cut(self, raw: DataFrame, starts: Sequence[date | int]) -> list[DataFrame]:
+        arrival = F.col(self.dataset.arrival)
+        parts, rest = [], stamped(raw, self.dataset)
+        for start in starts:
+            limit = F.lit(str(start)).cast(self.dataset.arrival_type)
+            parts.append(rest.where(arrival < limit))
+            rest = rest.where((arrival >= limit) | arrival.isNull())
+        return [*parts, rest]
 
 
-class SalesStore:
-    """The sales facts, partitioned by month, and the monthly summary over them.
+class SalesStore(Store):
+    """The sales facts as the history, partitioned by month, and the monthly summary over them.
 
     A repeat has the date of its original, and a late line changes its own month only. So a batch reads
     just the stored months that it has rows for.
     """
 
+    dataset = SALES
     SUMMARY_KEY = ("company", "month")
 
     def __init__(self, spark: SparkSession, path: str):
         fact_schema = keyed_facts(empty_export(spark, SALES), SALES).schema
-        self.facts = BatchTable(spark, f"{path}/fact_sales", fact_schema, partition_by=["month"])
-        summary_schema = self._summarize(self.facts.read([])).schema
+        self.history = BatchTable(spark, f"{path}/fact_sales", fact_schema, partition_by=["month"])
+        summary_schema = self._summarize(self.history.read([])).schema
         self.summary = KeyedTable(spark, f"{path}/monthly_sales_summary", summary_schema, self.SUMMARY_KEY)
 
     def merge(self, batch: int, raw: DataFrame) -> None:
         """Add the lines of ``raw`` that repeat no stored row. Stored rows never change."""
-        if self.facts.has(batch):
+        finished = self.history.batches()
+        if batch in finished:
             return
         rows = keyed_facts(raw, SALES)
-        if self.facts.batches():
+        if finished:
             months = typed_rows(raw, SALES).select(month_start("inv_date").alias("month"))
-            rows = _unseen(rows, self.facts.read().where(_in_months_of(months)))
+            rows = _unseen(rows, self.history.read().where(_in_months_of(months)))
         # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        self.facts.append(batch, rows.hint("rebalance", "month"))
+        self.history.append(batch, rows.hint("rebalance", "month"))
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """``merge`` a batch and restate the summary rows that its new lines belong to."""
         self.merge(batch, raw)
-        for pending in self.summary.pending(self.facts):
-            so_far = self.facts.read([number for number in self.facts.batches() if number <= pending])
-            touched = so_far.where(_in_months_of(dated(self.facts.read([pending]))))
+        for pending in self.summary.pending(self.history):
+            so_far = self.history.read([number for number in self.history.batches() if number <= pending])
+            touched = so_far.where(_in_months_of(dated(self.history.read([pending]))))
             self.summary.upsert(pending, self._summarize(touched).where(F.col("last_batch") == pending))
 
     def _summarize(self, facts: DataFrame) -> DataFrame:
@@ -84,43 +101,54 @@ class SalesStore:
         )
 
 
-class ProductStore:
+class ProductStore(Store):
     """The product dimension, and every version that it has seen.
 
     The history is what keeps an old version that is sent again from undoing a revision.
     """
 
+    dataset = PRODUCTS
+
     def __init__(self, spark: SparkSession, path: str):
         no_versions = first_arrivals(empty_export(spark, PRODUCTS), PRODUCTS)
-        self.versions = BatchTable(spark, f"{path}/product_versions", no_versions.schema)
+        self.history = BatchTable(spark, f"{path}/product_versions", no_versions.schema)
         self.products = KeyedTable(spark, f"{path}/dim_product", _counted(no_versions).schema, PRODUCT_KEY)
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """Upsert the rows of a master export that are new versions. Each replaces all of an item's values."""
-        self.versions.append(batch, _unseen(first_arrivals(raw, PRODUCTS), self.versions.read()))
-        for pending in self.products.pending(self.versions):
-            versions = _counted(self.versions.read([pending]))
+        self.history.append(batch, _unseen(first_arrivals(stamped(raw, PRODUCTS), PRODUCTS), self.history.read()))
+        for pending in self.products.pending(self.history):
+            versions = _counted(self.history.read([pending]))
             self.products.upsert(pending, _winners(versions, self.products, [PRODUCTS.arrival]))
 
+    def apply_evenly(self, raw: DataFrame, batch_count: int) -> None:
+        """Apply a whole master export, in its order, as further batches of about equal size."""
+        shares = [number / batch_count for number in range(batch_count)]
+        (starts,) = stamped(raw, PRODUCTS).agg(F.percentile_approx(PRODUCTS.arrival, shares)).first()
+        for rows in self._cut(raw, starts[1:] if starts else []):
+            self.apply(self.history.next_batch(), rows)
+
 
-class OrderLineStore:
+class OrderLineStore(Store):
     """One current row per purchase order line, its versions, and the rows that name no line."""
 
+    dataset = PURCHASES
+
     # The winning version is highest in these, null being lowest. So a delivered line is never reopened.
     PRECEDENCE = ("actual_deliv_date", "load_date", "expected_deliv_date", "quantity", "price_usd", "card_name")
 
     def __init__(self, spark: SparkSession, path: str):
         no_rows = first_arrivals(empty_export(spark, PURCHASES), PURCHASES)
-        self.versions = BatchTable(spark, f"{path}/purchase_versions", no_rows.schema)
+        self.history = BatchTable(spark, f"{path}/purchase_versions", no_rows.schema)
         self.review = BatchTable(spark, f"{path}/incomplete_keys", no_rows.schema)
         line_schema = self._with_status(self._line_versions(no_rows)).schema
         self.lines = KeyedTable(spark, f"{path}/order_lines", line_schema, ORDER_LINE_KEY)
 
     def apply(self, batch: int, raw: DataFrame) -> None:
         """Upsert the new versions in a purchase export, and set rows with an incomplete key aside."""
-        self.versions.append(batch, _unseen(first_arrivals(raw, PURCHASES), self.versions.read()))
-        for pending in self.lines.pending(self.versions):
-            rows = self.versions.read([pending])
+        self.history.append(batch, _unseen(first_arrivals(stamped(raw, PURCHASES), PURCHASES), self.history.read()))
+        for pending in self.lines.pending(self.history):
+            rows = self.history.read([pending])
             self.review.append(pending, rows.where(" OR ".join(f"{key} IS NULL" for key in ORDER_LINE_KEY)))
             winners = _winners(self._line_versions(rows), self.lines, self.PRECEDENCE)
             self.lines.upsert(pending, self._with_status(winners))

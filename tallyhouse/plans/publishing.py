@@ -111,7 +111,7 @@ class Publisher:
 
     def _write(self, folder: str, name: str, frame: DataFrame) -> Published:
         path = f"{self._output_root}/{folder}/{name}"
-        return Published(folder, name, path, write_dataset(publish(frame), path, self._file_format))
+        return Published(folder, name, path, write_dataset(publish(frame), path, self._file_format, replace=True))
 
 
 def describe(datasets: Sequence[Published]) -> DataFrame:

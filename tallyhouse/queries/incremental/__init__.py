@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import publish, summarize
 from tallyhouse.operators.purchasing import ORDER_LINE_KEY
 from tallyhouse.operators.sales import sales_totals
-from tallyhouse.plans.incremental import OrderLineStore, ProductStore, SalesStore, cut_into_batches, even_boundaries
+from tallyhouse.plans.incremental import OrderLineStore, ProductStore, SalesStore
 from tallyhouse.plans.staging import StagingArea
 from tallyhouse.sources.datasets import PRODUCTS, PURCHASES, SALES
 from tallyhouse.sources.exports import read_delivered_files, read_export
 from tallyhouse.sources.storage import new_work_folder
 from tallyhouse.sources.stored_tables import BATCH
 
-# The load dates on which a new batch begins, unless a job is given others. A finished batch is not read
-# again, so rows that arrive after a run need a further start.
+# The load dates on which a new batch begins, unless a job is given others.
 BATCH_STARTS = (date(2025, 7, 1), date(2026, 1, 1))
 
 
@@ -41,7 +40,7 @@ def merge_sales_files(spark: SparkSession, data_dir: str, output_dir: str | None
     for load in staging.batches():
         store.merge(1 + load, staging.table(SALES, [load]))
     months = summarize(
-        store.facts.read(),
+        store.history.read(),
         ["company", "month"],
         stored_rows=F.count_if(F.col(BATCH) == 1),
         inserted_rows=F.count_if(F.col(BATCH) > 1),
@@ -58,8 +57,7 @@ def incremental_sales_refresh(
 ) -> DataFrame:
     """Apply the sales export batch by batch to the monthly summary, restating months of late lines."""
     store = SalesStore(spark, output_dir or new_work_folder(spark, "sales"))
-    for batch, rows in cut_into_batches(read_export(spark, data_dir, SALES), SALES, batch_starts).items():
-        store.apply(batch, rows)
+    store.apply_export(read_export(spark, data_dir, SALES), batch_starts)
     return publish(store.summary.read())
 
 
@@ -68,9 +66,7 @@ def product_master_upsert(
 ) -> DataFrame:
     """Upsert the product master into the product dimension, in batches of about equal size."""
     store = ProductStore(spark, output_dir or new_work_folder(spark, "products"))
-    raw = read_export(spark, data_dir, PRODUCTS)
-    for rows in cut_into_batches(raw, PRODUCTS, even_boundaries(raw, PRODUCTS, batch_count)).values():
-        store.apply(store.versions.next_batch(), rows)
+    store.apply_evenly(read_export(spark, data_dir, PRODUCTS), batch_count)
     return publish(store.products.read())
 
 
@@ -82,8 +78,6 @@ def purchase_line_upsert(
 ) -> DataFrame:
     """Keep one current row per purchase order line, as open lines come again once they are delivered."""
     store = OrderLineStore(spark, output_dir or new_work_folder(spark, "order-lines"))
-    raw = read_export(spark, data_dir, PURCHASES)
-    for batch, rows in cut_into_batches(raw, PURCHASES, batch_starts).items():
-        store.apply(batch, rows)
+    store.apply_export(read_export(spark, data_dir, PURCHASES), batch_starts)
     details = ["card_name", "expected_deliv_date", "actual_deliv_date", "quantity", "price_usd"]
     return publish(store.lines.read().select(*ORDER_LINE_KEY, *details, "status", "version_count"))

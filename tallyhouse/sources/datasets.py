@@ -16,7 +16,7 @@ class Kind(Enum):
 
 TEXT, DATE, NUMBER, WHOLE_NUMBER = Kind
 
-ARRIVAL_TYPES = {"load_date": "date", "src_order": "bigint"}
+_ARRIVAL_TYPES = {"load_date": "date", "src_order": "bigint"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,10 +39,15 @@ class Dataset:
         """The name of the export's file or folder, without the extension."""
         return f"raw_{self.name}"
 
+    @property
+    def arrival_type(self) -> str | None:
+        """The type of the arrival column, if there is one."""
+        return _ARRIVAL_TYPES.get(self.arrival)
+
     @property
     def schema(self) -> str:
         """The columns of a complete export under their standard names, as DDL."""
-        arrival = [f"{self.arrival} {ARRIVAL_TYPES[self.arrival]}"] if self.arrival else []
+        arrival = [f"{self.arrival} {self.arrival_type}"] if self.arrival else []
         return ", ".join([f"{name} string" for name in self.cells] + arrival)
 
     def columns_of(self, *kinds: Kind) -> list[str]:

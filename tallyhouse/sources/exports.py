@@ -1,9 +1,11 @@
 """Read the exports of a data folder, as tables or as streams, and fit them to their declared columns."""
 
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.cells import quoted
 from tallyhouse.functions.headers import standard_name
@@ -20,7 +22,6 @@ FORMATS = {
     "json": {"primitivesAsString": True, "mode": "FAILFAST"},
 }
 
-_USUAL_ROW_GROUP_BYTES = 128 << 20
 _LEAST_BYTES_PER_TASK = 512 << 10
 
 
@@ -37,27 +38,27 @@ def read_export(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
 
     A product master that does not number its rows is ordered by their position in the files.
     """
-    path, file_format = _find(spark, data_dir, dataset)
-    raw = spark.read.load(path, format=file_format, **FORMATS[file_format])
+    source = _Source(spark, data_dir, dataset.export)
+    raw = source.rows
     if dataset is PRODUCTS and dataset.arrival not in map(standard_name, raw.columns):
         raw = raw.withColumn(dataset.arrival, _position_in_files())
-    return _spread_if_few_files(raw, path, file_format)
+    return source.spread(raw)
 
 
 def stream_export(spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int = 1000) -> DataFrame:
     """The export as a stream of arriving files, which all have the schema of those already there."""
-    path, file_format = _find(spark, data_dir, dataset)
-    options = {"format": file_format, **FORMATS[file_format]}
-    schema = spark.read.load(path, **options).schema
+    source = _Source(spark, data_dir, dataset.export)
+    reader = spark.readStream.schema(source.rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    path = source.path
     # A stream reads a folder or a pattern, so a single file is given as a pattern that matches only it.
     pattern = f"{path[:-1]}[{path[-1]}]" if storage.is_file(spark, path) else path
-    raw = spark.readStream.load(pattern, schema=schema, maxFilesPerTrigger=files_per_batch, **options)
-    return _spread_if_few_files(raw, path, file_format)
+    return source.spread(reader.load(pattern, format=source.format, **FORMATS[source.format]))
 
 
 def read_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``export_files``: CSV exports that are not loaded yet, one whole file per row."""
-    return spark.read.parquet(f"{data_dir}/export_files.parquet")
+    source = _Source(spark, data_dir, "export_files")
+    return source.spread(source.rows)
 
 
 def empty_export(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -82,31 +83,50 @@ def conform(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
     Absent optional columns are null and unknown ones are left out.
     """
-    sources = {name: quoted(header) for name, header in source_headers(raw, dataset).items()}
-    columns = [f"string({sources.get(name, 'NULL')}) AS {name}" for name in dataset.cells]
-    if dataset.arrival in sources:
-        columns.append(f"{sources[dataset.arrival]} AS {dataset.arrival}")
+    headers = source_headers(raw, dataset)
+    columns = [f"string({quoted(headers[name]) if name in headers else 'NULL'}) AS {name}" for name in dataset.cells]
+    if dataset.arrival in headers:
+        header = headers[dataset.arrival]
+        is_position = isinstance(raw.schema[header].dataType, StructType)
+        arrival = quoted(header) if is_position else f"CAST({quoted(header)} AS {dataset.arrival_type})"
+        columns.append(f"{arrival} AS {dataset.arrival}")
     return raw.selectExpr(*columns)
 
 
-def _find(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[str, str]:
-    for file_format in FORMATS:
-        path = f"{data_dir}/{dataset.export}.{file_format}"
-        if storage.exists(spark, path):
-            return path, file_format
-    raise MissingExportError(f"{dataset.export} is missing from {data_dir} (looked for {', '.join(FORMATS)})")
-
-
-def _spread_if_few_files(raw: DataFrame, path: str, file_format: str) -> DataFrame:
-    """Deal the rows out to all cores if the scan alone would leave most of them idle while cells are parsed.
-
-    One task reads a whole CSV file or a whole row group. An export of many of these is left as it is.
-    """
-    spark = raw.sparkSession
-    files, size = storage.files_and_bytes(spark, path)
-    scan_tasks = files if file_format == "csv" else max(files, size // _USUAL_ROW_GROUP_BYTES)
-    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-    return raw.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else raw
+def stamped(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """``conform`` for jobs that compare arrivals between exports. A position within files is of no use there."""
+    rows = conform(raw, dataset)
+    if (dataset.arrival, dataset.arrival_type) not in rows.dtypes:
+        raise ExportSchemaError(f"{dataset.export} lacks {dataset.arrival}, which says when its rows arrived")
+    return rows
+
+
+class _Source:
+    """The files of one table in a data folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self.format = next((kind for kind in FORMATS if storage.exists(spark, f"{data_dir}/{name}.{kind}")), None)
+        if self.format is None:
+            raise MissingExportError(f"{name} is missing from {data_dir} (looked for {', '.join(FORMATS)})")
+        self.path = f"{data_dir}/{name}.{self.format}"
+        self.rows = spark.read.load(self.path, format=self.format, **FORMATS[self.format])
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out to all cores if the scan alone would leave most of them idle while cells are parsed.
+
+        One task reads a whole CSV file or a whole Parquet row group. A table of many of these is left alone.
+        """
+        spark = rows.sparkSession
+        files, size = storage.files_and_bytes(spark, self.path)
+        useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+        enough = useful_tasks / 2
+        if files >= enough or self.format not in ("csv", "parquet"):
+            return rows
+        if self.format == "parquet":
+            row_groups = accumulate(storage.row_groups(spark, file) for file in self.rows.inputFiles())
+            if any(so_far >= enough for so_far in row_groups):
+                return rows
+        return rows.repartition(useful_tasks)
 
 
 def _position_in_files() -> Column:

@@ -27,14 +27,15 @@ OUTPUT_FORMATS = {
 _SPARK_FILE_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
-def write_dataset(frame: DataFrame, folder: str, file_format: str = "csv") -> DataFrame:
-    """Write ``frame`` to ``folder``, in its row order and in place of an earlier dataset, and read it back.
+def write_dataset(frame: DataFrame, folder: str, file_format: str = "csv", replace: bool = False) -> DataFrame:
+    """Write ``frame`` to ``folder``, in its row order, and read it back.
 
-    A folder that holds anything but a dataset is refused, so that a wrong path can't cost anyone files.
+    The folder must be new, unless an earlier dataset there is to be replaced. Even then a folder that holds
+    anything else is refused, so that a wrong path can't cost anyone their files.
     """
     spark, options = frame.sparkSession, OUTPUT_FORMATS[file_format]
     foreign = [name for name in storage.matching(spark, folder, "*") if not name.startswith(_SPARK_FILE_PREFIXES)]
     if foreign or storage.is_file(spark, folder):
-        raise FileExistsError(f"{folder} is not replaced, because {min(foreign, default='it')} is no part of a dataset")
-    frame.write.mode("overwrite").format(file_format).options(**options).save(folder)
+        raise FileExistsError(f"{folder} is not written, because {min(foreign, default='it')} is no part of a dataset")
+    frame.write.mode("overwrite" if replace else "error").format(file_format).options(**options).save(folder)
     return spark.read.schema(frame.schema).format(file_format).options(**options).load(storage.literal(folder))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,17 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in a Parquet file, from its footer."""
+    file_system, location = _locate(spark, unquote(uri))
+    reader = _java_class(spark, "parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, relative to it; none if it does not exist."""
     file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    paths = _hadoop_class(spark, "FileUtil").stat2Paths(file_system.globStatus(location)) or []
+    paths = _java_class(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location)) or []
     depth = pattern.count("/") + 1
     return ["/".join(str(path).split("/")[-depth:]) for path in paths]
 
@@ -92,9 +100,9 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _hadoop_class(spark, "Path")(path)
+    location = _java_class(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.{name}")

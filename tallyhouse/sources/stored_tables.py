@@ -1,22 +1,21 @@
 """Parquet tables that grow by numbered batches.
 
-Each batch is a folder ``batch=<n>`` that counts once Spark has put its success marker there. Readers
-therefore never see half a batch, and writing a finished batch again does nothing. A table has one writer
-at a time.
+Every attempt at a batch writes a new folder ``batch=<n>/attempt=<id>``, which counts once Spark has put its
+success marker there. Readers therefore never see half a batch, and nothing is ever overwritten or removed.
+A table has one writer at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources import storage
 
 BATCH = "batch"
-
-_SUCCESS_MARKER = "_SUCCESS"
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_THROUGH = "through"
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -34,41 +33,35 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.columns = fields.fieldNames()
-        self.schema = StructType([*fields, StructField(BATCH, LongType())])
+        self.schema = StructType(list(fields)).add(BATCH, "long").add("attempt", "string")
         self.partition_by = list(partition_by)
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return _finished(self.spark, self.path, BATCH)
+        return sorted(_finished(self.spark, self.path, BATCH))
 
     def next_batch(self) -> int:
         """The number after the last finished batch; 1 for a new table."""
         return max(self.batches(), default=0) + 1
 
-    def has(self, batch: int) -> bool:
-        """Whether the batch is finished."""
-        return storage.exists(self.spark, f"{self._folder(batch)}/{_SUCCESS_MARKER}")
-
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as the batch, unless it is finished. The remains of a stopped attempt give way."""
-        if self.has(batch):
+        """Store ``rows`` as the batch, unless it is finished."""
+        finished = self.batches()
+        if batch in finished:
             return
-        if any(finished > batch for finished in self.batches()):
+        if finished and finished[-1] > batch:
             raise ValueError(f"Batch {batch} comes after a later batch was stored in {self.path}")
-        writer = rows.select(*self.columns).write.mode("overwrite").options(**_MARK_SUCCESS)
-        writer.partitionBy(*self.partition_by).parquet(self._folder(batch))
+        _write_attempt(rows.select(*self.columns), f"{self.path}/{BATCH}={batch}", self.partition_by)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given finished batches, by default of all, each with its ``batch``."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
+        finished = _finished(self.spark, self.path, BATCH)
+        folders = [finished[batch] for batch in (finished if batches is None else batches)]
         if not folders:
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, self.schema).drop("attempt")
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.select(*self.columns, BATCH)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{BATCH}={batch}"
-
 
 class KeyedTable:
     """A table with one current row per key, where null matches null.
@@ -103,27 +96,35 @@ class KeyedTable:
         self.changes.append(batch, rows)
         _, later = self._parts()
         if len(later) >= self._snapshot_every:
-            writer = self.read().write.mode("overwrite").options(**_MARK_SUCCESS)
-            writer.parquet(f"{self._snapshots}/through={later[-1]}")
+            current = self.read().withColumn(BATCH, F.lit(later[-1]).cast("bigint"))
+            _write_attempt(current, f"{self._snapshots}/{_THROUGH}={later[-1]}")
 
     def read(self) -> DataFrame:
         """The current rows, as of the last finished batch."""
         snapshot, later = self._parts()
         rows = self.changes.read(later)
-        if snapshot is not None:
-            earlier = self.spark.read.schema(rows.schema).parquet(f"{self._snapshots}/through={snapshot}")
-            rows = rows.unionByName(earlier.withColumn(BATCH, F.lit(snapshot)))
-        if len(later) + (snapshot is not None) > 1:
+        if snapshot:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(snapshot))
+        if len(later) + bool(snapshot) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self._precedence))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*self.changes.columns)
 
-    def _parts(self) -> tuple[int | None, list[int]]:
-        """The newest snapshot, if any, and the batches after it."""
-        snapshot = max(_finished(self.spark, self._snapshots, "through"), default=None)
-        return snapshot, [batch for batch in self.changes.batches() if snapshot is None or batch > snapshot]
+    def _parts(self) -> tuple[str | None, list[int]]:
+        """The folder of the newest snapshot, if there is one, and the batches after it."""
+        snapshots, batches = _finished(self.spark, self._snapshots, _THROUGH), self.changes.batches()
+        if not snapshots:
+            return None, batches
+        newest = max(snapshots)
+        return snapshots[newest], [batch for batch in batches if batch > newest]
+
+
+def _write_attempt(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).parquet(f"{folder}/attempt={uuid.uuid4()}")
 
 
-def _finished(spark: SparkSession, path: str, label: str) -> list[int]:
-    markers = storage.matching(spark, path, f"{label}=*/{_SUCCESS_MARKER}")
-    return sorted(int(marker.removeprefix(f"{label}=").split("/")[0]) for marker in markers)
+def _finished(spark: SparkSession, path: str, label: str) -> dict[int, str]:
+    """The folder of the finished attempt under each ``<label>=<number>``."""
+    attempts = [marker.removesuffix("/_SUCCESS") for marker in storage.matching(spark, path, f"{label}=*/*/_SUCCESS")]
+    return {int(name.split("/")[0].removeprefix(f"{label}=")): f"{path}/{name}" for name in attempts}

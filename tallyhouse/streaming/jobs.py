@@ -12,6 +12,7 @@ from tallyhouse.operators.inventory import stock_totals
 from tallyhouse.operators.quality import is_total_mismatch
 from tallyhouse.operators.sales import MONTHLY_PRODUCT_KEY, monthly_product_totals
 from tallyhouse.sources.datasets import INVENTORY, PURCHASES, SALES
+from tallyhouse.sources.exports import stamped
 from tallyhouse.streaming.facts import clean_stream
 from tallyhouse.streaming.sinks import AppendingJob, StreamJob, UpsertingJob
 
@@ -60,7 +61,7 @@ def sales_delivery_quality(raw_sales: DataFrame, path: str) -> StreamJob:
         "idr_mismatches": is_total_mismatch("idr"),
     }
     findings = summarize(
-        typed_rows(raw_sales, SALES),
+        typed_rows(stamped(raw_sales, SALES), SALES),
         ["load_date"],
         records_checked=F.count("*"),
         **{name: F.count_if(is_issue) for name, is_issue in issues.items()},

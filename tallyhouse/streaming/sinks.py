@@ -79,7 +79,7 @@ class UpsertingJob(StreamJob):
         return self._stream.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, changed: DataFrame, batch: int) -> None:
-        if self._table.changes.has(batch):
+        if batch in self._table.changes.batches():
             # The run stopped after storing this batch. Its state is only saved if its rows are read again.
             changed.write.format("noop").mode("append").save()
         elif self._newest_by:

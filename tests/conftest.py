@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -40,6 +41,30 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def concurrently(request, outcomes):
+    """Call a check with this test's parameters.
+
+    On small data Spark mostly plans and waits. So the first case runs all selected cases of the test, a few
+    at a time, and each case then reports its own outcome.
+    """
+
+    def run(check):
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        outcomes[case] = pool.submit(check, **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -70,5 +70,5 @@ def test_one_company_with_all_product_lines(raw_sales):
 def test_one_month_is_written_by_many_tasks(spark, raw_sales, tmp_path):
     store = SalesStore(spark, str(tmp_path))
     store.merge(1, raw_sales)
-    assert store.facts.read().count() == ROWS
-    assert len(store.facts.read().inputFiles()) >= 4
+    assert store.history.read().count() == ROWS
+    assert len(store.history.read().inputFiles()) >= 4

@@ -10,8 +10,9 @@ from tallyhouse.plans.staging import StagingArea
 from tallyhouse.queries import incremental
 from tallyhouse.queries.cross_checks import statement
 from tallyhouse.sources.datasets import AR, PRODUCTS, PURCHASES, SALES
+from tallyhouse.sources.exports import ExportSchemaError
 from tallyhouse.sources.stored_tables import KeyedTable
-from tests.building import export, file_table, values
+from tests.building import deliver, export, file_table, values
 from tests.comparing import assert_matches_sql
 
 
@@ -72,7 +73,7 @@ def test_late_sales_restate_their_own_month_only(spark, tmp_path):
     store.apply(2, second)
     store.apply(3, second)
 
-    assert values(store.facts.read(), "batch", "total_idr") == [(1, 7), (1, 10), (1, 20), (2, 1)]
+    assert values(store.history.read(), "batch", "total_idr") == [(1, 7), (1, 10), (1, 20), (2, 1)]
     assert values(store.summary.read(), "month", "revenue_idr", "customer_count", "first_batch", "last_batch") == [
         (date(2025, 1, 1), 11, 1, 1, 2),
         (date(2025, 2, 1), 20, 1, 1, 1),
@@ -90,6 +91,27 @@ def test_the_summary_catches_up_with_a_batch_that_was_stopped_halfway(spark, tmp
     assert values(restarted.summary.read(), "revenue_idr", "last_batch") == [(1, 1), (2, 2)]
 
 
+def test_a_later_run_picks_up_what_has_arrived_since(spark, tmp_path):
+    def summary_after(total, load_date):
+        deliver(tmp_path, SALES, [{"inv_date": "2025-01-05", "total_idr": total, "load_date": load_date}])
+        summary = incremental.incremental_sales_refresh(spark, str(tmp_path), str(tmp_path / "store"))
+        return values(summary, "revenue_idr", "first_batch", "last_batch")
+
+    assert summary_after(1, date(2026, 1, 5)) == [(1, 3, 3)]
+    assert summary_after(2, date(2026, 3, 5)) == [(3, 3, 4)]
+
+
+def test_an_upsert_needs_to_know_when_rows_arrived(spark, tmp_path):
+    (tmp_path / "raw_products.csv").write_text("ItemCode\nX\n")
+    with pytest.raises(ExportSchemaError, match="raw_products lacks src_order"):
+        incremental.product_master_upsert(spark, str(tmp_path))
+
+
+def test_row_numbers_that_come_as_text_are_ordered_as_numbers(spark, tmp_path):
+    (tmp_path / "raw_products.csv").write_text("SrcOrder,ItemName\n10,New\n9,Old\n")
+    assert values(incremental.product_master_upsert(spark, str(tmp_path), batch_count=1), "item_name") == ["New"]
+
+
 def test_the_product_table_stays_readable_through_a_stop(spark, tmp_path):
     old, new = {"item_name": "Old", "avg_cost": 5}, {"item_name": "New"}
     store = ProductStore(spark, str(tmp_path))
@@ -131,9 +153,13 @@ def test_a_late_open_copy_does_not_reopen_an_order_line(spark, tmp_path):
         incremental.purchase_line_upsert,
     ],
 )
-def test_running_a_job_again_changes_nothing(spark, odd_dir, tmp_path, job):
-    job(spark, odd_dir, str(tmp_path))
-    assert_matches_sql(job(spark, odd_dir, str(tmp_path)), odd_dir, statement(job.__name__))
+def test_running_a_job_again_changes_nothing(spark, concurrently, odd_dir, tmp_path, job):
+    def check(job):
+        output_dir = str(tmp_path / job.__name__)
+        job(spark, odd_dir, output_dir)
+        assert_matches_sql(job(spark, odd_dir, output_dir), odd_dir, statement(job.__name__))
+
+    concurrently(check)
 
 
 @pytest.mark.parametrize("batch_count", [1, 5])

@@ -29,11 +29,14 @@ def plans_for_large_tables(configure):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_plan_pairs_all_rows_forces_a_broadcast_or_stays_interpreted(spark, small_dir, name):
-    frame = REPORTS[name](spark, small_dir)
-    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", explained(frame))
-    method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(frame, "codegen")))
-    assert max(method_sizes, default=0) <= LARGEST_COMPILED_METHOD
+def test_no_plan_pairs_all_rows_forces_a_broadcast_or_stays_interpreted(spark, concurrently, small_dir, name):
+    def check(name):
+        frame = REPORTS[name](spark, small_dir)
+        assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", explained(frame))
+        method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(frame, "codegen")))
+        assert max(method_sizes, default=0) <= LARGEST_COMPILED_METHOD
+
+    concurrently(check)
 
 
 @pytest.mark.parametrize("query", [cleaning.clean_sales, cleaning.clean_purchases, cleaning.clean_ar])

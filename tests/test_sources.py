@@ -9,7 +9,9 @@ from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.loading import load
@@ -18,7 +20,7 @@ from tallyhouse.sources.datasets import AR, PRODUCTS
 from tallyhouse.sources.exports import MissingExportError, read_export
 from tallyhouse.sources.outputs import write_dataset
 from tallyhouse.sources.stored_tables import BatchTable, KeyedTable
-from tests.building import deliver, values
+from tests.building import export_table, values
 
 PRODUCT_VERSIONS = [
     {"ItemCode": "007", " Item Name ": "Old", "AVGCOST": "1,000"},
@@ -41,13 +43,16 @@ def test_exports_are_read_in_any_format_and_in_file_order(spark, tmp_path, file_
     assert values(products, "item_code", "item_name", "avg_cost") == [("007", 'New, "better"\nblend \\', 2000.5)]
 
 
-@pytest.mark.parametrize(("rows", "files", "is_spread"), [(60_000, 1, True), (60_000, 8, False), (100, 1, False)])
-def test_only_a_sizeable_export_of_few_files_is_spread(spark, tmp_path, monkeypatch, rows, files, is_spread):
+@pytest.mark.parametrize(
+    ("rows", "rows_per_group", "is_spread"), [(60_000, 60_000, True), (60_000, 5000, False), (100, 100, False)]
+)
+def test_only_a_sizeable_export_in_few_pieces_is_spread(spark, tmp_path, monkeypatch, rows, rows_per_group, is_spread):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    chance = random.Random(0)
-    for _ in range(files):
-        deliver(tmp_path, AR, [{"inv_number": chance.randbytes(32).hex()} for _ in range(rows // files)])
-    raw = read_export(spark, str(tmp_path), AR)
+    chance, data_dir = random.Random(0), tmp_path / "ERP exports"
+    data_dir.mkdir()
+    table = export_table(AR, [{"inv_number": chance.randbytes(32).hex()} for _ in range(rows)])
+    pq.write_table(table, data_dir / "raw_ar.parquet", row_group_size=rows_per_group)
+    raw = read_export(spark, str(data_dir), AR)
     assert ("Repartition" in raw._jdf.queryExecution().analyzed().toString()) == is_spread
     assert raw.distinct().count() == rows
 
@@ -79,16 +84,18 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
     notes.parent.mkdir()
     notes.write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
-        write_dataset(spark.range(1), str(notes.parent))
+        write_dataset(spark.range(1), str(notes.parent), replace=True)
     with pytest.raises(FileExistsError, match="notes.txt"):
-        write_dataset(spark.range(1), str(notes))
+        write_dataset(spark.range(1), str(notes), replace=True)
     assert notes.read_text() == "keep me"
 
 
-def test_a_dataset_replaces_one_of_another_format(spark, tmp_path):
+def test_a_dataset_is_replaced_only_on_request(spark, tmp_path):
     folder = str(tmp_path / "odd [1]")
     write_dataset(spark.range(5), folder)
-    assert values(write_dataset(spark.range(2), folder, "parquet"), "id") == [0, 1]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_dataset(spark.range(2), folder)
+    assert values(write_dataset(spark.range(2), folder, "parquet", replace=True), "id") == [0, 1]
 
 
 def test_an_unfinished_batch_is_invisible_and_is_redone(spark, tmp_path):
@@ -96,7 +103,7 @@ def test_an_unfinished_batch_is_invisible_and_is_redone(spark, tmp_path):
     assert table.read().collect() == []
     table.append(1, spark.range(2))
     table.append(2, spark.range(50, 60))
-    (tmp_path / "batch=2" / "_SUCCESS").unlink()
+    next(tmp_path.glob("batch=2/*/_SUCCESS")).unlink()
     assert (table.batches(), values(table.read(), "id")) == ([1], [0, 1])
 
     table.append(table.next_batch(), spark.range(2, 3))
