@@ -1,12 +1,11 @@
-"""Calendar months, as month starts and as consecutive numbers.
-
-Readable dates span fewer than 600 years. Whatever holds one entry per month therefore stays near 7,000
-entries at the very most, however many rows there are.
-"""
+"""Calendar months, as month starts and as consecutive numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The months of all readable dates. Whatever holds one entry per month is never larger, however many rows there are.
+CALENDAR_MONTHS = 12 * (2261 - 1678 + 1)
+
 
 def month_start(day: Column | str) -> Column:
     """The first day of the month."""

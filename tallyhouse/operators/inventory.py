@@ -71,14 +71,14 @@ def value_by_product_line(inventory: DataFrame) -> DataFrame:
 
 def top_inventory_lines(inventory: DataFrame, count: int = 10) -> DataFrame:
     """The product lines that tie up most value in the latest month; ties go by name."""
-    order = [F.desc("inventory_value_idr"), F.asc("product_line")]
-    return top_rows(value_by_product_line(inventory), order, count)
+    return top_rows(value_by_product_line(inventory), [-F.col("inventory_value_idr"), "product_line"], count)
 
 
 def largest_positions(inventory: DataFrame, count: int = 10) -> DataFrame:
     """The most valuable positions of the whole history; ties go by their keys."""
     positions = summarize(dated(inventory), POSITION_KEY, **stock_totals())
-    return top_rows(positions, [F.desc("inventory_value_idr"), *map(F.asc_nulls_last, POSITION_KEY)], count)
+    nulls_last = [part for key in POSITION_KEY for part in (F.isnull(key), key)]
+    return top_rows(positions, [-F.col("inventory_value_idr"), *nulls_last], count)
 
 
 def warehouse_trend(inventory: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Aging reports over receivables (AR) and payables (AP). Both ledgers have the same columns."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,11 +52,11 @@ def counterparty_balances(ledger: DataFrame) -> DataFrame:
     )
 
 
-def bucket_totals(ledgers: DataFrame, keys: Sequence[str] = ("ledger",)) -> DataFrame:
-    """Balances per ``keys`` and bucket, with the bucket's place in the reporting order."""
-    totals = summarize(ledgers, [*keys, "aging_bucket"], outstanding=total("outstanding"))
+def bucket_totals(ledgers: DataFrame) -> DataFrame:
+    """Balances per ``ledger`` and bucket over all companies, with the bucket's place in the reporting order."""
+    totals = summarize(ledgers, ["ledger", "aging_bucket"], outstanding=total("outstanding"))
     order = bucket_order(F.col("aging_bucket")).alias("bucket_order")
-    return totals.select(*keys, "aging_bucket", order, "outstanding")
+    return totals.select("ledger", "aging_bucket", order, "outstanding")
 
 
 def label_mapping(typed_ledgers: DataFrame) -> DataFrame:

@@ -171,8 +171,7 @@ def duplicate_key_findings(tables: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 def review_list(report: DataFrame, count: int = 25) -> DataFrame:
     """The analyst's first look at a report: by status, and within it by the number of issues."""
-    order = [F.asc("status"), F.desc("issue_count"), F.asc("table_name"), F.asc("check_name")]
-    return top_rows(report, order, count)
+    return top_rows(report, ["status", -F.col("issue_count"), "table_name", "check_name"], count)
 
 
 def sales_exceptions(sales: DataFrame) -> DataFrame:

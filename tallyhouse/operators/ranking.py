@@ -22,10 +22,14 @@ _BAND = "_band"
 _IS_OPENING = "_is_opening"
 
 
-def top_rows(frame: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows, numbered from 1 in ``place``. Each task passes on its own first few only."""
-    leaders = frame.orderBy(*order).limit(count)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+def top_rows(frame: DataFrame, sort_keys: Sequence[Column | str], count: int) -> DataFrame:
+    """The ``count`` rows that are lowest in ``sort_keys``, numbered from 1 in ``place``. Null is lowest.
+
+    Each task passes on its own first rows only, so no more than ``count`` are gathered to be numbered.
+    """
+    entry = F.struct(F.struct(*sort_keys).alias("key"), F.struct("*").alias("row"))
+    leaders = frame.orderBy(*sort_keys).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return leaders.select(F.posexplode("entries")).selectExpr("pos + 1 AS place", "col.row.*")
 
 
 def first_per_group(

@@ -90,7 +90,7 @@ def monthly_revenue_trend(sales: DataFrame) -> DataFrame:
 def top_product_lines(sales: DataFrame, count: int = 10) -> DataFrame:
     """The product lines with the highest revenue over all companies; ties go by name."""
     lines = summarize(sales, ["product_line"], **sales_totals("revenue_idr"))
-    return top_rows(lines, [F.desc("revenue_idr"), F.asc("product_line")], count)
+    return top_rows(lines, [-F.col("revenue_idr"), "product_line"], count)
 
 
 def customer_revenue_labels(sales: DataFrame) -> DataFrame:

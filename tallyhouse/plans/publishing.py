@@ -1,6 +1,7 @@
 """Publish cleaned tables, reports, dashboard sheets and chart data as datasets under one output root.
 
 Each dataset has its own folder and replaces its earlier version, so a run can be repeated or restarted.
+Amounts are written as exact decimals.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -86,8 +87,8 @@ class Publisher:
             "monthly_sales_trend": lambda: charts.revenue_trend(tables[SALES]),
             "top_product_lines_revenue": lambda: charts.top_lines_by_revenue(tables[SALES]),
             "inventory_value_by_product_line": lambda: charts.top_lines_by_stock_value(tables[INVENTORY]),
-            "ar_aging_buckets": lambda: charts.aging_buckets(tables[AR]),
-            "ap_aging_buckets": lambda: charts.aging_buckets(tables[AP]),
+            "ar_aging_buckets": lambda: charts.aging_buckets(tables[AR], "AR"),
+            "ap_aging_buckets": lambda: charts.aging_buckets(tables[AP], "AP"),
             "working_capital_kpis": lambda: charts.working_capital_days(self._report("working_capital_kpis")),
         }
 
@@ -111,7 +112,7 @@ class Publisher:
 
     def _write(self, folder: str, name: str, frame: DataFrame) -> Published:
         path = f"{self._output_root}/{folder}/{name}"
-        return Published(folder, name, path, write_dataset(publish(frame), path, self._file_format, replace=True))
+        return Published(folder, name, path, publish(write_dataset(frame, path, self._file_format, replace=True)))
 
 
 def describe(datasets: Sequence[Published]) -> DataFrame:

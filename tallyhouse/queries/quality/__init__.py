@@ -57,8 +57,8 @@ def dq_outstanding_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def sales_exception_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sales lines behind the warnings to a review table, and return their keys and reasons."""
     folder = f"{output_dir or storage.new_work_folder(spark, 'exceptions')}/review/sales_exceptions"
-    flagged = publish(quality.sales_exceptions(load(spark, data_dir, SALES)))
-    return write_dataset(flagged, folder, replace=True).select(*quality.BUSINESS_KEYS[SALES], "reasons")
+    flagged = write_dataset(quality.sales_exceptions(load(spark, data_dir, SALES)), folder, replace=True)
+    return publish(flagged.select(*quality.BUSINESS_KEYS[SALES], "reasons"))
 
 
 def product_master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

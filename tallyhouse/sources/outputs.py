@@ -4,7 +4,9 @@ CSV has a header, RFC 4180 quoting, ISO dates and empty fields for nulls. Parque
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.cells import quoted
 from tallyhouse.sources import storage
 
 # Without the last option, Spark's reader takes a NUL character next to a quote for an escape and drops it.
@@ -37,5 +39,12 @@ def write_dataset(frame: DataFrame, folder: str, file_format: str = "csv", repla
     foreign = [name for name in storage.matching(spark, folder, "*") if not name.startswith(_SPARK_FILE_PREFIXES)]
     if foreign or storage.is_file(spark, folder):
         raise FileExistsError(f"{folder} is not written, because {min(foreign, default='it')} is no part of a dataset")
-    frame.write.mode("overwrite" if replace else "error").format(file_format).options(**options).save(folder)
+    rows = _with_plain_decimals(frame) if file_format == "csv" else frame
+    rows.write.mode("overwrite" if replace else "error").format(file_format).options(**options).save(folder)
     return spark.read.schema(frame.schema).format(file_format).options(**options).load(storage.literal(folder))
+
+
+def _with_plain_decimals(frame: DataFrame) -> DataFrame:
+    """The CSV writer would spell a zero with eight decimals as ``0E-8``."""
+    decimals = [name for name, kind in frame.dtypes if kind.startswith("decimal")]
+    return frame.withColumns({name: F.expr(f"try_cast({quoted(name)} AS string)") for name in decimals})

@@ -78,5 +78,5 @@ def test_amounts_too_large_for_exact_arithmetic_still_get_a_side(spark):
 
 def test_top_rows_break_ties_by_code_point(spark):
     frame = frame_of(spark, [("a", name, Decimal(1)) for name in ("\U0001f9ea", "\uff21", "b", "B")])
-    top = ranking.top_rows(frame, [F.desc("amount"), F.asc("name")], 3)
+    top = ranking.top_rows(frame, [-F.col("amount"), "name"], 3)
     assert values(top, "place", "name") == [(1, "B"), (2, "b"), (3, "\uff21")]

@@ -5,6 +5,7 @@ import json
 import os
 import random
 from datetime import date
+from decimal import Decimal
 from itertools import product
 from types import SimpleNamespace
 
@@ -78,6 +79,13 @@ def test_every_value_survives_the_csv_round_trip(spark, tmp_path):
     assert (records[0][2], records[-1]) == ("1678-02-03", [""] * 5)
 
 
+def test_amounts_are_written_exactly_and_without_exponents(spark, tmp_path):
+    written = ["0.00000000", "-0.00000001", "12345678901234567890.12345678"]
+    amounts = spark.createDataFrame([(Decimal(text),) for text in written], "amount decimal(38,8)").coalesce(1)
+    assert write_dataset(amounts, str(tmp_path / "amounts")).collect() == amounts.collect()
+    assert next(tmp_path.glob("amounts/*.csv")).read_text().split() == ["amount", *written]
+
+
 @pytest.mark.parametrize("name", ["plain", "odd [1] {a,b}"])
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
     notes = tmp_path / name / "notes.txt"
