@@ -12,7 +12,7 @@ from tallyhouse.sources import storage
 from tallyhouse.sources.datasets import DATASETS, Dataset
 from tallyhouse.sources.exports import read_export
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
