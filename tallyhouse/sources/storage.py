@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """The glob pattern that matches just ``path``."""
     return "".join(f"\\{character}" if character in "[]{}*?" else character for character in path)
