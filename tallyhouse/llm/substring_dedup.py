@@ -1,6 +1,6 @@
 """Remove passages that occur more than once in a corpus, by relative Lempel-Ziv parsing against indexed blocks.
 
-Every window of words has an anchor, the least hash of its 8-word runs. Consecutive windows with one anchor make
+Every window of words has an anchor, its 8-word run with the least hash. The windows around one anchor make
 a block, so equal windows always lie in blocks with equal anchors. That is the index:
 
 1. Blocks are listed without their text, about one for fifteen words. Those alone with their anchor are new.
@@ -34,6 +34,7 @@ BLOCKS_PER_REFERENCE = 256
 
 _ANCHOR_WORDS = 8
 _BLOCKS_AT_ONCE = 2048
+_LOW_BITS = (1 << 32) - 1
 # A document is known by hashes of its id and its text, so ids may be null or repeated.
 _KEY = ["id_hash", "text_hash"]
 _PLACE = [*_KEY, "first", "length"]
@@ -105,20 +106,16 @@ def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _blocks(batch: pa.RecordBatch, window: int) -> dict:
-    """The blocks of the texts. Each window lies in exactly one."""
+    """The blocks of the texts. Each window lies in exactly one, and equal windows never lie in the same."""
     words = Words.between_blanks(batch["text"])
     anchor_words = min(_ANCHOR_WORDS, window)
-    choices = window - anchor_words + 1
-    windows = words.runs(window)
-    anchors = _moving_minimum(words.hash_runs(np.arange(len(words) - anchor_words + 1), anchor_words), choices)[windows]
-
-    numbers = np.arange(len(windows))
-    starts_run = np.ones(len(windows), bool)
-    starts_run[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(words.owners[windows]) > 0)
-    # In a text that repeats itself an anchor may last for ever, so runs are cut to the longest ordinary one.
-    leads = np.flatnonzero((numbers - np.maximum.accumulate(numbers * starts_run)) % choices == 0)
+    places, windows = np.arange(len(words) - anchor_words + 1), words.runs(window)
+    hashes = words.hash_runs(places, anchor_words)
+    # With its place in the low bits, the least hash also tells where it is, and the leftmost wins a tie.
+    anchors = _moving_minimum(hashes & ~_LOW_BITS | places, window - anchor_words + 1)[windows] & _LOW_BITS
+    leads = np.flatnonzero(np.diff(anchors, prepend=-1))
     firsts, lengths = windows[leads], np.diff(leads, append=len(windows)) + window - 1
-    content = {"anchor": anchors[leads], "digest": words.hash_runs(firsts, lengths)}
+    content = {"anchor": hashes[anchors[leads]], "digest": words.hash_runs(firsts, lengths)}
     return _places(batch, words, firsts, lengths) | content
 
 
