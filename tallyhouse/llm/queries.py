@@ -33,7 +33,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     bare_digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
     records = warc.read_archives(spark, folder)
-    return records.select("page_id", "payload_bytes", bare_digest, "record_type", "refers_to", "file")
+    return records.select("page_id", "payload_bytes", bare_digest, "record_type", "refers_to")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
