@@ -24,6 +24,12 @@ def standard_name(header: str) -> str:
     return CORRECTIONS.get(name, name)
 
 
+def usual_spellings(name: str) -> list[str]:
+    """The headers by which exports are known to call a column, in lower case."""
+    misspellings = [header for header, meant in CORRECTIONS.items() if meant == name]
+    return list(dict.fromkeys([name, name.replace("_", ""), name.replace("_", " "), *misspellings]))
+
+
 def standard_name_of(header: Column) -> Column:
     """``standard_name`` for headers that arrive as data, inside delivered files."""
     words = F.regexp_extract_all(header, F.lit(_WORD), 0)

@@ -1,64 +1,33 @@
 """Read the exports of a data folder, as tables or as streams, and fit them to their declared columns."""
 
 from collections import Counter
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.cells import quoted
 from tallyhouse.functions.headers import standard_name
-from tallyhouse.sources import storage
 from tallyhouse.sources.datasets import PRODUCTS, Dataset
-from tallyhouse.sources.outputs import RFC_4180
+from tallyhouse.sources.export_files import ExportFiles, ExportSchemaError
 from tallyhouse.sources.stored_tables import empty_frame
 
-# Formats in the order in which they are looked for, with their reader options. No format guesses types.
-FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "csv": RFC_4180 | {"enforceSchema": False, "mode": "FAILFAST"},
-    "json": {"primitivesAsString": True, "mode": "FAILFAST"},
-}
-
-_LEAST_BYTES_PER_TASK = 512 << 10
-
-
-class MissingExportError(FileNotFoundError):
-    """A data folder lacks one of the exports."""
-
-
-class ExportSchemaError(ValueError):
-    """An export lacks a required column or has one twice."""
-
 
 def read_export(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """The export as delivered, under its own headers: the file or folder ``raw_<name>.<format>``.
+    """The untyped rows of the file or folder ``raw_<name>.<format>``.
 
     A product master that does not number its rows is ordered by their position in the files.
     """
-    source = _Source(spark, data_dir, dataset.export)
-    raw = source.rows
-    if dataset is PRODUCTS and dataset.arrival not in map(standard_name, raw.columns):
-        raw = raw.withColumn(dataset.arrival, _position_in_files())
-    return source.spread(raw)
+    return ExportFiles(spark, data_dir, dataset.export).read(dataset, dataset.arrival if dataset is PRODUCTS else None)
 
 
 def stream_export(spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int = 1000) -> DataFrame:
-    """The export as a stream of arriving files, which all have the schema of those already there."""
-    source = _Source(spark, data_dir, dataset.export)
-    reader = spark.readStream.schema(source.rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    path = source.path
-    # A stream reads a folder or a pattern, so a single file is given as a pattern that matches only it.
-    pattern = f"{path[:-1]}[{path[-1]}]" if storage.is_file(spark, path) else path
-    return source.spread(reader.load(pattern, format=source.format, **FORMATS[source.format]))
+    """The export as a stream of the files that are in its folder or arrive there."""
+    return ExportFiles(spark, data_dir, dataset.export).stream(dataset, files_per_batch)
 
 
 def read_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``export_files``: CSV exports that are not loaded yet, one whole file per row."""
-    source = _Source(spark, data_dir, "export_files")
-    return source.spread(source.rows)
+    return ExportFiles(spark, data_dir, "export_files").as_delivered()
 
 
 def empty_export(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -99,35 +68,3 @@ def stamped(raw: DataFrame, dataset: Dataset) -> DataFrame:
     if (dataset.arrival, dataset.arrival_type) not in rows.dtypes:
         raise ExportSchemaError(f"{dataset.export} lacks {dataset.arrival}, which says when its rows arrived")
     return rows
-
-
-class _Source:
-    """The files of one table in a data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
-        self.format = next((kind for kind in FORMATS if storage.exists(spark, f"{data_dir}/{name}.{kind}")), None)
-        if self.format is None:
-            raise MissingExportError(f"{name} is missing from {data_dir} (looked for {', '.join(FORMATS)})")
-        self.path = f"{data_dir}/{name}.{self.format}"
-        self.rows = spark.read.load(self.path, format=self.format, **FORMATS[self.format])
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal rows out to all cores if the scan alone would leave most of them idle while cells are parsed.
-
-        One task reads a whole CSV file or a whole Parquet row group. A table of many of these is left alone.
-        """
-        spark = rows.sparkSession
-        files, size = storage.files_and_bytes(spark, self.path)
-        useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
-        enough = useful_tasks / 2
-        if files >= enough or self.format not in ("csv", "parquet"):
-            return rows
-        if self.format == "parquet":
-            row_groups = accumulate(storage.row_groups(spark, file) for file in self.rows.inputFiles())
-            if any(so_far >= enough for so_far in row_groups):
-                return rows
-        return rows.repartition(useful_tasks)
-
-
-def _position_in_files() -> Column:
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

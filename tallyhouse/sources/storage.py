@@ -35,18 +35,9 @@ def literal(path: str) -> str:
     return "".join(f"\\{character}" if character in "[]{}*?" else character for character in path)
 
 
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number and the total size of the files at or under ``path``."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
-
-
-def row_groups(spark: SparkSession, uri: str) -> int:
-    """The number of row groups in a Parquet file, from its footer."""
-    file_system, location = _locate(spark, unquote(uri))
-    reader = _java_class(spark, "parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
+def path_of(uri: str) -> str:
+    """The path that a file's URI, as Spark reports it, stands for."""
+    return unquote(uri)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -91,6 +82,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+class Shelf:
+    """A new work folder with named subfolders, which keep their paths when their contents are replaced."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = new_work_folder(spark, purpose)
+        self._file_system, _ = _locate(spark, self._folder)
+        self._location = _java_class(spark, "hadoop.fs.Path")
+
+    def folder(self, name: str) -> str:
+        """The path of a subfolder, which is made if it is not there."""
+        self._file_system.mkdirs(self._location(f"{self._folder}/{name}"))
+        return f"{self._folder}/{name}"
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A new folder that takes the place of the named one when the block ends, unless it fails."""
+        draft = self.folder(f"draft-{uuid.uuid4().hex}")
+        try:
+            yield draft
+            target = self._location(self.folder(name))
+            if not (self._file_system.delete(target, True) and self._file_system.rename(self._location(draft), target)):
+                raise OSError(f"{draft} could not take the place of {name}")
+        finally:
+            self._file_system.delete(self._location(draft), True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, where the loss of an executor can't hurt it."""
     spark = frame.sparkSession
