@@ -48,7 +48,11 @@ def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, null matching null. The key columns of ``left`` are kept."""
+    """Join on equal keys, null matching null. The key columns of ``left`` are kept.
+
+    Both sides are shuffled for it, even one that was just grouped by these keys. Only then can adaptive execution
+    split a key that very many rows share.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import holds, mean, total
-from tallyhouse.operators.frames import dated, latest_month, summarize
+from tallyhouse.operators.frames import computed_once, dated, latest_month, summarize
 from tallyhouse.operators.ranking import exact_percentiles, side_of_percentile, top_rows, with_dense_ranks
 
 POSITION_KEY = ("company", "month", "product_family", "product_line", "warehouse")
@@ -36,7 +36,8 @@ def monthly_inventory_summary(inventory: DataFrame) -> DataFrame:
     """All positions, flagged against two thresholds taken from the latest month of all companies.
 
     A position of any month is of high value from the 80th percentile of value on. It moves slowly if it
-    is also of the latest month and its quantity is at most the 20th percentile.
+    is also of the latest month and its quantity is at most the 20th percentile. The facts are read once:
+    the latest month and both thresholds come from the positions.
     """
     positions = summarize(
         dated(inventory),
@@ -48,14 +49,16 @@ def monthly_inventory_summary(inventory: DataFrame) -> DataFrame:
         zero_inventory_lines=F.count_if("is_zero_inventory"),
         negative_value_lines=F.count_if("is_negative_value"),
     )
+    positions = computed_once(positions)
+    is_latest = F.col("month") == latest_month(positions)
     percentiles = exact_percentiles(
-        summarize(latest_stock(inventory), POSITION_KEY, **stock_totals()),
+        # Other months are blanked, since Spark would push a filter down to the facts and read them again.
+        positions.select(*[F.when(is_latest, F.col(name)).alias(name) for name in stock_totals()]),
         inventory_value_idr=HIGH_VALUE_FRACTION,
         on_hand_qty=LOW_QUANTITY_FRACTION,
     )
     is_valuable = side_of_percentile(F.col("inventory_value_idr"), F.col("limits.inventory_value_idr")) >= 0
     is_scarce = side_of_percentile(F.col("on_hand_qty"), F.col("limits.on_hand_qty")) <= 0
-    is_latest = F.col("month") == latest_month(inventory)
     return positions.withColumn("limits", percentiles.select(F.struct("*")).scalar()).select(
         *positions.columns,
         holds(is_valuable).alias("is_high_value_inventory"),
@@ -89,11 +92,9 @@ def warehouse_trend(inventory: DataFrame) -> DataFrame:
     """
     keys = ["warehouse", "month"]
     value = F.col("inventory_value_idr")
-    lines_and_items = (
-        dated(inventory)
-        .groupingSets([[*keys, "product_line"], [*keys, "item_code"]], *keys, "product_line", "item_code")
-        .agg(total(value).alias("inventory_value_idr"))
-    )
+    two_rows = F.expr("stack(2, product_line, NULL, NULL, item_code) AS (product_line, item_code)")
+    entries = dated(inventory).select(*keys, value, two_rows)
+    lines_and_items = summarize(entries, [*keys, "product_line", "item_code"], inventory_value_idr=total(value))
     is_line = F.isnotnull("product_line")
     warehouses = summarize(
         lines_and_items,

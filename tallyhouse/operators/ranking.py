@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import with_headroom
-from tallyhouse.operators.frames import computed_once, join_on, summarize, union_all
+from tallyhouse.functions.search import count_below
+from tallyhouse.operators.frames import summarize, union_all
 from tallyhouse.sources.storage import checkpoint
 
-# A band of values is about 0.2% wide, and all decimal amounts together fall into fewer than 100,000 bands.
-BANDS_PER_LOG_UNIT = 512
+# Lazy plans cut at this many sampled rows, so a band has about one in this many, however the values cluster.
+CUTS = 2047
 
 _BAND = "_band"
 _IS_OPENING = "_is_opening"
@@ -55,14 +56,34 @@ def with_running_totals(
 def with_dense_ranks(frame: DataFrame, groups: Sequence[str], **ranks: str) -> DataFrame:
     """Add ranks by the named columns, which hold no nulls: 1 for the highest, ties shared, no gaps.
 
-    Only distinct values are ranked, so ties weigh nothing. The plan stays lazy and can back a view.
+    The rows must be distinct, as those of a summary are. All measures are ranked in one pass, with the row carried
+    along. Bands also cut through long runs of ties; a band that goes on with the last value of the one before
+    it does not count that value again. The plan stays lazy and can back a view.
     """
-    ranked = shared = computed_once(frame)
-    for rank, measure in ranks.items():
-        values = shared.select(*groups, measure).distinct().withColumn(_BAND, -_magnitude(measure))
-        numbered = _accumulate(values, groups, [F.desc(measure)], {rank: F.lit(1)})
-        ranked = join_on(ranked, numbered.select(*groups, measure, rank), [*groups, measure], "left")
-    return ranked
+    listed = ", ".join(f"{number}, -{measure}" for number, measure in enumerate(ranks.values()))
+    entries = frame.selectExpr("struct(*) AS _row", *groups, f"stack({len(ranks)}, {listed}) AS (_measure, _value)")
+    ranking = [*groups, "_measure"]
+    banded = _in_bands(entries, F.struct(*ranking, "_value", F.xxhash64("_row").alias("_tiebreak")))
+
+    bands = summarize(
+        banded.repartition(*ranking, _BAND),
+        [*ranking, _BAND],
+        values=F.count_distinct("_value"),
+        first=F.min("_value"),
+        last=F.max("_value"),
+    )
+    so_far = Window.partitionBy(*ranking).orderBy(_BAND)
+    new_values = F.col("values") - F.col("first").eqNullSafe(F.lag("last").over(so_far)).cast("int")
+    openings = bands.withColumn("new", new_values).select(
+        *ranking, _BAND, (F.sum("new").over(so_far) - F.col("values")).alias("_before")
+    )
+    band = Window.partitionBy(*ranking, _BAND).orderBy(F.asc_nulls_first("_value"))
+    rank = F.first("_before").over(band) + F.dense_rank().over(band) - 1
+    ranked = union_all([banded, openings]).withColumn("_rank", rank).where("_before IS NULL")
+    if len(ranks) == 1:
+        return ranked.select("_row.*", F.col("_rank").alias(*ranks))
+    by_measure = {name: F.max(F.when(F.col("_measure") == number, F.col("_rank"))) for number, name in enumerate(ranks)}
+    return summarize(ranked, ["_row"], **by_measure).select("_row.*", *ranks)
 
 
 def exact_percentiles(frame: DataFrame, **fractions: Decimal) -> DataFrame:
@@ -73,7 +94,7 @@ def exact_percentiles(frame: DataFrame, **fractions: Decimal) -> DataFrame:
     doubles. A fraction has at most three decimals.
     """
     values = frame.unpivot([], list(fractions), "measure", "value").where("value IS NOT NULL")
-    counts = values.groupBy("measure", "value").count().withColumn(_BAND, _magnitude("value"))
+    counts = _in_bands(values.groupBy("measure", "value").count(), F.struct("measure", "value"))
     ascending = _accumulate(counts, ["measure"], [F.asc("value")], {"rows": F.col("count")})
 
     def percentile(measure: str, fraction: Decimal) -> Column:
@@ -94,9 +115,16 @@ def side_of_percentile(value: Column, percentile: Column) -> Column:
     return F.coalesce(F.signum(exact), F.signum(value - below - (above - below) * weight))
 
 
-def _magnitude(measure: str) -> Column:
-    value = F.col(measure).cast("double")
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+def _in_bands(rows: DataFrame, sort_key: Column) -> DataFrame:
+    """Distinct rows with their band: the number of cuts that lie below their ``sort_key``.
+
+    The cuts are the rows with the least hashes. Unlike Spark's sampled ranges, they are the same in every branch
+    of a plan and in every retry.
+    """
+    drawn = rows.select(sort_key.alias("key"), F.xxhash64("*").alias("draw")).orderBy("draw", "key").limit(CUTS)
+    cuts = drawn.agg(F.sort_array(F.collect_list("key"))).scalar()
+    keyed = rows.withColumns({"_key": sort_key, "_cuts": cuts})
+    return keyed.select(*rows.columns, count_below(F.col("_key"), F.col("_cuts"), CUTS).alias(_BAND))
 
 
 def _accumulate(
