@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[source, result], help="run one report or job")
     run.add_argument("name", choices=catalog(), metavar="NAME")
     run.add_argument("--output-dir", help="for jobs that write: where their tables are kept")
-    run.add_argument("--as-of", type=date.fromisoformat, help="for reage_open_items: the day to age to")
+    run.add_argument("--as-of", type=date.fromisoformat, help="for reports that look at a day: that day")
     run.set_defaults(action=_run)
 
     sql = commands.add_parser("sql", parents=[source, result], help="query the staging tables and views")

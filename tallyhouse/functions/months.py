@@ -1,5 +1,7 @@
 """Calendar months, as month starts and as consecutive numbers."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,14 @@ def month_number(day: Column | str) -> Column:
 def month_of_number(number: Column) -> Column:
     """The month start for a ``month_number``."""
     return F.make_date((number / 12).cast("int"), number % 12 + 1, F.lit(1))
+
+
+def month_ends(first: Column, last: Column) -> Column:
+    """The last day of each month from one ``month_number`` through another, which must not be lower."""
+    return F.transform(F.sequence(first, last), lambda number: F.last_day(month_of_number(number)))
+
+
+def last_ended_month(day: date) -> int:
+    """The ``month_number`` of the last month that is over when ``day`` is."""
+    following = day + timedelta(days=1)
+    return following.year * 12 + following.month - 2

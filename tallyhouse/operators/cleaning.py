@@ -16,7 +16,7 @@ from tallyhouse.functions.hierarchy import hierarchy_columns
 from tallyhouse.functions.measures import holds, or_zero, ratio
 from tallyhouse.functions.months import month_start
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.sources.datasets import AP, AR, INVENTORY, PRODUCTS, PURCHASES, SALES, Dataset, Kind
+from tallyhouse.sources.datasets import AP, AR, INVENTORY, PAYMENTS, PRODUCTS, PURCHASES, SALES, Dataset, Kind
 from tallyhouse.sources.exports import ExportSchemaError, conform
 
 ROW_KEY = "row_key"
@@ -68,20 +68,27 @@ def row_key(dataset: Dataset) -> Column:
     return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")
 
 
-def keyed_facts(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The cleaned rows of a fact export with their ``row_key``. A join on it needs no further shuffle."""
-    rows = comparable_rows(raw, dataset).select(*dataset.cells, row_key(dataset).alias(ROW_KEY))
-    return facts_from(rows.dropDuplicates([ROW_KEY]), dataset)
+def keyed_facts(raw: DataFrame, dataset: Dataset, only: str = "true") -> DataFrame:
+    """The cleaned rows whose text and dates pass ``only``, with their ``row_key`` and their earliest arrival, if known.
+
+    A join on the key needs no further shuffle.
+    """
+    rows = comparable_rows(raw, dataset).where(only)
+    arrival = F.col(dataset.arrival) if dataset.arrival in rows.columns else F.lit(None).cast(dataset.arrival_type)
+    merged = rows.groupBy(row_key(dataset).alias(ROW_KEY)).agg(
+        F.first(F.struct(*dataset.cells)).alias("cells"), F.min(arrival).alias(dataset.arrival)
+    )
+    facts = facts_from(merged.select("cells.*", ROW_KEY, dataset.arrival), dataset)
+    return facts.selectExpr(f"* EXCEPT ({dataset.arrival})", dataset.arrival)
 
 
 def first_arrivals(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Each distinct row of an export with its ``row_key`` and the earliest arrival among its repeats."""
+    """Each distinct row of an export with the earliest arrival among its repeats."""
     rows = comparable_rows(raw, dataset)
     if dataset.arrival not in rows.columns:
         raise ExportSchemaError(f"{dataset.export} lacks {dataset.arrival}, which orders its versions")
     earliest = rows.groupBy(*dataset.cells).agg(F.min(dataset.arrival).alias(dataset.arrival))
-    facts = facts_from(earliest.withColumn(ROW_KEY, row_key(dataset)), dataset)
-    return facts.selectExpr(f"* EXCEPT ({dataset.arrival})", dataset.arrival)
+    return facts_from(earliest, dataset)
 
 
 def facts_from(comparable: DataFrame, dataset: Dataset) -> DataFrame:
@@ -102,7 +109,7 @@ def _read(dataset: Dataset, *kinds: Kind) -> dict[str, Column]:
 def _current_products(raw: DataFrame) -> DataFrame:
     """The newest version of each item. An old version that is sent again does not undo a revision."""
     versions = first_arrivals(raw, PRODUCTS)
-    return first_per_group(versions, PRODUCT_KEY, [F.desc(PRODUCTS.arrival)]).drop(ROW_KEY, PRODUCTS.arrival)
+    return first_per_group(versions, PRODUCT_KEY, [F.desc(PRODUCTS.arrival)]).drop(PRODUCTS.arrival)
 
 
 def _sales_columns() -> dict[str, Column]:
@@ -169,4 +176,5 @@ _DERIVED_COLUMNS: dict[Dataset, Callable[[], dict[str, Column]]] = {
     AR: _ledger_columns,
     AP: _ledger_columns,
     PRODUCTS: _product_columns,
+    PAYMENTS: dict,
 }

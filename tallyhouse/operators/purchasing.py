@@ -1,14 +1,19 @@
 """Purchase and supplier reports. An order line that was exported open and again delivered counts twice."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import mean, or_zero, ratio, total
-from tallyhouse.functions.months import month_number
+from tallyhouse.functions.months import last_ended_month, month_ends, month_number
 from tallyhouse.operators.frames import computed_once, dated, join_on, side_by_side, summarize
 from tallyhouse.operators.ledgers import counterparty_balances
+from tallyhouse.operators.ranking import first_per_group
 
 ORDER_LINE_KEY = ("company", "po_number", "item_code", "doc_date")
+# A line's current version is highest in these, null being lowest. So a delivered line is never reopened.
+VERSION_PRECEDENCE = ("actual_deliv_date", "load_date", "expected_deliv_date", "quantity", "price_usd", "card_name")
 _SUPPLIER_LINE = ("company", "card_name", "product_family", "product_line")
 
 # Estimated quantiles are off by at most one thousandth of the rows.
@@ -122,6 +127,39 @@ def open_order_quantities(purchases: DataFrame) -> DataFrame:
     return summarize(open_versions, ["company", "product_line"], open_order_qty=total("quantity"))
 
 
+def open_order_backlog(versions: DataFrame, as_of: date) -> DataFrame:
+    """Undelivered and overdue order lines per supplier at each month's end up to ``as_of``.
+
+    ``versions`` are purchase facts with their first ``load_date``. A line counts by its current version, and not at
+    all without a complete key. Lines that are open and overdue in the same months are summed before they are spread
+    over those months.
+    """
+    newest_first = [F.desc(name) for name in VERSION_PRECEDENCE]
+    lines = first_per_group(versions.dropna(subset=list(ORDER_LINE_KEY)), ORDER_LINE_KEY, newest_first)
+    months = {
+        "open_from": month_number("doc_date"),
+        "open_until": F.least(month_number("actual_deliv_date") - 1, F.lit(last_ended_month(as_of))),
+        "overdue_from": month_number(F.date_add("expected_deliv_date", 1)),
+    }
+    stretches = summarize(
+        lines.withColumns(months).where("open_from <= open_until"),
+        ["company", "card_name", *months],
+        lines=F.count("*"),
+        value=F.sum(F.col("quantity") * F.col("price_usd")),
+        first_expected=F.min("expected_deliv_date"),
+    )
+    days_overdue = F.datediff("month_end", "first_expected")
+    return summarize(
+        stretches.withColumn("month_end", F.explode(month_ends(F.col("open_from"), F.col("open_until")))),
+        ["company", "card_name", "month_end"],
+        open_lines=total("lines"),
+        overdue_lines=total(F.when(days_overdue > 0, F.col("lines"))),
+        open_value_usd=total("value"),
+        overdue_value_usd=total(F.when(days_overdue > 0, F.col("value"))),
+        max_days_overdue=F.max(F.when(days_overdue > 0, days_overdue)),
+    )
+
+
 def _volume_and_price() -> dict[str, Column]:
     return {
         "purchase_quantity": total("quantity"),

@@ -3,11 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators import ledgers, working_capital
+from tallyhouse.operators import ledgers, payments, working_capital
 from tallyhouse.operators.frames import publish
 from tallyhouse.plans.loading import load, load_all
-from tallyhouse.sources.datasets import AP, AR, INVENTORY, SALES
+from tallyhouse.sources import storage
+from tallyhouse.sources.datasets import AP, AR, INVENTORY, PAYMENTS, SALES
+from tallyhouse.sources.outputs import write_dataset
 
 
 def ar_aging_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,25 @@ def cash_due_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(ledgers.cash_due_schedule(_both_ledgers(spark, data_dir)))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check transfers against the amounts booked as paid, and write what does not tie to a review table."""
+    transfers = load(spark, data_dir, PAYMENTS)
+    instalments = storage.checkpoint(payments.reconcile(_both_ledgers(spark, data_dir), transfers))
+    folder = f"{output_dir or storage.new_work_folder(spark, 'payments')}/review/payment_findings"
+    write_dataset(instalments.where(F.col("status").isin(*payments.STATUSES_TO_REVIEW)), folder, replace=True)
+    return publish(instalments)
+
+
+def payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from due date to payment per customer and supplier, plain and weighted by the amounts paid."""
+    return publish(payments.payment_behaviour(_both_ledgers(spark, data_dir), load(spark, data_dir, PAYMENTS)))
+
+
+def month_end_ledger_history(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """Open receivables and payables by bucket at every past month's end, rebuilt from invoices and transfers."""
+    return publish(payments.month_end_history(_both_ledgers(spark, data_dir), load(spark, data_dir, PAYMENTS), as_of))
+
+
 def customer_credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's open and overdue receivables against their sales, to find credit risk."""
     tables = load_all(spark, data_dir, [SALES, AR])

@@ -1,11 +1,15 @@
 """What is bought, at which prices, and how reliably suppliers deliver."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import purchasing
+from tallyhouse.operators.cleaning import first_arrivals
 from tallyhouse.operators.frames import publish
 from tallyhouse.plans.loading import load, load_all
 from tallyhouse.sources.datasets import AP, PURCHASES
+from tallyhouse.sources.exports import read_export
 
 
 def purchase_supplier_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +41,9 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, delivery reliability and open payables of each supplier."""
     tables = load_all(spark, data_dir, [PURCHASES, AP])
     return publish(purchasing.supplier_scorecard(tables[PURCHASES], tables[AP]))
+
+
+def open_order_backlog(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """Undelivered and overdue order lines per supplier at every month's end, which lateness reports miss."""
+    versions = first_arrivals(read_export(spark, data_dir, PURCHASES), PURCHASES)
+    return publish(purchasing.open_order_backlog(versions, as_of))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import sales, supply
+from tallyhouse.operators import profit_bridge, sales, supply
 from tallyhouse.operators.cleaning import typed_rows, with_derived_columns
 from tallyhouse.operators.frames import publish
 from tallyhouse.plans.loading import load, load_all
@@ -70,3 +70,8 @@ def approx_sales_distinct_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Quick estimates of active customers and items, for which no sales line is shuffled."""
     lines = with_derived_columns(typed_rows(read_export(spark, data_dir, SALES), SALES), SALES)
     return publish(sales.estimated_distinct_counts(lines))
+
+
+def gross_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product line's yearly change in gross profit, split into volume, selling price, cost and other."""
+    return publish(profit_bridge.gross_profit_bridge(load(spark, data_dir, SALES)))

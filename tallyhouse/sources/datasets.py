@@ -1,4 +1,4 @@
-"""The six ERP exports: their names, columns and what each cell should hold."""
+"""The six ERP exports and the bank transfers: their names, columns and what each cell should hold."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -151,5 +151,22 @@ PRODUCTS = Dataset(
 AR = Dataset(name="ar", table="fact_ar", cells=_LEDGER_CELLS, required=("days_overdue", "outstanding"))
 AP = Dataset(name="ap", table="fact_ap", cells=_LEDGER_CELLS, required=("days_overdue", "outstanding"))
 
+# Transfers on the documents of both ledgers. They are no part of a refresh.
+PAYMENTS = Dataset(
+    name="payments",
+    table="fact_payments",
+    cells={
+        "ledger": TEXT,
+        "company": TEXT,
+        "card_name": TEXT,
+        "inv_number": TEXT,
+        "inv_due_date": DATE,
+        "payment_date": DATE,
+        "amount": NUMBER,
+    },
+    required=("ledger", "amount"),
+    arrival="load_date",
+)
+
 FACT_DATASETS = (SALES, PURCHASES, INVENTORY, AR, AP)
 DATASETS = (*FACT_DATASETS, PRODUCTS)

@@ -6,7 +6,9 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_sales", "raw_purchases", "raw_inventory", "raw_products", "raw_ar", "raw_ap", "export_files")
+from tallyhouse.sources.datasets import DATASETS, PAYMENTS
+
+TABLES = (*[dataset.export for dataset in (*DATASETS, PAYMENTS)], "export_files")
 
 _SPARK_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date", "BOOLEAN": "boolean"}
 

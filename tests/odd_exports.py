@@ -11,7 +11,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 
-from tallyhouse.sources.datasets import DATASETS, Kind
+from tallyhouse.sources.datasets import AP, AR, DATASETS, PAYMENTS, Kind
 from tests.building import deliver, file_table
 
 BLANKS = [None, "", " nan ", "None"]
@@ -58,10 +58,22 @@ def write(data_dir, rows):
         deliver(data_dir, dataset, table[1::2])
         if table:
             files += _files_of(dataset, table[:30] + rows_of(dataset, 30, seed=1))
+    deliver(data_dir, PAYMENTS, _transfers(rows))
     pq.write_table(file_table(files), data_dir / "export_files.parquet")
     return str(data_dir)
 
 
+def _transfers(count):
+    """Odd transfers, most of which name an instalment of the odd ledgers."""
+    chance, transfers = random.Random(0), rows_of(PAYMENTS, count)
+    named = [
+        chance.choice(transfers) | row | {"ledger": ledger.name.upper(), "payment_date": row["payment_date_1"]}
+        for ledger in (AR, AP)
+        for row in rows_of(ledger, count)[: count // 2]
+    ]
+    return transfers + named
+
+
 def _files_of(dataset, rows):
     def text(names, line_end="\n"):
         buffer = io.StringIO()

@@ -20,7 +20,9 @@ def explained(frame, mode="simple"):
 def scanned_columns(frame):
     """The columns of each scan that runs. A reused shuffle or subquery shows as one node, without its scan."""
     scans = re.findall(r"^\(\d+\) Scan parquet.*?ReadSchema: struct<(.*?)>", explained(frame, "formatted"), re.M | re.S)
-    return sorted(([field.split(":")[0] for field in scan.split(",")] for scan in scans), key=len)
+    # Spark lists a row counter of its own, which is in no file, wherever a plan may ask for the file's name.
+    fields = [scan.replace(",_tmp_metadata_row_index:bigint", "").split(",") for scan in scans]
+    return sorted(([field.split(":")[0] for field in own] for own in fields), key=len)
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +52,8 @@ def test_cleaning_shuffles_once_after_merging_repeats_in_each_task(spark, small_
     [
         (sales.product_line_performance, 1),
         (sales.product_family_rollup, 1),
+        (sales.gross_profit_bridge, 1),
+        (inventory.monthly_inventory_summary, 1),
         (inventory.warehouse_inventory_trend, 1),
         (forecasting.forecast_selection, 1),
         (finance.overdue_concentration, 2),
@@ -67,6 +71,11 @@ def test_the_ranking_of_product_lines_always_shares_their_totals(spark, small_di
     assert [plan.count("partial_sum(total_idr") for plan in plans] == [1] * 6
 
 
+@pytest.mark.parametrize("query", [sales.product_line_performance, inventory.warehouse_inventory_trend])
+def test_ranked_reports_need_few_shuffles(spark, small_dir, query):
+    assert len(re.findall(r"^\(\d+\) Exchange", explained(query(spark, small_dir), "formatted"), re.M)) <= 7
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [(inventory.top_inventory_lines, "movement_date"), (forecasting.forecast_backtest, "inv_date")],
