@@ -1,8 +1,11 @@
-"""Keep stored tables current, one batch of an export at a time.
+"""Keep stored tables current, one delivery of an export at a time.
 
-Each store first records the batch's new rows in a history that holds every distinct row once. Its current
-table then catches up with the history. Both steps skip what is finished, so a batch can be applied twice
-and a stopped run goes on where it was.
+A store first records the delivery's new rows in a history that holds every distinct row once. Its current table
+then catches up with the history. What is new is decided by row keys alone, so deliveries may come in any order,
+twice, or from several jobs in turn. A delivery without news writes nothing, and a stopped run goes on where it was.
+
+A repeat always falls into the partition of its original, and a key stays in one partition. So a delivery reads
+only the stored partitions that it has rows for.
 """
 
 from abc import ABC, abstractmethod
@@ -12,181 +15,277 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.months import month_start
-from tallyhouse.operators.cleaning import PRODUCT_KEY, ROW_KEY, first_arrivals, keyed_facts, typed_rows
+from tallyhouse.operators.cleaning import PRODUCT_KEY, ROW_KEY, keyed_facts, typed_rows, with_derived_columns
 from tallyhouse.operators.frames import dated, join_on, summarize
-from tallyhouse.operators.purchasing import ORDER_LINE_KEY
-from tallyhouse.operators.sales import sales_totals
-from tallyhouse.sources.datasets import PRODUCTS, PURCHASES, SALES, Dataset
+from tallyhouse.operators.inventory import stock_totals
+from tallyhouse.operators.purchasing import ORDER_LINE_KEY, VERSION_PRECEDENCE
+from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.operators.sales import MONTHLY_PRODUCT_KEY, monthly_product_totals, sales_totals
+from tallyhouse.plans.staging import StagingArea
+from tallyhouse.sources.datasets import INVENTORY, PRODUCTS, PURCHASES, SALES, Dataset
 from tallyhouse.sources.exports import empty_export, stamped
-from tallyhouse.sources.stored_tables import BATCH, BatchTable, KeyedTable
+from tallyhouse.sources.stored_tables import BATCH, BatchTable, KeyedTable, in_few_files, partitions_of
+
+# The load dates on which a new load batch begins, unless a job is given others.
+BATCH_STARTS = (date(2025, 7, 1), date(2026, 1, 1))
+
+# Tables whose key has no date are partitioned by a hash of it. The number must not change for an existing store.
+BUCKET = "bucket"
+BUCKETS = 32
+
 
+def load_batch(dataset: Dataset, starts: Sequence[date | int]) -> Column:
+    """1 for rows that arrived before the first of the ascending ``starts``, 2 before the second, and so on."""
+    limits = [F.lit(str(start)).cast(dataset.arrival_type) for start in starts]
+    return sum((F.when(F.col(dataset.arrival) < limit, 0).otherwise(1) for limit in limits), F.lit(1))
 
-class Store(ABC):
-    """The tables under ``path`` that are kept from the exports of one ``dataset``."""
+
+def load_batches(raw: DataFrame, dataset: Dataset, starts: Sequence[date | int]) -> list[DataFrame]:
+    """The rows of an export in each ``load_batch``, from the first on."""
+    rows, batch = stamped(raw, dataset), load_batch(dataset, starts)
+    return [rows.where(batch == number) for number in range(1, len(starts) + 2)]
+
+
+class History:
+    """The distinct cleaned rows of a ``dataset`` that pass ``ONLY``, a condition on text and date cells."""
 
     dataset: Dataset
-    history: BatchTable
+    HISTORY = "history"
+    PARTITION = "month"
+    ONLY = "true"
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = self._distinct(empty_export(spark, self.dataset)).schema
+        self.history = BatchTable(spark, f"{path}/{self.HISTORY}", schema, self.PARTITION)
+
+    def apply(self, raw: DataFrame) -> None:
+        """Bring the store up to date with a delivery of raw rows. Stored rows never change."""
+        self._record(raw, self._distinct(raw))
+
+    def read(self) -> DataFrame:
+        """The store's table, as of the last finished delivery."""
+        return self.history.read().drop(ROW_KEY, BATCH, self.dataset.arrival)
+
+    def _distinct(self, raw: DataFrame) -> DataFrame:
+        return self._placed(keyed_facts(raw, self.dataset, self.ONLY))
+
+    def _placed(self, facts: DataFrame) -> DataFrame:
+        """Facts with the column ``PARTITION``."""
+        return facts
+
+    def _record(self, raw: DataFrame, rows: DataFrame) -> None:
+        if self.history.batches():
+            placed = self._placed(with_derived_columns(typed_rows(raw, self.dataset).where(self.ONLY), self.dataset))
+            stored = self.history.read(partitions=partitions_of(placed, self.PARTITION))
+            rows = rows.join(stored.select(ROW_KEY), ROW_KEY, "left_anti")
+        rows.persist()
+        try:
+            if rows.count():
+                self.history.append(self.history.next_batch(), in_few_files(rows, self.PARTITION))
+        finally:
+            rows.unpersist()
+
+
+class Store(History, ABC):
+    """A history, and the table ``current`` that is kept from it, with one row per ``KEY``."""
+
+    CURRENT: str
+    CURRENT_PARTITION = "month"
+    KEY: Sequence[str]
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        schema = self._entries(self.history.read([])).schema
+        self.current = KeyedTable(spark, f"{path}/{self.CURRENT}", schema, self.KEY, self.CURRENT_PARTITION)
+
+    def apply(self, raw: DataFrame) -> None:
+        super().apply(raw)
+        self._catch_up()
+
+    def read(self) -> DataFrame:
+        return self.current.read().drop(BUCKET)
+
+    def _placed(self, facts: DataFrame) -> DataFrame:
+        is_hashed = self.CURRENT_PARTITION == BUCKET
+        return facts.withColumn(BUCKET, F.pmod(F.xxhash64(*self.KEY), F.lit(BUCKETS))) if is_hashed else facts
+
+    def _catch_up(self) -> None:
+        for batch in self.current.pending(self.history):
+            self.current.upsert(batch, self._changes(batch))
+
+    def _with_stored(self, batch: int) -> DataFrame:
+        """The ``_entries`` of a batch of the history, and the current rows of their keys."""
+        rows = self.history.read([batch])
+        stored = self.current.read(partitions_of(rows, self.CURRENT_PARTITION))
+        touched = join_on(stored, rows.select(*self.KEY).distinct(), self.KEY, "left_semi")
+        return self._entries(rows).unionByName(touched)
+
+    @abstractmethod
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        """Rows of the history in the columns of the current table."""
 
     @abstractmethod
-    def apply(self, batch: int, raw: DataFrame) -> None:
-        """Bring the tables up to date with one batch of raw rows."""
-
-    def apply_export(self, raw: DataFrame, starts: Sequence[date]) -> None:
-        """Apply what arrived before each of the ascending ``starts`` as batches 1, 2 and so on, then the rest.
-
-        The starts must be the same in every run. The rest stays open: a later run applies it again as a
-        further batch, which picks up the rows that have arrived since.
-        """
-        *closed, rest = self._cut(raw, starts)
-        for batch, rows in enumerate(closed, start=1):
-            self.apply(batch, rows)
-        self.apply(self.history.next_batch(), rest)
-
-    def _cut(self, raw: DataFrame, starts: Sequence[date | int]) -> list[DataFrame]:
-        arrival = F.col(self.dataset.arrival)
-        parts, rest = [], stamped(raw, self.dataset)
-        for start in starts:
-            limit = F.lit(str(start)).cast(self.dataset.arrival_type)
-            parts.append(rest.where(arrival < limit))
-            rest = rest.where((arrival >= limit) | arrival.isNull())
-        return [*parts, rest]
+    def _changes(self, batch: int) -> DataFrame:
+        """The new current rows of the keys that a batch of the history touches."""
+
+
+class SalesFacts(History):
+    """Each distinct sales line once."""
+
+    dataset, HISTORY = SALES, "table"
+
+
+class LateDeliveries(History):
+    """An alert for each distinct purchase row that was delivered after the expected day."""
+
+    dataset, HISTORY = PURCHASES, "table"
+    ONLY = "actual_deliv_date > expected_deliv_date"
+
+    def read(self) -> DataFrame:
+        return super().read().drop(self.PARTITION)
+
+    def _distinct(self, raw: DataFrame) -> DataFrame:
+        line = "company", "po_number", "card_name", "item_code", "product_line", "quantity"
+        delay = "expected_deliv_date", "actual_deliv_date", "delivery_delay_days"
+        return super()._distinct(raw).select(*line, *delay, ROW_KEY, self.PARTITION)
 
 
 class SalesStore(Store):
-    """The sales facts as the history, partitioned by month, and the monthly summary over them.
+    """The sales facts, and the monthly summary with the first and last ``load_batch`` of each month's lines.
 
-    A repeat has the date of its original, and a late line changes its own month only. So a batch reads
-    just the stored months that it has rows for.
+    A fact's ``staging_load`` is the load of delivered files that it came with, or null if it came from an export.
     """
 
-    dataset = SALES
-    SUMMARY_KEY = ("company", "month")
+    dataset, HISTORY, CURRENT, KEY = SALES, "fact_sales", "monthly_sales_summary", ("company", "month")
 
-    def __init__(self, spark: SparkSession, path: str):
-        fact_schema = keyed_facts(empty_export(spark, SALES), SALES).schema
-        self.history = BatchTable(spark, f"{path}/fact_sales", fact_schema, partition_by=["month"])
-        summary_schema = self._summarize(self.history.read([])).schema
-        self.summary = KeyedTable(spark, f"{path}/monthly_sales_summary", summary_schema, self.SUMMARY_KEY)
-
-    def merge(self, batch: int, raw: DataFrame) -> None:
-        """Add the lines of ``raw`` that repeat no stored row. Stored rows never change."""
-        finished = self.history.batches()
-        if batch in finished:
-            return
-        rows = keyed_facts(raw, SALES)
-        if finished:
-            months = typed_rows(raw, SALES).select(month_start("inv_date").alias("month"))
-            rows = _unseen(rows, self.history.read().where(_in_months_of(months)))
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        self.history.append(batch, rows.hint("rebalance", "month"))
-
-    def apply(self, batch: int, raw: DataFrame) -> None:
-        """``merge`` a batch and restate the summary rows that its new lines belong to."""
-        self.merge(batch, raw)
-        for pending in self.summary.pending(self.history):
-            so_far = self.history.read([number for number in self.history.batches() if number <= pending])
-            touched = so_far.where(_in_months_of(dated(self.history.read([pending]))))
-            self.summary.upsert(pending, self._summarize(touched).where(F.col("last_batch") == pending))
-
-    def _summarize(self, facts: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, batch_starts: Sequence[date] = BATCH_STARTS):
+        self._load_batch = load_batch(SALES, batch_starts)
+        super().__init__(spark, path)
+        self.staging = StagingArea(spark, f"{path}/staging")
+        self._merged_loads = BatchTable(spark, f"{path}/merged_loads", "merged_at timestamp")
+
+    def merge_files(self, files: DataFrame) -> None:
+        """Stage the delivered sales files that are new, and apply the lines of each load that is not merged yet."""
+        self.staging.load(files.where(F.col("dataset") == SALES.name))
+        for load in sorted(set(self.staging.batches()) - set(self._merged_loads.batches())):
+            lines = self.staging.table(SALES, [load])
+            self._record(lines, self._distinct(lines, load))
+            self._merged_loads.append(load, files.sparkSession.sql("SELECT now() AS merged_at"))
+        self._catch_up()
+
+    def _distinct(self, raw: DataFrame, staging_load: int | None = None) -> DataFrame:
+        return super()._distinct(raw).withColumn("staging_load", F.lit(staging_load).cast("bigint"))
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
         return summarize(
-            facts,
-            self.SUMMARY_KEY,
+            dated(rows),
+            self.KEY,
             **sales_totals("quantity_sold", "revenue_idr", "cogs_idr"),
             customer_count=F.count_distinct("cust_name"),
             invoice_line_count=F.count("*"),
-            first_batch=F.min(BATCH),
-            last_batch=F.max(BATCH),
+            first_batch=F.min(self._load_batch),
+            last_batch=F.max(self._load_batch),
         )
 
+    def _changes(self, batch: int) -> DataFrame:
+        """Distinct customers don't add up, so the touched months are summed again from their facts."""
+        so_far = [number for number in self.history.batches() if number <= batch]
+        return self._entries(self.history.read(so_far, self.history.partitions(batch)))
+
+
+class MonthlyProductStore(Store):
+    """Sales per company, month and product line. New lines, however late, are added to the stored sums."""
+
+    dataset, CURRENT, KEY = SALES, "table", MONTHLY_PRODUCT_KEY
+    ONLY = "inv_date IS NOT NULL"
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return monthly_product_totals(rows)
+
+    def _changes(self, batch: int) -> DataFrame:
+        return _added_up(self._with_stored(batch), self.KEY)
+
+
+class StockStore(Store):
+    """The stock of each item and warehouse on its latest known day. An older day never replaces it."""
+
+    dataset, CURRENT, KEY = INVENTORY, "table", ("company", "item_code", "warehouse")
+    CURRENT_PARTITION = BUCKET
+    ONLY = "movement_date IS NOT NULL AND item_code IS NOT NULL"
+    _DAY = (*KEY, "movement_date", BUCKET)
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return summarize(rows, self._DAY, row_count=F.count("*"), **stock_totals())
+
+    def _changes(self, batch: int) -> DataFrame:
+        return first_per_group(_added_up(self._with_stored(batch), self._DAY), self.KEY, [F.desc("movement_date")])
+
 
 class ProductStore(Store):
-    """The product dimension, and every version that it has seen.
+    """The product dimension. Each new version replaces all of an item's values.
 
     The history is what keeps an old version that is sent again from undoing a revision.
     """
 
-    dataset = PRODUCTS
-
-    def __init__(self, spark: SparkSession, path: str):
-        no_versions = first_arrivals(empty_export(spark, PRODUCTS), PRODUCTS)
-        self.history = BatchTable(spark, f"{path}/product_versions", no_versions.schema)
-        self.products = KeyedTable(spark, f"{path}/dim_product", _counted(no_versions).schema, PRODUCT_KEY)
-
-    def apply(self, batch: int, raw: DataFrame) -> None:
-        """Upsert the rows of a master export that are new versions. Each replaces all of an item's values."""
-        self.history.append(batch, _unseen(first_arrivals(stamped(raw, PRODUCTS), PRODUCTS), self.history.read()))
-        for pending in self.products.pending(self.history):
-            versions = _counted(self.history.read([pending]))
-            self.products.upsert(pending, _winners(versions, self.products, [PRODUCTS.arrival]))
+    dataset, HISTORY, CURRENT, KEY = PRODUCTS, "product_versions", "dim_product", PRODUCT_KEY
+    PARTITION = CURRENT_PARTITION = BUCKET
 
     def apply_evenly(self, raw: DataFrame, batch_count: int) -> None:
-        """Apply a whole master export, in its order, as further batches of about equal size."""
+        """Apply a whole master export, in its order, as deliveries of about equal size."""
         shares = [number / batch_count for number in range(batch_count)]
         (starts,) = stamped(raw, PRODUCTS).agg(F.percentile_approx(PRODUCTS.arrival, shares)).first()
-        for rows in self._cut(raw, starts[1:] if starts else []):
-            self.apply(self.history.next_batch(), rows)
+        for rows in load_batches(raw, PRODUCTS, starts[1:] if starts else []):
+            self.apply(rows)
 
+    def _distinct(self, raw: DataFrame) -> DataFrame:
+        return super()._distinct(stamped(raw, PRODUCTS))
 
-class OrderLineStore(Store):
-    """One current row per purchase order line, its versions, and the rows that name no line."""
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return _counted(rows.drop(ROW_KEY, BATCH))
 
-    dataset = PURCHASES
+    def _changes(self, batch: int) -> DataFrame:
+        return _winners(self._with_stored(batch), self.KEY, [PRODUCTS.arrival])
 
-    # The winning version is highest in these, null being lowest. So a delivered line is never reopened.
-    PRECEDENCE = ("actual_deliv_date", "load_date", "expected_deliv_date", "quantity", "price_usd", "card_name")
 
-    def __init__(self, spark: SparkSession, path: str):
-        no_rows = first_arrivals(empty_export(spark, PURCHASES), PURCHASES)
-        self.history = BatchTable(spark, f"{path}/purchase_versions", no_rows.schema)
-        self.review = BatchTable(spark, f"{path}/incomplete_keys", no_rows.schema)
-        line_schema = self._with_status(self._line_versions(no_rows)).schema
-        self.lines = KeyedTable(spark, f"{path}/order_lines", line_schema, ORDER_LINE_KEY)
+class OrderLineStore(Store):
+    """One current row per purchase order line, its versions, and for ``review`` the rows that name no line."""
 
-    def apply(self, batch: int, raw: DataFrame) -> None:
-        """Upsert the new versions in a purchase export, and set rows with an incomplete key aside."""
-        self.history.append(batch, _unseen(first_arrivals(stamped(raw, PURCHASES), PURCHASES), self.history.read()))
-        for pending in self.lines.pending(self.history):
-            rows = self.history.read([pending])
-            self.review.append(pending, rows.where(" OR ".join(f"{key} IS NULL" for key in ORDER_LINE_KEY)))
-            winners = _winners(self._line_versions(rows), self.lines, self.PRECEDENCE)
-            self.lines.upsert(pending, self._with_status(winners))
+    dataset, HISTORY, CURRENT, KEY = PURCHASES, "purchase_versions", "order_lines", ORDER_LINE_KEY
 
-    def _line_versions(self, rows: DataFrame) -> DataFrame:
-        return _counted(rows.dropna(subset=list(ORDER_LINE_KEY)).select(*ORDER_LINE_KEY, *self.PRECEDENCE))
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.review = BatchTable(spark, f"{path}/incomplete_keys", self.history.read([]).drop(BATCH).schema)
 
-    @staticmethod
-    def _with_status(lines: DataFrame) -> DataFrame:
-        actual, expected = F.col("actual_deliv_date"), F.col("expected_deliv_date")
-        status = F.when(actual.isNull(), "open").when(actual > expected, "late").otherwise("delivered")
-        return lines.withColumn("status", status)
+    def _distinct(self, raw: DataFrame) -> DataFrame:
+        return super()._distinct(stamped(raw, PURCHASES))
 
+    def _catch_up(self) -> None:
+        for batch in self.current.pending(self.history):
+            self.review.append(batch, self.history.read([batch]).where(" OR ".join(f"{k} IS NULL" for k in self.KEY)))
+        super()._catch_up()
 
-def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Only the row keys of the stored table are read."""
-    return rows.join(stored.select(ROW_KEY), ROW_KEY, "left_anti")
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        status = F.when(F.col("is_late_delivery"), "late").when(F.col("has_actual_delivery_date"), "delivered")
+        columns = *self.KEY, *VERSION_PRECEDENCE, status.otherwise("open").alias("status"), self.PARTITION
+        return _counted(rows.dropna(subset=list(self.KEY)).select(*columns))
 
+    def _changes(self, batch: int) -> DataFrame:
+        return _winners(self._with_stored(batch), self.KEY, VERSION_PRECEDENCE)
 
-def _in_months_of(rows: DataFrame) -> Column:
-    """A filter of literals, by which Spark prunes partitions. The calendar bounds what is collected."""
-    months = [row.month for row in rows.selectExpr("string(month) AS month").distinct().collect()]
-    listed = F.col("month").isin([F.lit(month).cast("date") for month in months if month])
-    return listed | F.isnull("month") if None in months else listed
+
+def _added_up(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sums of all other columns per key, in the types that they have."""
+    sums = {field.name: F.sum(field.name).cast(field.dataType) for field in entries.drop(*key).schema}
+    return summarize(entries, key, **sums)
 
 
 def _counted(versions: DataFrame) -> DataFrame:
-    return versions.drop(ROW_KEY, BATCH).withColumn("version_count", F.lit(1).cast("bigint"))
-
-
-def _winners(versions: DataFrame, table: KeyedTable, precedence: Sequence[str]) -> DataFrame:
-    """For each key with new ``versions``, the highest of them and of the stored row, and their number."""
-    stored = join_on(table.read(), versions.select(*table.key).distinct(), table.key, "left_semi")
-    others = versions.drop(*table.key, *precedence, "version_count").columns
-    merged = summarize(
-        versions.unionByName(stored.select(*versions.columns)),
-        table.key,
-        winner=F.max(F.struct(*precedence, *others)),
-        version_count=F.sum("version_count"),
-    )
-    return merged.select(*table.key, "winner.*", "version_count").select(*versions.columns)
+    return versions.withColumn("version_count", F.lit(1).cast("bigint"))
+
+
+def _winners(versions: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """For each key the version that is highest in ``precedence``, with the number of all its versions."""
+    others = versions.drop(*key, *precedence, "version_count").columns
+    winner = F.max(F.struct(*precedence, *others))
+    merged = summarize(versions, key, winner=winner, version_count=F.sum("version_count"))
+    return merged.select(*key, "winner.*", "version_count")

@@ -20,7 +20,7 @@ class StagingArea:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._records = BatchTable(spark, path, RECORD_SCHEMA, partition_by=["destination"])
+        self._records = BatchTable(spark, path, RECORD_SCHEMA, partition_by="destination")
 
     def load(self, files: DataFrame) -> None:
         """Load, as a new batch, the files whose ``file_id`` is not in the register yet."""

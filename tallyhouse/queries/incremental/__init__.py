@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import publish, summarize
 from tallyhouse.operators.purchasing import ORDER_LINE_KEY
 from tallyhouse.operators.sales import sales_totals
-from tallyhouse.plans.incremental import OrderLineStore, ProductStore, SalesStore
+from tallyhouse.plans.incremental import BATCH_STARTS, OrderLineStore, ProductStore, SalesStore, load_batches
 from tallyhouse.plans.staging import StagingArea
 from tallyhouse.sources.datasets import PRODUCTS, PURCHASES, SALES
 from tallyhouse.sources.exports import read_delivered_files, read_export
 from tallyhouse.sources.storage import new_work_folder
-from tallyhouse.sources.stored_tables import BATCH
-
-# The load dates on which a new batch begins, unless a job is given others.
-BATCH_STARTS = (date(2025, 7, 1), date(2026, 1, 1))
 
 
 def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,17 +29,14 @@ def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def merge_sales_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered sales files into the stored facts, without doubling lines sent before."""
-    output_dir = output_dir or new_work_folder(spark, "sales")
-    store, staging = SalesStore(spark, output_dir), StagingArea(spark, f"{output_dir}/staging")
-    store.merge(1, read_export(spark, data_dir, SALES))
-    staging.load(read_delivered_files(spark, data_dir).where(F.col("dataset") == SALES.name))
-    for load in staging.batches():
-        store.merge(1 + load, staging.table(SALES, [load]))
+    store = SalesStore(spark, output_dir or new_work_folder(spark, "sales"))
+    store.apply(read_export(spark, data_dir, SALES))
+    store.merge_files(read_delivered_files(spark, data_dir))
     months = summarize(
         store.history.read(),
         ["company", "month"],
-        stored_rows=F.count_if(F.col(BATCH) == 1),
-        inserted_rows=F.count_if(F.col(BATCH) > 1),
+        stored_rows=F.count_if(F.isnull("staging_load")),
+        inserted_rows=F.count("staging_load"),
         **sales_totals("quantity_sold", "revenue_idr"),
     )
     return publish(months)
@@ -56,9 +49,10 @@ def incremental_sales_refresh(
     batch_starts: Sequence[date] = BATCH_STARTS,
 ) -> DataFrame:
     """Apply the sales export batch by batch to the monthly summary, restating months of late lines."""
-    store = SalesStore(spark, output_dir or new_work_folder(spark, "sales"))
-    store.apply_export(read_export(spark, data_dir, SALES), batch_starts)
-    return publish(store.summary.read())
+    store = SalesStore(spark, output_dir or new_work_folder(spark, "sales"), batch_starts)
+    for rows in load_batches(read_export(spark, data_dir, SALES), SALES, batch_starts):
+        store.apply(rows)
+    return publish(store.read())
 
 
 def product_master_upsert(
@@ -67,7 +61,7 @@ def product_master_upsert(
     """Upsert the product master into the product dimension, in batches of about equal size."""
     store = ProductStore(spark, output_dir or new_work_folder(spark, "products"))
     store.apply_evenly(read_export(spark, data_dir, PRODUCTS), batch_count)
-    return publish(store.products.read())
+    return publish(store.read())
 
 
 def purchase_line_upsert(
@@ -78,6 +72,7 @@ def purchase_line_upsert(
 ) -> DataFrame:
     """Keep one current row per purchase order line, as open lines come again once they are delivered."""
     store = OrderLineStore(spark, output_dir or new_work_folder(spark, "order-lines"))
-    store.apply_export(read_export(spark, data_dir, PURCHASES), batch_starts)
+    for rows in load_batches(read_export(spark, data_dir, PURCHASES), PURCHASES, batch_starts):
+        store.apply(rows)
     details = ["card_name", "expected_deliv_date", "actual_deliv_date", "quantity", "price_usd"]
-    return publish(store.lines.read().select(*ORDER_LINE_KEY, *details, "status", "version_count"))
+    return publish(store.read().select(*ORDER_LINE_KEY, *details, "status", "version_count"))

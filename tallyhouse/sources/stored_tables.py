@@ -6,7 +6,7 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import storage
 
 BATCH = "batch"
-_THROUGH = "through"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -23,27 +23,44 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def partitions_of(rows: DataFrame, column: str) -> set[str]:
+    """The names of the partitions that rows fall into, by a column of few values, such as months or buckets."""
+    values = rows.select(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))).distinct()
+    return {f"{column}={value}" for (value,) in values.collect()}
+
+
 class BatchTable:
-    """A table to which batches of rows are appended, in rising order of their numbers."""
+    """A table to which batches of rows are appended, in rising order of their numbers.
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ):
+    It lists its folder once. After that it only looks for the number that follows the last one it knows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.spark = spark
         self.path = path
         self.columns = fields.fieldNames()
         self.schema = StructType(list(fields)).add(BATCH, "long").add("attempt", "string")
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
+        self._folders: dict[int, str] = {}
+        self._partitions: dict[int, set[str]] = {}
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return sorted(_finished(self.spark, self.path, BATCH))
+        while later := self._finished(max(self._folders) + 1 if self._folders else "*"):
+            self._folders = self._folders | later
+        return sorted(self._folders)
 
     def next_batch(self) -> int:
         """The number after the last finished batch; 1 for a new table."""
         return max(self.batches(), default=0) + 1
 
+    def partitions(self, batch: int) -> set[str]:
+        """The names of the partitions in which a finished batch has rows."""
+        if batch not in self._partitions:
+            self._partitions[batch] = set(storage.matching(self.spark, self._folders[batch], f"{self.partition_by}=*"))
+        return self._partitions[batch]
+
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the batch, unless it is finished."""
         finished = self.batches()
@@ -51,23 +68,37 @@ class BatchTable:
             return
         if finished and finished[-1] > batch:
             raise ValueError(f"Batch {batch} comes after a later batch was stored in {self.path}")
-        _write_attempt(rows.select(*self.columns), f"{self.path}/{BATCH}={batch}", self.partition_by)
+        folder = f"{self.path}/{BATCH}={batch}/attempt={uuid.uuid4()}"
+        writer = rows.select(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=self.partition_by)
+        self._folders = self._folders | {batch: folder}
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given finished batches, by default of all, each with its ``batch``."""
-        finished = _finished(self.spark, self.path, BATCH)
-        folders = [finished[batch] for batch in (finished if batches is None else batches)]
+    def read(self, batches: Sequence[int] | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given finished batches and partitions, by default of all, each with its ``batch``."""
+        finished = self.batches()
+        batches = finished if batches is None else batches
+        if partitions is None:
+            folders = [self._folders[batch] for batch in batches]
+        else:
+            chosen = {batch: sorted(self.partitions(batch).intersection(partitions)) for batch in batches}
+            folders = [f"{self._folders[batch]}/{name}" for batch, names in chosen.items() for name in names]
         if not folders:
             return empty_frame(self.spark, self.schema).drop("attempt")
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.select(*self.columns, BATCH)
 
+    def _finished(self, pattern: int | str) -> dict[int, str]:
+        """The folders of the finished attempts at the batches whose numbers match."""
+        markers = storage.matching(self.spark, self.path, f"{BATCH}={pattern}/*/_SUCCESS")
+        attempts = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return {int(name.split("/")[0].removeprefix(f"{BATCH}=")): f"{self.path}/{name}" for name in attempts}
+
 
 class KeyedTable:
-    """A table with one current row per key, where null matches null.
+    """A table with one current row per key, where null matches null. A key must stay in one partition.
 
     An upsert writes the changed rows only, so it costs what the batch costs and leaves other keys
-    untouched. Reading takes the row that is highest in ``newest_by`` and then in batch. After every
+    untouched. Reading takes each key's row from the last batch that has one. After every
     ``snapshot_every`` batches the current rows are written whole, which bounds what a reader merges.
     """
 
@@ -77,14 +108,12 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        newest_by: Sequence[str] = (),
+        partition_by: str | None = None,
         snapshot_every: int = 20,
     ):
-        self.spark = spark
-        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.changes = BatchTable(spark, f"{path}/changes", schema, partition_by)
         self.key = list(key)
-        self._snapshots = f"{path}/snapshots"
-        self._precedence = [*newest_by, BATCH]
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema, partition_by)
         self._snapshot_every = snapshot_every
 
     def pending(self, source: BatchTable) -> list[int]:
@@ -93,38 +122,28 @@ class KeyedTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. A finished batch is not applied again."""
-        self.changes.append(batch, rows)
+        self.changes.append(batch, in_few_files(rows, self.changes.partition_by))
         _, later = self._parts()
         if len(later) >= self._snapshot_every:
-            current = self.read().withColumn(BATCH, F.lit(later[-1]).cast("bigint"))
-            _write_attempt(current, f"{self._snapshots}/{_THROUGH}={later[-1]}")
+            self._snapshots.append(later[-1], in_few_files(self.read(), self.changes.partition_by))
 
-    def read(self) -> DataFrame:
-        """The current rows, as of the last finished batch."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the given partitions, by default of all, as of the last finished batch."""
         snapshot, later = self._parts()
-        rows = self.changes.read(later)
+        rows = self.changes.read(later, partitions)
         if snapshot:
-            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(snapshot))
-        if len(later) + bool(snapshot) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self._precedence))
+            rows = rows.unionByName(self._snapshots.read(snapshot, partitions))
+        if len(later) + len(snapshot) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(BATCH))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*self.changes.columns)
 
-    def _parts(self) -> tuple[str | None, list[int]]:
-        """The folder of the newest snapshot, if there is one, and the batches after it."""
-        snapshots, batches = _finished(self.spark, self._snapshots, _THROUGH), self.changes.batches()
-        if not snapshots:
-            return None, batches
-        newest = max(snapshots)
-        return snapshots[newest], [batch for batch in batches if batch > newest]
-
-
-def _write_attempt(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).parquet(f"{folder}/attempt={uuid.uuid4()}")
+    def _parts(self) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the batches after it."""
+        snapshot = self._snapshots.batches()[-1:]
+        return snapshot, [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]
 
 
-def _finished(spark: SparkSession, path: str, label: str) -> dict[int, str]:
-    """The folder of the finished attempt under each ``<label>=<number>``."""
-    attempts = [marker.removesuffix("/_SUCCESS") for marker in storage.matching(spark, path, f"{label}=*/*/_SUCCESS")]
-    return {int(name.split("/")[0].removeprefix(f"{label}=")): f"{path}/{name}" for name in attempts}
+def in_few_files(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows arranged for writing: a small partition is gathered into one file, and a large one split over tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows

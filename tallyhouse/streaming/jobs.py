@@ -8,48 +8,31 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import typed_rows
 from tallyhouse.operators.frames import summarize
-from tallyhouse.operators.inventory import stock_totals
 from tallyhouse.operators.quality import is_total_mismatch
-from tallyhouse.operators.sales import MONTHLY_PRODUCT_KEY, monthly_product_totals
+from tallyhouse.plans.incremental import LateDeliveries, MonthlyProductStore, SalesFacts, StockStore
 from tallyhouse.sources.datasets import INVENTORY, PURCHASES, SALES
 from tallyhouse.sources.exports import stamped
-from tallyhouse.streaming.facts import clean_stream
-from tallyhouse.streaming.sinks import AppendingJob, StreamJob, UpsertingJob
+from tallyhouse.streaming.sinks import StoringJob, StreamJob, UpsertingJob
 
 
 def sales_facts(raw_sales: DataFrame, path: str) -> StreamJob:
     """Append each distinct sales line once to the sales fact table."""
-    return AppendingJob(clean_stream(raw_sales, SALES), path)
+    return StoringJob(raw_sales, path, SalesFacts)
 
 
 def monthly_product_sales(raw_sales: DataFrame, path: str) -> StreamJob:
     """Keep sales per company, month and product line current. A late line restates its month."""
-    totals = monthly_product_totals(clean_stream(raw_sales, SALES, only="inv_date IS NOT NULL"))
-    return UpsertingJob(totals, path, MONTHLY_PRODUCT_KEY)
+    return StoringJob(raw_sales, path, MonthlyProductStore)
 
 
 def late_delivery_alerts(raw_purchases: DataFrame, path: str) -> StreamJob:
     """Append one alert for each distinct purchase row that was delivered after the expected day."""
-    alerts = clean_stream(raw_purchases, PURCHASES, only="actual_deliv_date > expected_deliv_date").select(
-        "company",
-        "po_number",
-        "card_name",
-        "item_code",
-        "product_line",
-        "quantity",
-        "expected_deliv_date",
-        "actual_deliv_date",
-        "delivery_delay_days",
-    )
-    return AppendingJob(alerts, path)
+    return StoringJob(raw_purchases, path, LateDeliveries)
 
 
 def latest_stock(raw_inventory: DataFrame, path: str) -> StreamJob:
     """Keep the stock of each item and warehouse on its latest known day. An older day never replaces it."""
-    key = ["company", "item_code", "warehouse"]
-    rows = clean_stream(raw_inventory, INVENTORY, only="movement_date IS NOT NULL AND item_code IS NOT NULL")
-    days = summarize(rows, [*key, "movement_date"], row_count=F.count("*"), **stock_totals())
-    return UpsertingJob(days, path, key, newest_by=["movement_date"])
+    return StoringJob(raw_inventory, path, StockStore)
 
 
 def sales_delivery_quality(raw_sales: DataFrame, path: str) -> StreamJob:

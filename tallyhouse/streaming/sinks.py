@@ -6,21 +6,13 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.ranking import first_per_group
+from tallyhouse.plans.incremental import History
 from tallyhouse.sources.storage import is_local
 from tallyhouse.sources.stored_tables import KeyedTable
 
-# State lives on the executors' disks rather than on their heaps, and a batch uploads only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -30,14 +22,13 @@ class StreamJob(ABC):
     def __init__(self, stream: DataFrame, path: str):
         self._stream = stream
         self._spark = stream.sparkSession
-        self.table_path = f"{path}/table"
         self.checkpoint_path = f"{path}/checkpoint"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the last finished batch: every ``interval``, or until all present files are read."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
-        with _state_settings(self._spark):
+        with _local_partitions(self._spark):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -54,23 +45,30 @@ class StreamJob(ABC):
         """The stream with its sink."""
 
 
-class AppendingJob(StreamJob):
-    """Appends to Parquet through Spark's file sink, whose log lists the files of finished batches."""
+class StoringJob(StreamJob):
+    """Applies each micro-batch of raw rows to a store, as a delivery.
+
+    Repeats come months after their originals and late rows must count, so no watermark could bound a state of row
+    keys. The store's history holds them instead, and only the months that a micro-batch touches are read.
+    """
+
+    def __init__(self, stream: DataFrame, path: str, kind: type[History]):
+        super().__init__(stream, path)
+        self.store = kind(self._spark, path)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._stream.schema).parquet(self.table_path)
+        return self.store.read()
 
     def _writer(self) -> DataStreamWriter:
-        return self._stream.writeStream.format("parquet").option("path", self.table_path)
+        return self._stream.writeStream.foreachBatch(lambda rows, _: self.store.apply(rows))
 
 
 class UpsertingJob(StreamJob):
     """Upserts the rows of a streaming aggregate that changed, under the number of the micro-batch."""
 
-    def __init__(self, stream: DataFrame, path: str, key: Sequence[str], newest_by: Sequence[str] = ()):
+    def __init__(self, stream: DataFrame, path: str, key: Sequence[str]):
         super().__init__(stream, path)
-        self._newest_by = newest_by
-        self._table = KeyedTable(self._spark, self.table_path, stream.schema, key, newest_by)
+        self._table = KeyedTable(self._spark, f"{path}/table", stream.schema, key)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -82,26 +80,22 @@ class UpsertingJob(StreamJob):
         if batch in self._table.changes.batches():
             # The run stopped after storing this batch. Its state is only saved if its rows are read again.
             changed.write.format("noop").mode("append").save()
-        elif self._newest_by:
-            newest_first = [F.desc(name) for name in self._newest_by]
-            self._table.upsert(batch, first_per_group(changed, self._table.key, newest_first))
         else:
             self._table.upsert(batch, changed)
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves open while a query starts, which is when it copies the settings."""
-    wanted = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Spark never merges the partitions of a stateful step, and one machine has no use for 200 stores.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def _local_partitions(spark: SparkSession) -> Iterator[None]:
+    """While a query starts and copies the settings, give a local session that leaves it open one partition per core.
+
+    Spark never merges the partitions of a stateful step, and one machine has no use for 200 state stores.
+    """
     with _STARTING:
-        unset = [name for name in wanted if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, wanted[name])
+        is_open = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
+        if is_open:
+            spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            if is_open:
+                spark.conf.unset(_PARTITIONS)

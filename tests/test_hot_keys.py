@@ -1,6 +1,9 @@
 """Where rows must meet by a key that most of them share, Spark is able to split that key over tasks."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import consistency, demand, quality, ranking
 from tallyhouse.operators.cleaning import clean
@@ -51,9 +54,14 @@ def test_lines_that_share_one_business_key(raw_sales):
     assert [row.reasons for row in flagged] == ["duplicate_key"] * ROWS
 
 
-def test_lines_that_all_tie_in_a_ranking(raw_sales):
-    ranked = rows_after_a_split_join(ranking.with_dense_ranks(raw_sales, ["company"], rank="total_idr"))
-    assert [row.rank for row in ranked] == [1] * ROWS
+@pytest.mark.parametrize("distinct_values", [1, 3, ROWS])
+def test_tied_and_close_values_are_ranked_by_all_tasks(raw_sales, configure, distinct_values):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = raw_sales.withColumn("amount", 10**12 - F.col("parent_name").cast("long") % distinct_values)
+    ranked = ranking.with_dense_ranks(lines, ["company"], rank="amount")
+    rows = ranked.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == ROWS and all(row.rank == 10**12 - row.amount + 1 for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < ROWS / 6
 
 
 def test_one_item_code_under_many_names(spark, raw_sales):
@@ -69,6 +77,6 @@ def test_one_company_with_all_product_lines(raw_sales):
 
 def test_one_month_is_written_by_many_tasks(spark, raw_sales, tmp_path):
     store = SalesStore(spark, str(tmp_path))
-    store.merge(1, raw_sales)
+    store.apply(raw_sales)
     assert store.history.read().count() == ROWS
     assert len(store.history.read().inputFiles()) >= 4

@@ -2,14 +2,15 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.frames import publish
-from tallyhouse.plans.incremental import OrderLineStore, ProductStore, SalesStore
+from tallyhouse.plans.incremental import MonthlyProductStore, OrderLineStore, ProductStore, SalesStore, StockStore
 from tallyhouse.plans.staging import StagingArea
 from tallyhouse.queries import incremental
 from tallyhouse.queries.cross_checks import statement
-from tallyhouse.sources.datasets import AR, PRODUCTS, PURCHASES, SALES
+from tallyhouse.sources.datasets import AR, INVENTORY, PRODUCTS, PURCHASES, SALES
 from tallyhouse.sources.exports import ExportSchemaError
 from tallyhouse.sources.stored_tables import KeyedTable
 from tests.building import deliver, export, file_table, values
@@ -20,13 +21,13 @@ class Stop(Exception):
     """Stands for a job that is killed."""
 
 
-def apply_and_stop_before_the_upsert(store, batch, rows):
+def apply_and_stop_before_the_upsert(store, rows):
     def stop(*_):
         raise Stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
         patch.setattr(KeyedTable, "upsert", stop)
-        store.apply(batch, rows)
+        store.apply(rows)
 
 
 def test_every_delivered_file_and_line_is_accounted_for_once(spark, tmp_path):
@@ -66,39 +67,118 @@ def test_late_sales_restate_their_own_month_only(spark, tmp_path):
     january = {"inv_date": "2025-01-05", "cust_name": "X", "total_idr": 10}
     february = {"inv_date": "2025-02-05", "cust_name": "X", "total_idr": 20}
     undated = {"total_idr": 7}
-    second = export(spark, SALES, january | {"total_idr": 1}, february | {"cust_name": " X"}, undated)
+    late = [january | {"total_idr": 1}, february | {"cust_name": " X"}, undated]
+    second = export(spark, SALES, *[row | {"load_date": date(2025, 7, 1)} for row in late])
     store = SalesStore(spark, str(tmp_path))
-    store.apply(1, export(spark, SALES, january, february, undated))
-    store.apply(2, second)
-    store.apply(2, second)
-    store.apply(3, second)
+    store.apply(export(spark, SALES, january, february, undated))
+    store.apply(second)
+    store.apply(second)
+    store.apply(second)
 
     assert values(store.history.read(), "batch", "total_idr") == [(1, 7), (1, 10), (1, 20), (2, 1)]
-    assert values(store.summary.read(), "month", "revenue_idr", "customer_count", "first_batch", "last_batch") == [
+    assert values(store.read(), "month", "revenue_idr", "customer_count", "first_batch", "last_batch") == [
         (date(2025, 1, 1), 11, 1, 1, 2),
         (date(2025, 2, 1), 20, 1, 1, 1),
     ]
-    assert values(store.summary.changes.read([2, 3]), "month") == [date(2025, 1, 1)]
+    assert values(store.current.changes.read([2]), "month") == [date(2025, 1, 1)]
+    assert store.history.batches() == [1, 2]
 
 
 def test_the_summary_catches_up_with_a_batch_that_was_stopped_halfway(spark, tmp_path):
     store = SalesStore(spark, str(tmp_path))
-    apply_and_stop_before_the_upsert(store, 1, export(spark, SALES, {"inv_date": "2025-01-05", "total_idr": 1}))
-    assert store.summary.read().collect() == []
+    apply_and_stop_before_the_upsert(store, export(spark, SALES, {"inv_date": "2025-01-05", "total_idr": 1}))
+    assert store.read().collect() == []
 
     restarted = SalesStore(spark, str(tmp_path))
-    restarted.apply(2, export(spark, SALES, {"inv_date": "2025-02-05", "total_idr": 2}))
-    assert values(restarted.summary.read(), "revenue_idr", "last_batch") == [(1, 1), (2, 2)]
+    restarted.apply(export(spark, SALES, {"inv_date": "2025-02-05", "total_idr": 2, "load_date": date(2025, 7, 1)}))
+    assert values(restarted.read(), "revenue_idr", "last_batch") == [(1, 1), (2, 2)]
 
 
-def test_a_later_run_picks_up_what_has_arrived_since(spark, tmp_path):
+def files_under(folder):
+    return sorted(folder.rglob("*"))
+
+
+def test_a_run_after_each_delivery_equals_a_rebuild(spark, tmp_path):
     def summary_after(total, load_date):
         deliver(tmp_path, SALES, [{"inv_date": "2025-01-05", "total_idr": total, "load_date": load_date}])
         summary = incremental.incremental_sales_refresh(spark, str(tmp_path), str(tmp_path / "store"))
-        return values(summary, "revenue_idr", "first_batch", "last_batch")
+        return values(summary, "revenue_idr", "invoice_line_count", "first_batch", "last_batch")
+
+    assert summary_after(1, date(2025, 3, 1)) == [(1, 1, 1, 1)]
+    assert summary_after(10, date(2025, 9, 1)) == [(11, 2, 1, 2)]
+    assert summary_after(100, date(2026, 2, 1)) == [(111, 3, 1, 3)]
+    assert summary_after(1000, date(2025, 4, 1)) == [(1111, 4, 1, 3)]
+    before = files_under(tmp_path / "store")
+    assert summary_after(10, date(2026, 3, 1)) == [(1111, 4, 1, 3)]
+    assert files_under(tmp_path / "store") == before
+
+
+def test_an_order_line_is_delivered_in_a_later_run(spark, tmp_path):
+    def lines_after(**cells):
+        line = {"company": "A", "po_number": 1, "item_code": "X", "doc_date": "2025-02-01"}
+        deliver(tmp_path, PURCHASES, [line | {"expected_deliv_date": "2025-02-10"} | cells])
+        lines = incremental.purchase_line_upsert(spark, str(tmp_path), str(tmp_path / "store"))
+        return values(lines, "status", "version_count")
+
+    assert lines_after(load_date=date(2025, 3, 1)) == [("open", 1)]
+    assert lines_after(load_date=date(2025, 9, 1), actual_deliv_date="2025-08-20") == [("late", 2)]
+
+
+@pytest.mark.parametrize("merge_first", [False, True])
+def test_refreshing_and_merging_share_one_store(spark, concurrently, tmp_path, merge_first):
+    def check(merge_first):
+        data_dir = tmp_path / str(merge_first)
+        folders = str(data_dir), str(data_dir / "store")
+        loads = {1: date(2025, 3, 1), 10: date(2025, 9, 1)}
+        deliver(data_dir, SALES, [{"inv_date": 45662, "total_idr": n, "load_date": day} for n, day in loads.items()])
+        lines = "InvDate,Quantity,TotalIDR,MovingAvgCost\n2025-01-05,,500,\n05/01/2025,,500,\n2025-01-05,,10,\n,,7,"
+        pq.write_table(file_table([("sales", lines)]), data_dir / "export_files.parquet")
+
+        def merge():
+            merged = incremental.merge_sales_files(spark, *folders)
+            assert values(merged) == [(None, date(2025, 1, 1), 2, 1, 0, 511), (None, None, 0, 1, 0, 7)]
+
+        def refreshed_revenue():
+            return values(incremental.incremental_sales_refresh(spark, *folders), "revenue_idr")
+
+        assert merge_first or refreshed_revenue() == [11]
+        merge()
+        before = files_under(data_dir)
+        assert refreshed_revenue() == [511]
+        merge()
+        assert files_under(data_dir) == before
+
+    concurrently(check)
 
-    assert summary_after(1, date(2026, 1, 5)) == [(1, 3, 3)]
-    assert summary_after(2, date(2026, 3, 5)) == [(3, 3, 4)]
+
+LINE = {"company": "A", "po_number": 1, "item_code": "X"}
+# Stores with two rows each that fall into different partitions.
+FAR_APART = {
+    SalesStore: (SALES, {"inv_date": "2024-01-01"}, {"inv_date": "2025-01-01"}),
+    MonthlyProductStore: (SALES, {"inv_date": "2024-01-01"}, {"inv_date": "2025-01-01"}),
+    OrderLineStore: (PURCHASES, LINE | {"doc_date": "2024-01-01"}, LINE | {"doc_date": "2025-01-01"}),
+    ProductStore: (PRODUCTS, {"item_code": "X"}, {"item_code": "Y"}),
+    StockStore: (INVENTORY, {"item_code": "X", "movement_date": 45000}, {"item_code": "Y", "movement_date": 45400}),
+}
+
+
+@pytest.mark.parametrize("kind", FAR_APART)
+def test_a_delivery_reads_no_partition_that_it_does_not_touch(spark, concurrently, tmp_path, kind):
+    def check(kind):
+        dataset, untouched, touched = FAR_APART[kind]
+        store = kind(spark, str(tmp_path / kind.__name__))
+        store.apply(export(spark, dataset, untouched))
+        # The files of the first delivery are deliberately corrupted for a while, so that reading one would fail.
+        contents = {path: path.read_bytes() for path in (tmp_path / kind.__name__).rglob("*.parquet")}
+        for path in contents:
+            path.write_bytes(b"unreadable")
+        store.apply(export(spark, dataset, touched))
+        store.apply(export(spark, dataset, touched, touched | {"item_name": "revised"}))
+        for path, content in contents.items():
+            path.write_bytes(content)
+        assert (store.history.read().count(), store.read().count()) == (3, 2)
+
+    concurrently(check)
 
 
 def test_an_upsert_needs_to_know_when_rows_arrived(spark, tmp_path):
@@ -115,16 +195,16 @@ def test_row_numbers_that_come_as_text_are_ordered_as_numbers(spark, tmp_path):
 def test_the_product_table_stays_readable_through_a_stop(spark, tmp_path):
     old, new = {"item_name": "Old", "avg_cost": 5}, {"item_name": "New"}
     store = ProductStore(spark, str(tmp_path))
-    store.apply(1, export(spark, PRODUCTS, old | {"src_order": 1}))
+    store.apply(export(spark, PRODUCTS, old | {"src_order": 1}))
     revision = export(spark, PRODUCTS, new | {"src_order": 2})
-    apply_and_stop_before_the_upsert(store, 2, revision)
-    assert values(store.products.read(), "item_name") == ["Old"]
+    apply_and_stop_before_the_upsert(store, revision)
+    assert values(store.read(), "item_name") == ["Old"]
 
     restarted = ProductStore(spark, str(tmp_path))
-    restarted.apply(2, revision)
-    restarted.apply(2, revision)
-    restarted.apply(3, export(spark, PRODUCTS, old | {"src_order": 3}))
-    assert values(restarted.products.read(), "item_name", "avg_cost", "src_order", "version_count") == [
+    restarted.apply(revision)
+    restarted.apply(revision)
+    restarted.apply(export(spark, PRODUCTS, old | {"src_order": 3}))
+    assert values(restarted.read(), "item_name", "avg_cost", "src_order", "version_count") == [
         ("New", None, 2, 2)
     ]
 
@@ -135,11 +215,11 @@ def test_a_late_open_copy_does_not_reopen_an_order_line(spark, tmp_path):
     keyless = line | {"po_number": "1.5"}
     later = export(spark, PURCHASES, *[row | {"load_date": date(2025, 9, 1)} for row in (line, delivered, keyless)])
     store = OrderLineStore(spark, str(tmp_path))
-    store.apply(1, export(spark, PURCHASES, delivered, keyless))
-    apply_and_stop_before_the_upsert(store, 2, later)
-    store.apply(2, later)
+    store.apply(export(spark, PURCHASES, delivered, keyless))
+    apply_and_stop_before_the_upsert(store, later)
+    store.apply(later)
 
-    assert values(publish(store.lines.read()), "status", "quantity", "version_count") == [("late", 5, 2)]
+    assert values(publish(store.read()), "status", "quantity", "version_count") == [("late", 5, 2)]
     assert values(store.review.read(), "po_number", "item_code") == [(None, "X")]
 
 

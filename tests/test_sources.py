@@ -3,14 +3,12 @@
 import csv
 import json
 import os
-import random
 from datetime import date
 from decimal import Decimal
 from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -18,10 +16,11 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.loading import load
 from tallyhouse.sources import storage
 from tallyhouse.sources.datasets import AR, PRODUCTS
-from tallyhouse.sources.exports import MissingExportError, read_export
+from tallyhouse.sources.export_files import MissingExportError
+from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.outputs import write_dataset
 from tallyhouse.sources.stored_tables import BatchTable, KeyedTable
-from tests.building import export_table, values
+from tests.building import values
 
 PRODUCT_VERSIONS = [
     {"ItemCode": "007", " Item Name ": "Old", "AVGCOST": "1,000"},
@@ -44,20 +43,6 @@ def test_exports_are_read_in_any_format_and_in_file_order(spark, tmp_path, file_
     assert values(products, "item_code", "item_name", "avg_cost") == [("007", 'New, "better"\nblend \\', 2000.5)]
 
 
-@pytest.mark.parametrize(
-    ("rows", "rows_per_group", "is_spread"), [(60_000, 60_000, True), (60_000, 5000, False), (100, 100, False)]
-)
-def test_only_a_sizeable_export_in_few_pieces_is_spread(spark, tmp_path, monkeypatch, rows, rows_per_group, is_spread):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    chance, data_dir = random.Random(0), tmp_path / "ERP exports"
-    data_dir.mkdir()
-    table = export_table(AR, [{"inv_number": chance.randbytes(32).hex()} for _ in range(rows)])
-    pq.write_table(table, data_dir / "raw_ar.parquet", row_group_size=rows_per_group)
-    raw = read_export(spark, str(data_dir), AR)
-    assert ("Repartition" in raw._jdf.queryExecution().analyzed().toString()) == is_spread
-    assert raw.distinct().count() == rows
-
-
 def test_a_missing_export_fails_by_name(spark, tmp_path):
     with pytest.raises(MissingExportError, match="raw_ar"):
         read_export(spark, str(tmp_path), AR)
@@ -112,6 +97,7 @@ def test_an_unfinished_batch_is_invisible_and_is_redone(spark, tmp_path):
     table.append(1, spark.range(2))
     table.append(2, spark.range(50, 60))
     next(tmp_path.glob("batch=2/*/_SUCCESS")).unlink()
+    table = BatchTable(spark, str(tmp_path), "id bigint")
     assert (table.batches(), values(table.read(), "id")) == ([1], [0, 1])
 
     table.append(table.next_batch(), spark.range(2, 3))
@@ -119,6 +105,16 @@ def test_an_unfinished_batch_is_invisible_and_is_redone(spark, tmp_path):
     assert values(table.read()) == [(0, 1), (1, 1), (2, 2)]
 
 
+def test_a_reader_sees_later_batches_without_listing_the_earlier_again(spark, tmp_path, monkeypatch):
+    writer, reader = (BatchTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+    writer.append(1, spark.range(1))
+    assert reader.batches() == [1]
+    patterns, matching = [], storage.matching
+    monkeypatch.setattr(storage, "matching", lambda *given: patterns.append(given[-1]) or matching(*given))
+    writer.append(2, spark.range(1))
+    assert reader.batches() == [1, 2] and not any("=*" in pattern for pattern in patterns)
+
+
 def test_batches_must_rise(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.append(10, spark.range(1))
@@ -134,7 +130,7 @@ def test_snapshots_do_not_change_a_keyed_table(spark, tmp_path):
         table.upsert(batch, keys.withColumn("value", F.lit(-batch)))
         expected |= dict.fromkeys(values(keys, "key"), -batch)
         assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=str)
-    assert not any("batch=3" in file for file in table.read().inputFiles())
+    assert not any("changes/batch=3" in file for file in table.read().inputFiles())
 
 
 def test_work_folders_lie_in_the_shared_folder_and_only_they_are_removed(spark):

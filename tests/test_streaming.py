@@ -1,13 +1,16 @@
 """Streams give the batch result, however the rows arrive and wherever a run stops."""
 
+import re
+
 import pytest
 
+from tallyhouse.operators.cleaning import keyed_facts
 from tallyhouse.operators.frames import publish
+from tallyhouse.plans import incremental
 from tallyhouse.queries.cross_checks import statement
 from tallyhouse.sources.datasets import INVENTORY, SALES
 from tallyhouse.sources.exports import stream_export
 from tallyhouse.streaming import jobs
-from tallyhouse.streaming.sinks import STATE_SETTINGS
 from tests import odd_exports
 from tests.building import deliver, values
 from tests.comparing import assert_matches_sql
@@ -64,13 +67,21 @@ def test_stock_stays_current_while_the_stream_runs(spark, tmp_path):
         query.stop()
 
 
-def test_copies_of_one_row_are_merged_before_they_reach_the_state(spark, tmp_path):
+def test_stock_keeps_one_row_per_key_however_many_days_come(spark, tmp_path):
+    deliver(tmp_path, INVENTORY, [{"item_code": "X", "movement_date": 45000 + day} for day in range(50)])
+    job = jobs.latest_stock(stream_export(spark, str(tmp_path), INVENTORY), str(tmp_path / "output"))
+    assert job.catch_up().count() == job.store.current.changes.read().count() == 1
+
+
+def test_copies_of_one_row_are_merged_in_the_jvm_before_the_shuffle(spark, tmp_path, monkeypatch):
+    def noting_the_plan(*given):
+        facts = keyed_facts(*given)
+        plans.append(facts._jdf.queryExecution().executedPlan().toString())
+        return facts
+
+    plans = []
+    monkeypatch.setattr(incremental, "keyed_facts", noting_the_plan)
     deliver(tmp_path, SALES, [{"quantity": 1}] * 50_000)
     job = jobs.sales_facts(stream_export(spark, str(tmp_path), SALES), str(tmp_path / "output"))
-    query = job.start()
-    query.awaitTermination()
-    (state,) = query.recentProgress[0].stateOperators
-    assert job.read().count() == 1
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
-    assert "rocksdbPutCount" in state.customMetrics
-    assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+    assert job.catch_up().count() == 1
+    assert re.findall("Exchange [a-zR]|partial_first|Arrow|Python", plans[-1]) == ["Exchange h", "partial_first"]
