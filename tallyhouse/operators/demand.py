@@ -29,24 +29,14 @@ def demand_series(sales: DataFrame, keys: Sequence[str] = LINE_KEY, held_out_mon
     numbers), null where the series has no row. All series end together: in the table's last month, or
     ``held_out_months`` before it. ``held_out`` lists the later months with their quantities.
     """
-    monthly = summarize(
-        dated(sales),
-        [*keys, month_number("inv_date").alias("month")],
-        **sales_totals("revenue_idr", "quantity_sold"),
-    ).withColumn("last_month", month_number(latest_month(sales)) - held_out_months)
-    is_known = F.col("month") <= F.col("last_month")
-    entry = F.struct("month", "quantity_sold")
-    series = summarize(
-        monthly,
-        keys,
-        **{name: total(F.when(is_known, F.col(name))) for name in ("revenue_idr", "quantity_sold")},
-        first_month=F.min("month"),
-        last_month=F.max("last_month"),
-        history=F.sort_array(F.collect_list(F.when(is_known, entry))),
-        held_out=F.sort_array(F.collect_list(F.when(~is_known, entry))),
-    )
-    gap_free = _with_gaps(F.col("history"), F.col("last_month"))
-    return series.where("first_month <= last_month").withColumn("history", gap_free)
+    totals = sales_totals(*_PLACES.values())
+    return _series(summarize(dated(sales), [*keys, "month"], **totals), keys, latest_month(sales), held_out_months)
+
+
+def monthly_table_series(monthly: DataFrame, keys: Sequence[str] = LINE_KEY, held_out_months: int = 0) -> DataFrame:
+    """The ``demand_series`` of sales that are summed already, per ``month`` and by ``keys`` or more finely."""
+    totals = {name: total(name) for name in _PLACES.values()}
+    return _series(summarize(dated(monthly), [*keys, "month"], **totals), keys, latest_month(monthly), held_out_months)
 
 
 def demand_history(sales: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame:
@@ -88,6 +78,23 @@ def forecast_selection(sales: DataFrame, count: int = TOP_LINES) -> DataFrame:
     )
 
 
+def _series(totals: DataFrame, keys: Sequence[str], latest: Column, held_out_months: int) -> DataFrame:
+    monthly = totals.withColumns({"month": month_number("month"), "last_month": month_number(latest) - held_out_months})
+    is_known = F.col("month") <= F.col("last_month")
+    entry = F.struct("month", "quantity_sold")
+    series = summarize(
+        monthly,
+        keys,
+        **{name: total(F.when(is_known, F.col(name))) for name in ("revenue_idr", "quantity_sold")},
+        first_month=F.min("month"),
+        last_month=F.max("last_month"),
+        history=F.sort_array(F.collect_list(F.when(is_known, entry))),
+        held_out=F.sort_array(F.collect_list(F.when(~is_known, entry))),
+    )
+    gap_free = _with_gaps(F.col("history"), F.col("last_month"))
+    return series.where("first_month <= last_month").withColumn("history", gap_free)
+
+
 def _with_gaps(entries: Column, last_month: Column) -> Column:
     """The quantities of ascending (month, quantity) entries, each followed by nulls up to the next."""
 

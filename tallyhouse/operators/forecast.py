@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import or_zero, ratio
 from tallyhouse.functions.months import month_of_number
 from tallyhouse.operators.arima import fit_arima
-from tallyhouse.operators.demand import LINE_KEY, TOP_LINES, demand_series, leading_lines
+from tallyhouse.operators.demand import LINE_KEY, TOP_LINES, demand_series, leading_lines, monthly_table_series
 from tallyhouse.operators.frames import summarize
 
 HORIZON_MONTHS = 3
@@ -37,14 +37,21 @@ FORECAST_COLUMNS = (
 
 
 def forecast_top_lines(sales: DataFrame, count: int = TOP_LINES, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    """The forecast of each company's leading product lines, with ``notes`` on the choice of model."""
-    series = leading_lines(demand_series(sales), count)
-    return _project(_with_fit(series), horizon).select(*LINE_KEY, *FORECAST_COLUMNS, "notes")
+    """The forecast of each company's leading product lines, with ``notes`` on the choice of model.
+
+    Its rows come by company, product line and month, nulls last.
+    """
+    return _forecast_leaders(demand_series(sales), count, horizon)
+
+
+def forecast_monthly_table(monthly: DataFrame, count: int = TOP_LINES, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """``forecast_top_lines`` from a table of monthly product sales, without reading any invoice line."""
+    return _forecast_leaders(monthly_table_series(monthly), count, horizon)
 
 
 def forecast_series(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The forecast of every one of the given ``demand_series``."""
-    return _project(_with_fit(series), horizon).select(*keys, *FORECAST_COLUMNS)
+    return _project(_with_fit(series, keys), horizon).select(*keys, *FORECAST_COLUMNS)
 
 
 def trailing_average_forecast(
@@ -60,15 +67,15 @@ def trailing_average_forecast(
 
 def fitted_parameters(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The estimated parameters of those ``demand_series`` whose history bears a fit."""
-    fitted = _with_statistics(series).where("obstacle IS NULL").withColumn("fit", fit_arima(F.col("changes")))
-    return fitted.select(
+    fittable = _with_statistics(_dealt_out(series, keys)).where("obstacle IS NULL")
+    return fittable.withColumn("fit", fit_arima(F.col("changes"))).select(
         *keys, "training_months", "fit.ar_coef", "fit.ma_coef", "fit.sigma2", "fit.log_likelihood"
     )
 
 
 def backtest(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Forecast and trailing average against what was sold, for ``demand_series`` that hold out months."""
-    rows = _project(_with_fit(series), horizon)
+    rows = _project(_with_fit(series, keys), horizon)
     sold = F.try_element_at(F.map_from_entries("held_out"), F.col("last_month") + F.col("step"))
     actual = or_zero(sold).cast("double")
     return rows.select(
@@ -99,6 +106,22 @@ def accuracy(backtested: DataFrame) -> DataFrame:
     )
 
 
+def _forecast_leaders(series: DataFrame, count: int, horizon: int) -> DataFrame:
+    fitted = _with_fit(leading_lines(series, count), LINE_KEY)
+    return _project(fitted, horizon).select(*LINE_KEY, *FORECAST_COLUMNS, "notes")
+
+
+def _dealt_out(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The series in the order of their keys, in a partition for each core.
+
+    Fitting takes much time for few bytes, and adaptive execution would leave it to few tasks. Sorting comes
+    first because a sort samples its input, which would run a fit before it twice.
+    """
+    order = [F.asc_nulls_last(key) for key in keys]
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    return series.repartitionByRange(cores, *order).sortWithinPartitions(*order)
+
+
 def _with_statistics(series: DataFrame) -> DataFrame:
     """Add the monthly ``changes``, the trailing average and the ``obstacle`` to a fit, if there is one."""
     months = F.size("levels")
@@ -129,9 +152,9 @@ def _with_statistics(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_fit(series: DataFrame) -> DataFrame:
+def _with_fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     fittable_changes = F.when(F.isnull("obstacle"), F.col("changes"))
-    return _with_statistics(series).withColumn("fit", fit_arima(fittable_changes))
+    return _with_statistics(_dealt_out(series, keys)).withColumn("fit", fit_arima(fittable_changes))
 
 
 def _project(fitted: DataFrame, horizon: int) -> DataFrame:

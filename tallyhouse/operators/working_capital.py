@@ -77,9 +77,9 @@ def company_indicators(
     return indicators.select("company", "period_days", *_AMOUNTS, *DAY_INDICATORS.values())
 
 
-def executive_summary(indicators: DataFrame) -> DataFrame:
+def executive_summary(indicators: DataFrame, value_type: str = "double") -> DataFrame:
     """The headline figures of ``group_indicators`` as metric, value and unit."""
-    rows = ", ".join(f"'{caption}', double({column}), '{unit}'" for column, caption, unit in HEADLINES)
+    rows = ", ".join(f"'{name}', try_cast({column} AS {value_type}), '{unit}'" for column, name, unit in HEADLINES)
     return indicators.selectExpr(f"stack({len(HEADLINES)}, {rows}) AS (metric, value, unit)")
 
 

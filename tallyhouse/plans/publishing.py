@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import quoted
 from tallyhouse.functions.measures import total
 from tallyhouse.operators import charts
-from tallyhouse.operators.frames import publish, side_by_side, summarize, union_all
+from tallyhouse.operators.forecast import forecast_monthly_table
+from tallyhouse.operators.frames import side_by_side, summarize, union_all
 from tallyhouse.operators.reports import REPORTS
 from tallyhouse.operators.working_capital import executive_summary
 from tallyhouse.plans.loading import for_each
@@ -36,6 +37,8 @@ REPORT_SHEETS = {
 }
 
 FORECAST_CHART = "forecast_product_lines"
+_MONTHLY, _FORECAST = "monthly_product_sales", "forecast_results"
+_EXACT = "decimal(38,8)"
 
 
 @dataclass(frozen=True)
@@ -68,9 +71,17 @@ class Publisher:
     def reports(self, names: Sequence[str] = tuple(REPORTS)) -> list[Published]:
         """Write the named reports to ``tables/``: by default all, with indicators, forecast and quality."""
         self._written_reports = {}
-        written = self._write_all("tables", names, self._sorted_report)
-        self._written_reports = {dataset.name: dataset.rows for dataset in written}
-        return written
+        written: dict[str, Published] = {}
+
+        def write(name: str) -> None:
+            written[name] = self._write("tables", name, self._sorted_report(name))
+            self._written_reports[name] = written[name].rows
+            if name == _MONTHLY and _FORECAST in names:
+                write(_FORECAST)
+
+        # The forecast follows the monthly table, so that it need not sum the facts again.
+        for_each(self._spark, [name for name in names if name != _FORECAST or _MONTHLY not in names], write)
+        return [written[name] for name in names]
 
     def dashboard(self) -> list[Published]:
         """Write the sheets to ``dashboard/``. The summary is taken from the written indicators."""
@@ -78,7 +89,7 @@ class Publisher:
             "dashboard", list(REPORT_SHEETS), lambda sheet: self._sorted_report(REPORT_SHEETS[sheet])
         )
         indicators = next(sheet.rows for sheet in sheets if REPORT_SHEETS[sheet.name] == "working_capital_kpis")
-        return [self._write("dashboard", SUMMARY_SHEET, executive_summary(indicators)), *sheets]
+        return [self._write("dashboard", SUMMARY_SHEET, executive_summary(indicators, _EXACT)), *sheets]
 
     def charts(self) -> list[Published]:
         """Write the points of each chart to ``charts/``, in plotting order."""
@@ -94,7 +105,7 @@ class Publisher:
 
         def points(chart: str) -> DataFrame:
             if chart == FORECAST_CHART:
-                return charts.forecast_lines(self._sorted_report("forecast_results"))
+                return charts.forecast_lines(self._sorted_report(_FORECAST))
             return point_charts[chart]().orderBy("point_order")
 
         return self._write_all("charts", [FORECAST_CHART, *point_charts], points)
@@ -102,17 +113,20 @@ class Publisher:
     def _report(self, name: str) -> DataFrame:
         if name in self._written_reports:
             return self._written_reports[name]
+        if name == _FORECAST and _MONTHLY in self._written_reports:
+            return forecast_monthly_table(self._written_reports[_MONTHLY])
         return REPORTS[name].build(self._tables)
 
     def _sorted_report(self, name: str) -> DataFrame:
-        return REPORTS[name].in_export_order(self._report(name))
+        is_built_in_order = name == _FORECAST and name not in self._written_reports
+        return self._report(name) if is_built_in_order else REPORTS[name].in_export_order(self._report(name))
 
     def _write_all(self, folder: str, names: Sequence[str], build: Callable[[str], DataFrame]) -> list[Published]:
         return list(for_each(self._spark, names, lambda name: self._write(folder, name, build(name))).values())
 
     def _write(self, folder: str, name: str, frame: DataFrame) -> Published:
         path = f"{self._output_root}/{folder}/{name}"
-        return Published(folder, name, path, publish(write_dataset(frame, path, self._file_format, replace=True)))
+        return Published(folder, name, path, write_dataset(frame, path, self._file_format, replace=True))
 
 
 def describe(datasets: Sequence[Published]) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import charts, demand, forecast, supply
-from tallyhouse.operators.demand import ITEM_KEY, LINE_KEY, demand_series
+from tallyhouse.operators.demand import ITEM_KEY, LINE_KEY, TOP_LINES, demand_series
 from tallyhouse.operators.frames import publish
 from tallyhouse.plans.loading import load, load_all
+from tallyhouse.plans.planning import PlanningCycle
 from tallyhouse.plans.publishing import Publisher
 from tallyhouse.sources.datasets import INVENTORY, PURCHASES, SALES
+from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.storage import new_work_folder
 
 
@@ -26,7 +28,20 @@ def forecast_results(spark: SparkSession, data_dir: str, output_dir: str | None
     tables = {SALES: load(spark, data_dir, SALES)}
     publisher = Publisher(spark, tables, output_dir or new_work_folder(spark, "forecast"))
     (table,) = publisher.reports(["forecast_results"])
-    return table.rows
+    return publish(table.rows)
+
+
+def forecast_from_monthly_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    count: int = TOP_LINES,
+    horizon: int = forecast.HORIZON_MONTHS,
+) -> DataFrame:
+    """Forecast from the stored monthly table after each load of sales, and show how the forecast was revised."""
+    cycle = PlanningCycle(spark, output_dir or new_work_folder(spark, "planning"), count=count, horizon=horizon)
+    cycle.run(read_export(spark, data_dir, SALES))
+    return publish(cycle.revisions().drop("notes"))
 
 
 def forecast_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

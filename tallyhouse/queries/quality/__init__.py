@@ -16,7 +16,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | No
     """Run all checks on the six cleaned tables, write the report as CSV and return it."""
     output_dir = output_dir or storage.new_work_folder(spark, "quality")
     (report,) = Publisher(spark, load_all(spark, data_dir), output_dir).reports(["data_quality_report"])
-    return report.rows
+    return publish(report.rows)
 
 
 def data_quality_review(spark: SparkSession, data_dir: str) -> DataFrame:

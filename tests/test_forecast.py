@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import demand, forecast, supply
 from tallyhouse.operators.arima import fit_arima
 from tallyhouse.operators.demand import LINE_KEY, demand_series
-from tallyhouse.queries import forecasting
+from tallyhouse.plans import publishing
+from tallyhouse.plans.loading import load
+from tallyhouse.queries import forecasting, streams
 from tallyhouse.queries.cross_checks import statement
 from tallyhouse.sources.datasets import INVENTORY, PURCHASES, SALES
 from tests import arima_by_matrices as brute_force
-from tests.building import facts, values
+from tests.building import deliver, facts, values
 from tests.comparing import assert_same_rows, connect
 
 BOUNDS = ("forecast_quantity", "lower_bound", "upper_bound")
@@ -307,3 +309,49 @@ def test_purchasing_review_on_odd_rows(spark, odd_dir):
 )
 def test_no_sales_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_the_streamed_monthly_table_gives_the_forecast_of_the_facts(spark, small_dir):
+    from_months = forecast.forecast_monthly_table(streams.stream_monthly_product_sales(spark, small_dir), 3, 4)
+    from_facts = forecast.forecast_top_lines(load(spark, small_dir, SALES), 3, 4).collect()
+    assert len(from_facts) > 50
+    for found, expected in zip(from_months.collect(), from_facts, strict=True):
+        assert found.asDict() == expected.asDict() | {name: pytest.approx(expected[name]) for name in BOUNDS}
+
+
+def test_the_published_forecast_is_fitted_after_its_last_shuffle(spark, small_dir, monkeypatch):
+    def noting_the_plan(frame, *given, **named):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write_dataset(frame, *given, **named)
+
+    plans, write_dataset = [], publishing.write_dataset
+    monkeypatch.setattr(publishing, "write_dataset", noting_the_plan)
+    forecasting.forecast_results(spark, small_dir)
+    (plan,) = plans
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
+def test_items_are_fitted_on_all_cores(spark, small_dir):
+    tasks = forecasting.item_demand_forecast(spark, small_dir).select(F.spark_partition_id(), "forecast_quantity")
+    assert len({task for task, _ in tasks.collect()}) >= min(spark.sparkContext.defaultParallelism, 8)
+
+
+def test_each_load_revises_the_forecast_and_leaves_earlier_ones(spark, tmp_path):
+    def forecasts_after(month, quantity, load_date):
+        deliver(tmp_path, SALES, [{"inv_date": date(2025, month, 9), "quantity": quantity, "load_date": load_date}])
+        stored = forecasting.forecast_from_monthly_table(spark, str(tmp_path), str(tmp_path / "store"), horizon=2)
+        return values(stored.selectExpr("batch", "month(forecast_month)", "forecast_quantity", "revision_qty"))
+
+    first = [(1, 7, 10, None), (1, 8, 10, None)]
+    second = [(2, 8, 15, 5), (2, 9, 15, None)]
+    unrevised = [(batch, month, 10, 0) for batch in (2, 3) for month in (7, 8)]
+    assert forecasts_after(6, 10, date(2025, 6, 30)) == first + unrevised
+    assert forecasts_after(7, 20, date(2025, 7, 1)) == first + second + [(3, 8, 15, 0), (3, 9, 15, 0)]
+    for _ in range(2):
+        assert forecasts_after(6, 4, date(2026, 1, 1)) == first + second + [(3, 8, 17, 2), (3, 9, 17, 2)]
+
+
+def test_the_last_planning_forecast_is_the_published_one(spark, small_dir, empty_dir):
+    last = forecasting.forecast_from_monthly_table(spark, small_dir).where("batch = 3").drop("batch", "revision_qty")
+    assert_same_rows(last.collect(), forecasting.forecast_results(spark, small_dir).drop("notes").collect())
+    assert forecasting.forecast_from_monthly_table(spark, empty_dir).collect() == []
