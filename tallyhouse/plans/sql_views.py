@@ -5,6 +5,8 @@ The views run the same operators as the exported reports. They start from typed
 """
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,8 @@ from tallyhouse.operators.frames import publish
 from tallyhouse.operators.reports import NAMED_REPORTS
 from tallyhouse.plans.loading import for_each
 from tallyhouse.sources import storage
-from tallyhouse.sources.datasets import AP, AR, FACT_DATASETS, INVENTORY, PRODUCTS, PURCHASES, SALES, Dataset
+from tallyhouse.sources.datasets import AP, AR, INVENTORY, PRODUCTS, PURCHASES, SALES, Dataset
+from tallyhouse.sources.exports import empty_export
 
 STAGING_TABLES = {
     SALES: "staging_sales",
@@ -44,35 +47,27 @@ CONTROL_COLUMNS = {
 }
 
 
-def define_staging(
-    spark: SparkSession, exports: Mapping[Dataset, DataFrame], work_folder: str | None = None
-) -> None:
-    """Offer the exports as staging tables with all their rows and parsed cells.
+def define_staging(spark: SparkSession, exports: Mapping[Dataset, DataFrame]) -> None:
+    """Make the exports, with all their rows and parsed cells, the content of their staging tables.
 
-    With a new ``work_folder`` the cells are parsed now and stored there, which pays from the second query
-    on. Without one, the staging tables are views of the exports.
+    Views that are defined already show the new rows from then on. Each table's distinct facts are stored beside it,
+    so that no view removes repeats again. A load takes the place of the one before it only once it is complete.
     """
-
-    def stage(dataset: Dataset) -> None:
-        name, rows = STAGING_TABLES[dataset], typed_rows(exports[dataset], dataset)
-        if work_folder:
-            rows = storage.store(rows, f"{work_folder}/{name}")
-        rows.createOrReplaceTempView(name)
-
-    for_each(spark, exports, stage)
+    staging = _staging_of(spark)
+    for_each(spark, exports, lambda dataset: staging.load(spark, dataset, exports[dataset]))
 
 
 def define_views(spark: SparkSession, names: Sequence[str] = tuple(CONTROL_COLUMNS)) -> None:
     """Define or replace the named views, by default all, over the staging tables. No job runs."""
-    views = {name: NAMED_REPORTS[name.removesuffix("_sql")] for name in names}
-    facts = {
-        dataset: with_derived_columns(spark.table(STAGING_TABLES[dataset]).select(*dataset.cells).distinct(), dataset)
-        for dataset in FACT_DATASETS
-        if any(dataset in view.sources for view in views.values())
-    }
-    for name, view in views.items():
+    staging = _staging_of(spark)
+
+    def define(name: str) -> None:
+        view = NAMED_REPORTS[name.removesuffix("_sql")]
+        facts = {dataset: staging.facts(spark, dataset) for dataset in view.sources}
         publish(view.build(facts)).createOrReplaceTempView(name)
 
+    for_each(spark, names, define)
+
 
 def control_totals(spark: SparkSession) -> DataFrame:
     """Query every view by name for its row count and control total."""
@@ -83,3 +78,52 @@ def control_totals(spark: SparkSession) -> DataFrame:
             for view, column in CONTROL_COLUMNS.items()
         )
     )
+
+
+class _Staging:
+    """The staged rows and facts of one session, in the shared folder. Their paths stay the same from load to load."""
+
+    def __init__(self, spark: SparkSession):
+        self._shelf = storage.Shelf(spark, "staging")
+        self._defined: set[Dataset] = set()
+
+    def facts(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
+        """The distinct facts of whichever load is current when they are read; none before the first."""
+        return spark.table(self._tables(spark, dataset)["facts"])
+
+    def load(self, spark: SparkSession, dataset: Dataset, raw: DataFrame) -> None:
+        tables = self._tables(spark, dataset)
+        rows = typed_rows(raw, dataset)
+        if (dataset.arrival, dataset.arrival_type) not in rows.dtypes:
+            rows = rows.select(*dataset.cells)
+        with self._shelf.replacing(dataset.name) as folder:
+            _distinct_facts(storage.store(rows, f"{folder}/rows"), dataset).write.parquet(f"{folder}/facts")
+        for name in tables.values():
+            spark.catalog.refreshTable(name)
+
+    def _tables(self, spark: SparkSession, dataset: Dataset) -> dict[str, str]:
+        """The dataset's two tables by folder. They are defined only once, so that all views share their file lists."""
+        tables = {"rows": STAGING_TABLES[dataset], "facts": f"{STAGING_TABLES[dataset]}_distinct"}
+        with _DEFINING:
+            if dataset not in self._defined or not all(map(spark.catalog.tableExists, tables.values())):
+                rows = typed_rows(empty_export(spark, dataset), dataset)
+                for part, empty in {"rows": rows, "facts": _distinct_facts(rows, dataset)}.items():
+                    folder = self._shelf.folder(f"{dataset.name}/{part}")
+                    spark.read.schema(empty.schema).parquet(folder).createOrReplaceTempView(tables[part])
+                self._defined.add(dataset)
+        return tables
+
+
+_STAGINGS: WeakKeyDictionary[SparkSession, _Staging] = WeakKeyDictionary()
+_DEFINING = Lock()
+
+
+def _staging_of(spark: SparkSession) -> _Staging:
+    with _DEFINING:
+        if spark not in _STAGINGS:
+            _STAGINGS[spark] = _Staging(spark)
+        return _STAGINGS[spark]
+
+
+def _distinct_facts(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    return with_derived_columns(rows.select(*dataset.cells).distinct(), dataset)

@@ -4,17 +4,20 @@ Those that write files return an account of them as read back. Without an ``outp
 folder in the session's shared folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_all
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import sql_views
+from tallyhouse.plans.incremental import BATCH_STARTS, load_batches
 from tallyhouse.plans.loading import load_and_store, read_exports
 from tallyhouse.plans.publishing import FORECAST_CHART, Publisher, account_for_rows, describe
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.sources.datasets import AP, AR, FACT_DATASETS, INVENTORY, SALES
-from tallyhouse.sources.storage import new_work_folder, scratch_folder
+from tallyhouse.sources.storage import checkpoint, new_work_folder, scratch_folder
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,10 +55,27 @@ def chart_data_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sql_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the staging tables and the fifteen views, and return each view's rows and control total."""
+    sql_views.define_staging(spark, read_exports(spark, data_dir, FACT_DATASETS))
+    sql_views.define_views(spark)
+    return checkpoint(sql_views.control_totals(spark))
+
+
+def sql_views_follow_staging(spark: SparkSession, data_dir: str, reloaded_on: date = BATCH_STARTS[0]) -> DataFrame:
+    """Load the staging tables twice under views that are defined once, and return the control totals of each load.
+
+    The first load has the rows that arrived before ``reloaded_on``, and so no ledgers. The second has all rows.
+    """
     exports = read_exports(spark, data_dir, FACT_DATASETS)
-    sql_views.define_staging(spark, exports, new_work_folder(spark, "staging"))
+    early = {
+        dataset: load_batches(raw, dataset, [reloaded_on])[0] if dataset.arrival else raw.limit(0)
+        for dataset, raw in exports.items()
+    }
     sql_views.define_views(spark)
-    return sql_views.control_totals(spark)
+    totals = []
+    for number, load in enumerate([early, exports], start=1):
+        sql_views.define_staging(spark, load)
+        totals.append(checkpoint(sql_views.control_totals(spark).selectExpr(f"{number}L AS load_number", "*")))
+    return union_all(totals)
 
 
 def fact_sales_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,22 @@
 import csv
 import os
 import shutil
+from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.functions.aging import BUCKETS
 from tallyhouse.plans import sql_views
-from tallyhouse.queries import catalog
+from tallyhouse.plans.publishing import REPORT_SHEETS
+from tallyhouse.queries import catalog, publishing
 from tallyhouse.queries.cross_checks import statement
-from tallyhouse.sources.datasets import FACT_DATASETS, SALES
-from tests.building import export, values
-from tests.comparing import TABLES, connect
+from tallyhouse.sources.datasets import FACT_DATASETS, INVENTORY, PURCHASES, SALES
+from tests.building import deliver, export, values
+from tests.comparing import TABLES, assert_matches_sql, connect
+from tests.odd_exports import rows_of
 
 
 def copy_exports(source, target, leaving_out=None):
@@ -110,9 +115,13 @@ def test_dashboard_and_charts_show_the_published_reports(root):
     output_dir = root / "out" / "sample"
     (indicators,) = records(output_dir / "tables/working_capital_kpis")
     summary = {row["metric"]: row["value"] for row in records(output_dir / "dashboard/Executive_Summary")}
-    assert summary["Cash Conversion Cycle"] == indicators["cash_conversion_cycle_days"]
+    cycle_days = Decimal(indicators["cash_conversion_cycle_days"])
+    assert Decimal(summary["Cash Conversion Cycle"]) == round(cycle_days, 8)
+    assert Decimal(summary["Revenue IDR"]) == Decimal(indicators["revenue_idr"])
+    assert summary["Estimated COGS IDR"] == indicators["cogs_idr"]
+    for sheet, report in REPORT_SHEETS.items():
+        assert records(output_dir / "dashboard" / sheet) == records(output_dir / "tables" / report)
     forecast = records(output_dir / "tables/forecast_results")
-    assert records(output_dir / "dashboard/Forecast_Results") == forecast
     plotted = records(output_dir / "charts/forecast_product_lines")
     assert [row["upper_bound"] for row in plotted] == [row["upper_bound"] for row in forecast]
 
@@ -148,3 +157,33 @@ def test_views_merge_numbers_by_value_and_can_be_defined_again(spark, empty_dir)
     with connect(empty_dir) as connection:
         for view in sql_views.CONTROL_COLUMNS:
             assert spark.table(view).columns == connection.sql(statement(view.removesuffix("_sql"))).columns
+
+
+def test_views_follow_their_staging_tables(spark):
+    def revenue():
+        return values(session.sql("SELECT revenue_idr, revenue_rank FROM product_line_performance_sql"))
+
+    session = spark.newSession()
+    sql_views.define_views(session)
+    assert revenue() == []
+    sql_views.define_staging(session, {SALES: export(session, SALES, {"total_idr": 5})})
+    assert revenue() == [(5, 1)]
+    lines = export(session, SALES, {"total_idr": 1, "parent_name": "A"}, {"total_idr": 2, "parent_name": "B"})
+    sql_views.define_staging(session, {SALES: lines})
+    assert revenue() == [(1, 2), (2, 1)]
+
+    with pytest.raises(Exception, match="made to fail"):
+        sql_views.define_staging(session, {SALES: lines.withColumn("company", F.raise_error("made to fail"))})
+    assert revenue() == [(1, 2), (2, 1)]
+    assert "Exchange" not in session.table("fact_sales_sql")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_load_has_the_control_totals_of_its_own_rows(spark, odd_dir, empty_dir, tmp_path):
+    early_dir = tmp_path / "early"
+    copy_exports(empty_dir, early_dir)
+    for dataset in (SALES, PURCHASES, INVENTORY):
+        deliver(early_dir, dataset, [row for row in rows_of(dataset, 400) if row["load_date"] < date(2025, 7, 1)])
+    totals = publishing.sql_views_follow_staging(spark.newSession(), odd_dir)
+    for number, data_dir in enumerate([str(early_dir), odd_dir], start=1):
+        own = totals.where(f"load_number = {number}").drop("load_number")
+        assert_matches_sql(own, data_dir, statement("sql_reporting_views"))
