@@ -139,13 +139,13 @@ def quality_report(
         checks = [check for rule in rules for check in rule(dataset, table)]
         keys = [name for name in BUSINESS_KEYS.get(dataset, ()) if check_keys and name in table.columns]
         if check_keys and not keys:
-            checks.append(Check(_KEY_CHECK, F.lit(False), "No configured keys present.", "low"))
+            checks.append(Check(_KEY_CHECK, F.lit(False), "The table has none of its key columns.", "low"))
         key_check = Check(_KEY_CHECK, F.col("count") > 1, f"Duplicate rows on keys: {', '.join(keys)}")
         if checks or keys:
             tallies.append(_tally(table, checks, keys, key_check, first_number=len(listed)))
         listed += [(dataset.table, check) for check in ([*checks, key_check] if keys else checks)]
     if not listed:
-        listed = [("all_tables", Check("validation_suite", F.lit(False), "No validation checks were created.", "low"))]
+        listed = [("all_tables", Check("validation_suite", F.lit(False), "No rule applies to these tables.", "low"))]
 
     spark = next(iter(tables.values())).sparkSession
     # A count of 0 for every check keeps those of empty tables in the report.
