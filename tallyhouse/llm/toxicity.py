@@ -31,8 +31,10 @@ MAX_TRIGRAMS = 500_000
 
 DISCOUNT = 0.75
 _POOLED_WEIGHT = 0.02
-# The G statistic that chance passes once in ten thousand times.
+# The G statistic that chance passes once in ten thousand times. More examples bring more terms, and raise the bar.
 _MIN_EVIDENCE = 15.1
+# In a large sample even a slight difference is beyond chance, so a term must also be this much likelier in one class.
+_MIN_RATIO = 3
 _STEM_BYTES = 4
 _SHINGLE_WORDS = 5
 _COUNTS_SCHEMA = "key bigint, toxic bigint, ordinary bigint"
@@ -130,7 +132,10 @@ def fit_toxicity(
         )
         toxic, ordinary = examples.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
         evidence = _evidence(toxic, ordinary)
-        terms = _summed(per_slice(examples, _texts_per_term, _COUNTS_SCHEMA)).where(evidence >= _MIN_EVIDENCE)
+        shares = F.col("toxic") * ordinary, F.col("ordinary") * toxic
+        is_beyond_chance = evidence >= max(_MIN_EVIDENCE, 2 * math.log1p(toxic + ordinary))
+        is_telling = is_beyond_chance & (F.greatest(*shares) >= _MIN_RATIO * F.least(*shares))
+        terms = _summed(per_slice(examples, _texts_per_term, _COUNTS_SCHEMA)).where(is_telling)
         symbols = Symbols(_leading(terms, evidence, max_terms)[0])
         trigrams = _summed(per_slice(examples, lambda batch: _uses_per_trigram(batch, symbols), _COUNTS_SCHEMA))
         keys, *counts = _leading(trigrams, F.col("toxic") + F.col("ordinary"), max_trigrams)
