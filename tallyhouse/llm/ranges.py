@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.search import count_below
+
 MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 16
 
@@ -22,13 +24,7 @@ def split_points(rows: DataFrame, key: str, weight: Column, weight_per_range: in
 
 def range_number(key: Column, points: Sequence[int]) -> Column:
     """How many of the ascending ``points`` lie below ``key``, by binary search; 0 for a null key."""
-    if not points:
-        return F.lit(0)
-    table = point_array(points)
-    steps = F.lit([1 << power for power in reversed(range(len(points).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(table, below + step - 1) < key, below + step).otherwise(below)
-    )
+    return count_below(key, point_array(points), len(points)) if points else F.lit(0)
 
 
 def point_array(points: Sequence[int]) -> Column:

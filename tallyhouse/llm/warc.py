@@ -28,6 +28,7 @@ from tallyhouse.llm.batches import SLICE_BYTES
 from tallyhouse.llm.ranges import range_number, split_points
 from tallyhouse.llm.steps import stored_steps
 from tallyhouse.llm.warc_format import CorruptArchiveError, Page, info_record, page_record, read_pages
+from tallyhouse.operators.frames import join_on
 from tallyhouse.sources import storage
 
 SHARD_BYTES = 64 << 20
@@ -122,7 +123,7 @@ def _revisit_notes(index: DataFrame, revisit_from_bytes: int) -> DataFrame:
         .agg(first.alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return index.join(originals, "digest").select(*_RECORD_KEY, "original")
+    return join_on(index, originals, ["digest"], "inner").select(*_RECORD_KEY, "original")
 
 
 def _write_shards(

@@ -62,5 +62,5 @@ def test_a_benchmark_without_words_finds_nothing(spark, items):
 def test_whole_items_in_the_documents_are_found(spark, medium_dir):
     items, docs = (read_table(spark, medium_dir, name).collect() for name in ("benchmark", "documents"))
     whole = {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
-    found = {(row.doc_id, item) for row in benchmark_contamination(spark, medium_dir).collect() for item in row.item_ids}
+    found = set(benchmark_contamination(spark, medium_dir).selectExpr("doc_id", "explode(item_ids)").collect())
     assert whole and whole <= found and len(found) < 0.1 * len(docs)

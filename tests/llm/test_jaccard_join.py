@@ -36,7 +36,7 @@ def test_colliding_bitmaps_never_change_a_decision(one, other, percent):
     assert spanning_links(left, right, percent) == ({(1, 0)} if is_similar else set())
 
 
-@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(5, 80, 1 << 15), (5, 80, 1), (2, 60, 1), (3, 100, 9)])
+@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(5, 80, 30000), (5, 80, 1), (2, 60, 1), (3, 100, 9)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, concurrently, width, percent, block_shingles):
     def check(width, percent, block_shingles):
         chance, base, drifting = random.Random(percent), prose(1, 120), prose(2, 160)

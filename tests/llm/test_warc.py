@@ -75,7 +75,8 @@ def test_odd_rows(spark, tmp_path):
 
 
 def test_small_payloads_are_all_responses(spark, tmp_path):
-    write_archives(pages(spark, [(n, "u", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]), str(tmp_path), 3)
+    rows = [(number, "u", html) for number, html in enumerate(["ab", "ab", "abc", "abc"])]
+    write_archives(pages(spark, rows), str(tmp_path), revisit_from_bytes=3)
     assert [record.refers_to for record in read_archives(spark, str(tmp_path)).collect()] == [None, None, None, 2]
 
 
