@@ -26,7 +26,7 @@ from tallyhouse.llm.columns import whole_text, with_findings
 from tallyhouse.llm.factoring import duplicate_runs, longest_matches
 from tallyhouse.llm.steps import Store, stored_steps
 from tallyhouse.llm.words import Words, ranges
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import join_on, union_all
 from tallyhouse.sources import storage
 
 WINDOW_WORDS = 35
@@ -73,7 +73,7 @@ def _duplicate_spans(texts: DataFrame, window: int, blocks_per_reference: int, s
     """Runs of words, which may overlap, that together are all that is to be removed."""
     content = ["anchor", "digest"]
     blocks = store(per_slice(texts, lambda batch: _blocks(batch, window), f"{_PLACE_SCHEMA}, anchor long, digest long"))
-    candidates = store(blocks.join(_repeated(blocks, "anchor"), "anchor", "left_semi"))
+    candidates = store(join_on(blocks, _repeated(blocks, "anchor"), ["anchor"], "left_semi"))
     one_place = F.min(F.struct(*_PLACE)).alias("at")
     contents = store(candidates.groupBy(*content).agg(F.count("*").alias("copies"), one_place))
     copied = candidates.join(contents.where("copies > 1"), content, "left_semi")
@@ -82,14 +82,14 @@ def _duplicate_spans(texts: DataFrame, window: int, blocks_per_reference: int, s
     part = F.pmod("digest", parts).alias("part")
     request = F.struct("anchor", part, (parts > 1).alias("is_split"), "first", "length")
     requests = (
-        contents.join(_repeated(contents, "anchor"), "anchor")
+        join_on(contents, _repeated(contents, "anchor"), ["anchor"], "inner")
         .select("*", "at.*")
         .groupBy(*_KEY)
         .agg(F.collect_list(request).alias("requests"))
     )
     schema = f"{_PLACE_SCHEMA}, anchor long, part long, is_split boolean, text string"
     references = (
-        per_slice(texts.join(requests, _KEY), _fetch, schema)
+        per_slice(join_on(texts, requests, _KEY, "inner"), _fetch, schema)
         .groupBy("anchor", "part", "is_split")
         .agg(F.collect_set(F.struct(*_KEY, "first", "text")).alias("blocks"))
     )
@@ -97,7 +97,7 @@ def _duplicate_spans(texts: DataFrame, window: int, blocks_per_reference: int, s
     parsed = store(references.mapInArrow(lambda batches: _parse(batches, window), schema))
 
     windows = parsed.where("digest IS NOT NULL")
-    across_parts = windows.where("NOT is_duplicate").join(_repeated(windows, *content), content, "left_semi")
+    across_parts = join_on(windows.where("NOT is_duplicate"), _repeated(windows, *content), content, "left_semi")
     return union_all(spans.select(*_PLACE) for spans in (copied, parsed.where("digest IS NULL"), across_parts))
 
 
