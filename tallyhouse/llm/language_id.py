@@ -81,7 +81,7 @@ def fit_languages(
     ``reference_bytes``, and fewer where many languages share the budget. Over ``MAX_LANGUAGES`` is an error.
     """
     examples = (
-        labelled.select("lang", whole_text().alias("text"))
+        labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
         .where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("text"))
     )
