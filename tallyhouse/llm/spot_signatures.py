@@ -1,7 +1,7 @@
 """SpotSigs fingerprints (Theobald, Siddharth and Paepcke, 2008), as column expressions that run in the JVM.
 
-A signature is an anchor, such as an article, with the chain of content words that follows it. Anchors are dense in
-prose and scarce in menus and tables, so signatures describe what a page says and not its frame. A fingerprint is
+A signature is a common word, its anchor, with the chain of content words that follows it. Anchors are dense in
+prose and scarce in menus and banners, so signatures describe what a page says and not its frame. A fingerprint is
 the set of a text's signatures. Sets fall into partitions by their length, and only those of the same or of
 neighbouring partitions can be alike.
 """
@@ -15,21 +15,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import whole_text
 
 CHAIN_WORDS = 2
+MAX_GAP_WORDS = 24
 MIN_LIKENESS = 0.1
 
-# Articles and forms of "to be" and "to have", in English, German, French and Spanish.
+# The commonest function words of English, German, French and Spanish.
 ANCHORS = frozenset(
-    """a an the is are was were be been has have had
-    der die das den dem des ein eine ist sind war hat
-    le la les un une du est sont était ont
-    el los las una del es son fue ha""".split()
-)
-# Other function words of these languages, which chains pass over as they do over anchors.
-STOP_WORDS = frozenset(
-    """and or of to in on at by for with from as that this it not
-    und oder zu von mit auf für im nicht sich als
-    et ou de à en dans sur par pour que qui pas
-    y o con por para se su no al lo""".split()
+    """a an the is are was were be been has have had and or of to in on at by for with from as that this it not
+    der die das den dem des ein eine ist sind war hat und oder zu von mit auf für im nicht sich als
+    le la les un une du est sont était ont et ou de à en dans sur par pour que qui pas
+    el los las una del es son fue ha y o con por para se su no al lo""".split()
 )
 
 
@@ -45,37 +39,44 @@ def with_fingerprints(docs: DataFrame, min_likeness: float = MIN_LIKENESS) -> Da
     )
 
 
-def signatures(
-    text: Column,
-    anchors: Collection[str] = ANCHORS,
-    stop_words: Collection[str] = STOP_WORDS,
-    chain_words: int = CHAIN_WORDS,
-) -> Column:
+def signatures(text: Column, anchors: Collection[str] = ANCHORS, chain_words: int = CHAIN_WORDS) -> Column:
     """The ascending, distinct 32-bit hashes of a text's signatures. Case and punctuation are ignored.
 
-    A chain is shorter at the end of the text. So that unrelated texts without any signature are not alike, every word
-    of such a text counts as an anchor, and a text of signs alone is its own signature. Null counts as empty.
+    Chains pass over anchors, and are shorter at the end of the text. Tables and other languages have few anchors, and
+    would be known by a stray sentence alone. So where over ``MAX_GAP_WORDS`` words in a row are no anchors, each makes
+    a signature with the words right after it, as in a text that would have none. A text of signs alone is its own
+    signature, and null counts as empty.
     """
-    skipped = sorted({*anchors, *stop_words})
-    text = F.coalesce(text, F.lit(""))
+    anchors, text = sorted(anchors), F.coalesce(text, F.lit(""))
+
+    def chain(head: Column, source: Column, first: Column) -> Column:
+        return F.hash(head, *[F.get(source, first + step) for step in range(chain_words)])
 
-    def chain(anchor: Column, source: Column, first: Column) -> Column:
-        return F.hash(anchor, *[F.get(source, first + step) for step in range(chain_words)])
+    def at_anchors(words: Column, places: Column, content: Column) -> Column:
+        def at_anchor(place: Column, anchors_before: Column) -> Column:
+            following = place - anchors_before
+            return F.when(following < F.size(content), chain(F.get(words, place), content, following))
 
-    def at_anchors(words: Column, content: Column) -> Column:
-        stops = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(skipped), place)))
+        return F.array_compact(F.transform(places, at_anchor))
 
-        def at_stop(place: Column, stops_before: Column) -> Column:
-            word, following = F.get(words, place), place - stops_before
-            return F.when(word.isin(sorted(anchors)) & (following < F.size(content)), chain(word, content, following))
+    def at_each(words: Column, first: Column, count: Column) -> Column:
+        return F.transform(F.sequence(first, first + count - 1), lambda at: chain(F.get(words, at), words, at + 1))
 
-        return F.array_compact(F.transform(stops, at_stop))
+    def in_gaps(words: Column, places: Column) -> Column:
+        def in_gap(before: Column, after: Column) -> Column:
+            return F.when(after - before - 1 > MAX_GAP_WORDS, at_each(words, before + 1, after - before - 1))
+
+        ends = F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(words)))
+        return F.flatten(F.array_compact(F.zip_with(*ends, in_gap)))
 
     def of_words(words: Column) -> Column:
-        spots = _let(F.filter(words, lambda word: ~word.isin(skipped)), lambda content: at_anchors(words, content))
-        everywhere = F.transform(words, lambda word, place: chain(word, words, place + 1))
+        def around(places: Column) -> Column:
+            content = F.filter(words, lambda word: ~word.isin(anchors))
+            return F.concat(_let(content, lambda own: at_anchors(words, places, own)), in_gaps(words, places))
+
+        spots = _let(F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(anchors), place))), around)
         whole = F.array_compact(F.array(F.when(text != "", F.hash(text))))
-        fallback = F.when(F.size(words) > 0, everywhere).otherwise(whole)
+        fallback = F.when(F.size(words) > 0, at_each(words, F.lit(0), F.size(words))).otherwise(whole)
         return _let(spots, lambda own: F.when(F.size(own) > 0, own).otherwise(fallback))
 
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.spot_signatures import ANCHORS, STOP_WORDS, likeness, signatures, with_fingerprints
+from tallyhouse.llm.spot_signatures import ANCHORS, likeness, signatures, with_fingerprints
 from tests.llm.corpus import documents, in_order, prose, text
 
 
@@ -13,8 +13,7 @@ def anchored(seed, count):
 
 
 def spots(words):
-    skipped = ANCHORS | STOP_WORDS
-    chains = [(word, *[w for w in words[place:] if w not in skipped][:2]) for place, word in enumerate(words)]
+    chains = [(word, *[w for w in words[place:] if w not in ANCHORS][:2]) for place, word in enumerate(words)]
     return {chain for chain in chains if chain[0] in ANCHORS and len(chain) > 1}
 
 
@@ -41,6 +40,8 @@ def test_likeness_of_odd_texts(spark):
         ("Home | News: The storm, of course, passed.", "Menu\nthe STORM of course passed | Contact", 1),
         ("no anchors here", "no anchors here", 1),
         ("no anchors here", "nothing like them", 0),
+        (text(prose(4, 25), ["the", "end"]), text(prose(5, 25), ["the", "end"]), 0),
+        (text(prose(4, 24), ["the", "end"]), text(prose(5, 24), ["the", "end"]), 1),
         ("?!", "?!", 1),
         ("?!", "--", 0),
         (long_text, long_text, 1),
