@@ -18,8 +18,9 @@ def split_points(rows: DataFrame, key: str, weight: Column, weight_per_range: in
     """
     total = rows.agg(F.sum(weight)).first()[0] or 0
     stride = max(weight_per_range, total // MAX_RANGES, _SAMPLES_PER_RANGE) // _SAMPLES_PER_RANGE
-    drawn = rows.where(F.isnotnull(key) & (F.pmod(F.xxhash64(key), F.lit(stride)) < weight)).select(key).distinct()
-    return sorted(drawn.toArrow()[0].to_pylist())[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]
+    drawn = rows.where(F.isnotnull(key) & (F.pmod(F.xxhash64(key), F.lit(stride)) < weight))
+    (keys,) = drawn.agg(F.sort_array(F.collect_set(key))).first()
+    return keys[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]
 
 
 def range_number(key: Column, points: Sequence[int]) -> Column:
