@@ -28,11 +28,12 @@ def per_row(compute: Callable[..., pa.Array], returns: str, *columns: Column) ->
     It is marked as nondeterministic only so that Spark computes it once, and not again for each use.
     """
 
-    def run(*arrays: pa.Array) -> pa.Array:
-        parts = slices(_sizes(arrays[0]))
-        return pa.concat_arrays([compute(*[array[part] for array in arrays]) for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arrays in (batch.flatten() for batch in batches):
+            for part in slices(_sizes(arrays[0])):
+                yield compute(*[array[part] for array in arrays])
 
-    return F.arrow_udf(run, returns).asNondeterministic()(*columns)
+    return F.arrow_udf(run, returns).asNondeterministic()(F.struct(*columns))
 
 
 def per_slice(frame: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

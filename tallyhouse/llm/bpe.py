@@ -9,8 +9,7 @@ Both directions are one pass without a shuffle. Only the vocabulary is broadcast
 
 import base64
 import os
-import struct
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from itertools import pairwise
 
@@ -19,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import SLICE_BYTES, per_row, share
-from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.batches import SLICE_BYTES, per_row, share, struct_array
+from tallyhouse.llm.columns import whole_text, with_fields
+from tallyhouse.llm.words import utf8_bytes
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -32,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _PIECES = regex.compile(SPLIT_PATTERN)
 _END_OF_WORD = regex.compile(r"\S(?=\s)")
+# What a worker remembers: the ids of so many pieces, and for so many tokens whether so many others may follow.
+_REMEMBERED_PIECES, _LEADING_TOKENS, _FOLLOWERS = 1 << 19, 1 << 13, 1 << 9
 
 
 class Vocabulary:
@@ -58,7 +60,7 @@ class Vocabulary:
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
-        return len(self.encode(text)) // 4
+        return len(b"".join(map(self._piece_ids.__getitem__, _PIECES.findall(text)))) // 4
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if one of them is null or unknown."""
@@ -71,75 +73,82 @@ class Vocabulary:
         return pa.array(self.ranks.values(), pa.int32()), pa.array(token.encode("latin-1") for token in self.ranks)
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self.ranks:
-            automaton.add_word(token, (len(token) - 1, token))
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _shorter(self) -> dict[str, str | None]:
-        """For each token, the longest other token that it begins with."""
-        return {
-            token: next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self.ranks), None)
-            for token in self.ranks
+    def _piece_ids(self) -> "_Memo":
+        return _Memo(_PieceEncoder(self.ranks).encode, _REMEMBERED_PIECES)
+
+
+class _PieceEncoder:
+    """Encodes single matches of the split pattern."""
+
+    def __init__(self, ranks: Mapping[str, int]):
+        self._packed_ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self._automaton = ahocorasick.Automaton()
+        for token in ranks:
+            self._automaton.add_word(token, (len(token) - 1, token))
+        self._automaton.make_automaton()
+        # For each token, the longest other token that it begins with.
+        self._shorter = {
+            token: next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in ranks), None)
+            for token in ranks
         }
 
-    @cached_property
-    def _piece_ids(self) -> "_Memo":
-        return _Memo(self._encode_piece)
+        def followers(left: str) -> _Memo:
+            return _Memo(lambda right: _merged(left + right, ranks) == ([left, right] if left else [right]), _FOLLOWERS)
 
-    @cached_property
-    def _compatible(self) -> "_Memo":
-        """Whether merging gives back a tuple of one or two tokens from their bytes."""
-        return _Memo(lambda tokens: self._merged("".join(tokens)) == tokens)
+        # For a token, or "" at the start of a piece: whether merging gives it and a following one back.
+        self._may_follow = _Memo(followers, _LEADING_TOKENS)
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode(self, piece: str) -> bytes:
         piece = piece.encode().decode("latin-1")
-        tokens = [piece] if piece in self.ranks else self._backtrack(piece)
-        return struct.pack(f"<{len(tokens)}I", *map(self.ranks.__getitem__, tokens))
+        return self._packed_ids.get(piece) or b"".join(map(self._packed_ids.__getitem__, self._backtrack(piece)))
 
     def _backtrack(self, piece: str) -> list[str]:
-        longest = [None] * (len(piece) + 1)
+        size = len(piece)
+        longest = [None] * (size + 1)
         for last, (reach, token) in self._automaton.iter(piece):
             longest[last - reach] = token
-        compatible, shorter = self._compatible, self._shorter
-        tokens, dead_ends, place, token = [], set(), 0, longest[0]
-        while place < len(piece):
-            if token is None:
-                dead_ends.add(place)
-                place -= len(tokens[-1])
-                token = shorter[tokens.pop()]
-            elif place + len(token) not in dead_ends and compatible[(tokens[-1], token) if tokens else (token,)]:
+        may_follow, shorter = self._may_follow, self._shorter
+        tokens, is_dead_end, place, token = [""], bytearray(size + 1), 0, longest[0]
+        while place < size:
+            fits = may_follow[tokens[-1]]
+            while token and (is_dead_end[place + len(token)] or not fits[token]):
+                token = shorter[token]
+            if token:
                 tokens.append(token)
                 place += len(token)
                 token = longest[place]
             else:
-                token = shorter[token]
-        return tokens
+                is_dead_end[place] = True
+                place -= len(tokens[-1])
+                token = shorter[tokens.pop()]
+        return tokens[1:]
+
 
-    def _merged(self, piece: str) -> tuple[str, ...]:
-        """The definition of BPE: join the neighbours that give the lowest rank, leftmost first, while there are any."""
-        parts, ranks = list(piece), self.ranks
-        while joins := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-            _, place = min(joins)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return tuple(parts)
+def _merged(piece: str, ranks: Mapping[str, int]) -> list[str]:
+    """The definition of BPE: join the neighbours that give the lowest rank, leftmost first, while there are any."""
+    parts = list(piece)
+    while joins := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, place = min(joins)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts
 
 
 class _Memo(dict):
-    """Results of a function by argument. To bound its size it skips long arguments, and starts afresh when full."""
+    """Results of a function by argument, but for long ones.
+
+    When it is full it forgets the newest quarter, since frequent arguments are the first to come.
+    """
 
-    _MAX_ENTRIES, _MAX_KEY_LENGTH = 1 << 18, 64
+    _MAX_KEY_LENGTH = 128
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
+    def __init__(self, compute: Callable, max_entries: int):
+        self.compute, self.max_entries = compute, max_entries
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: str):
         value = self.compute(key)
-        if len(self) >= self._MAX_ENTRIES:
-            self.clear()
+        if len(self) >= self.max_entries:
+            for _ in range(self.max_entries // 4):
+                self.popitem()
         if len(key) <= self._MAX_KEY_LENGTH:
             self[key] = value
         return value
@@ -158,38 +167,33 @@ def independent_parts(text: str, least: int) -> Iterator[str]:
         start = end
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, with_decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole text. There are no special tokens.
 
-    A null or empty text has no tokens. Every row is encoded on its own; no rows give no rows.
+    The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers, as training jobs map them to memory.
+    ``with_decoded`` adds what ``decode`` would, in the same pass and the same worker. A null or empty text has no
+    tokens. Every row is encoded on its own; no rows give no rows.
     """
     shared = share(docs.sparkSession, vocabulary)
+    added = {"token_ids": "binary" if packed else "array<int>", "n_tokens": "bigint"}
+    added |= {"decoded": "binary"} if with_decoded else {}
 
-    def ids_of(texts: pa.Array) -> pa.Array:
-        encoded = [shared.value.encode(text) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), "<i4"))
+    def encode_all(texts: pa.Array) -> pa.Array:
+        encoded = pa.array([shared.value.encode(text) for text in texts.to_pylist()], pa.binary())
+        data, offsets = utf8_bytes(encoded)
+        ids = pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view("<i4"))
+        decoded = {"decoded": shared.value.decode(ids)} if with_decoded else {}
+        return struct_array(token_ids=encoded if packed else ids, n_tokens=np.diff(offsets) // 4, **decoded)
 
-    encoded = docs.withColumn("token_ids", per_row(ids_of, "array<int>", whole_text()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in added.items())
+    return with_fields(docs, per_row(encode_all, f"struct<{fields}>", whole_text()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes of ``token_ids``. They are UTF-8 if the ids are those of a whole text.
+    """Add ``decoded``, the bytes of the array ``token_ids``. They are UTF-8 if the ids are those of a whole text.
 
-    A null or empty list gives no bytes, and a list with a null or unknown id gives null.
+    A null or empty array gives no bytes, and one with a null or unknown id gives null.
     """
     shared = share(encoded.sparkSession, vocabulary)
     ids = F.coalesce(F.col("token_ids").try_cast("array<int>"), F.array())
     return encoded.withColumn("decoded", per_row(lambda lists: shared.value.decode(lists), "binary", ids))
-
-
-def packed(token_ids: Column) -> Column:
-    """The ids from ``encode`` as little-endian unsigned 32-bit integers, the form that training jobs map to memory."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4")
-        offsets = 4 * (lists.offsets.to_numpy() - lists.offsets[0].as_py())
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-    return per_row(pack, "binary", token_ids)

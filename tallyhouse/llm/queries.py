@@ -38,14 +38,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """The number of tokens of every document, with digests of their ids and of the bytes that these decode to."""
-    vocabulary = bpe.Vocabulary.load(ranks_path)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(bpe.packed(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, bpe.Vocabulary.load(ranks_path), packed=True, with_decoded=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
