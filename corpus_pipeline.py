@@ -51,9 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in place of the text; ``round_trips`` says that they decode to it."""
-    vocabulary = bpe.Vocabulary.load()
     round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    coded = bpe.decode(bpe.encode(_wrapped(docs), vocabulary), vocabulary).withColumn("round_trips", round_trips)
+    coded = bpe.encode(_wrapped(docs), bpe.Vocabulary.load(), with_decoded=True).withColumn("round_trips", round_trips)
     added = ("token_ids", "n_tokens", "round_trips")
     return coded.select(*[F.col("row")[name].alias(name) for name in docs.drop("text", *added).columns], *added)
 
