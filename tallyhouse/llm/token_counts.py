@@ -23,7 +23,7 @@ EDITS_TYPE = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
 _TREE = pa.struct({"characters": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _COUNTED = pa.struct({"token_tree": _TREE, "n_tokens": pa.int64()})
-_EDITED = pa.struct([*_COUNTED, ("text", pa.string()), ("n_reencoded_chars", pa.int64())])
+_EDITED = pa.struct([*_COUNTED, ("text", pa.string()), ("n_tokens_before", pa.int64()), ("n_reencoded_chars", pa.int64())])
 
 
 class TokenTree:
@@ -83,28 +83,28 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_fields(docs, per_row(count, from_arrow_type(_COUNTED).simpleString(), whole_text()))
 
 
-def apply_edits(counted: DataFrame, edits: Column, vocabulary: Vocabulary) -> DataFrame:
-    """Edit the ``text`` of counted documents, update ``token_tree`` and ``n_tokens``, and add ``n_reencoded_chars``.
+def apply_edits(docs: DataFrame, edits: Column, vocabulary: Vocabulary) -> DataFrame:
+    """Edit each ``text``; update ``token_tree`` and ``n_tokens``; add ``n_tokens_before`` and ``n_reencoded_chars``.
 
     ``edits`` is of ``EDITS_TYPE``. Each replaces ``length`` code points from ``start``, counted from 0, in the text
     as the edits before it left it. Ranges are cut to the text. A null list, edit or start changes nothing, and a null
-    length, replacement or text is empty. A tree that is null, or for a text of another length, is built anew.
+    length, replacement or text is empty. A document without a tree, or with one for a text of another length, is
+    counted first, in the same pass.
     """
-    shared = share(counted.sparkSession, vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def edit_all(*columns: pa.Array) -> pa.Array:
         rows = zip(*[column.to_pylist() for column in columns])
         return pa.array([_edited(*row, shared.value) for row in rows], _EDITED)
 
-    columns = whole_text(), F.col("token_tree"), edits.cast(EDITS_TYPE)
-    return with_fields(counted, per_row(edit_all, from_arrow_type(_EDITED).simpleString(), *columns))
+    tree = F.col("token_tree") if ("token_tree", _spelled(_TREE)) in docs.dtypes else F.lit(None).cast(_spelled(_TREE))
+    return with_fields(docs, per_row(edit_all, _spelled(_EDITED), whole_text(), tree, edits.cast(EDITS_TYPE)))
 
 
 def _edited(text: str, stored: dict | None, edits: list[dict | None] | None, vocabulary: Vocabulary) -> dict:
-    if stored and stored["characters"][1] == len(text):
-        tree, encoded = TokenTree(**stored), 0
-    else:
-        tree, encoded = TokenTree.of(text, vocabulary), len(text)
+    fits = stored and stored["characters"][1] == len(text)
+    tree = TokenTree(**stored) if fits else TokenTree.of(text, vocabulary)
+    before, encoded = tree.tokens[1], 0
     for edit in edits or []:
         if edit and edit["start"] is not None:
             start = min(max(edit["start"], 0), len(text))
@@ -112,7 +112,11 @@ def _edited(text: str, stored: dict | None, edits: list[dict | None] | None, voc
             new = edit["replacement"] or ""
             encoded += tree.replace(text, start, end, new, vocabulary)
             text = text[:start] + new + text[end:]
-    return _counted(tree) | {"text": text, "n_reencoded_chars": encoded}
+    return _counted(tree) | {"text": text, "n_tokens_before": before, "n_reencoded_chars": encoded}
+
+
+def _spelled(kind: pa.DataType) -> str:
+    return from_arrow_type(kind).simpleString()
 
 
 def _counted(tree: TokenTree) -> dict:

@@ -47,3 +47,9 @@ def test_odd_edits(spark, vocabulary, tiktoken_ids):
 def test_a_tree_of_another_text_is_built_anew(spark, vocabulary):
     stale = count_tokens(documents(spark, ["one"]), vocabulary).withColumn("text", F.lit("one two three"))
     assert apply_edits(stale, F.lit(None), vocabulary).first().n_tokens == 3
+
+
+def test_counting_and_editing_in_one_pass(spark, vocabulary):
+    docs = documents(spark, ["one two three"]).withColumn("token_tree", F.lit("no tree"))
+    row = apply_edits(docs, F.expr("array(struct(3, 4, ''))"), vocabulary).first()
+    assert (row.text, row.n_tokens_before, row.n_tokens) == ("one three", 3, 2)
