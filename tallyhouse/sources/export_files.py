@@ -53,18 +53,20 @@ class ExportFiles:
         return self._spark.read.load(paths or self._path, self._format, schema, **FORMATS[self._format])
 
     def read(self, dataset: Dataset, position: str | None = None) -> DataFrame:
-        """All rows, with the columns that any file has under their standard names.
+        """All rows, with the columns that any file has, each under the first header that is found for it.
 
         If no file has a column named ``position``, it is added and orders the rows as they lie in the files.
         """
-        parts = []
+        parts, headers = [], {}
         for paths in self._by_header() if self._format == "csv" else [None]:
             columns = _Columns(self.as_delivered(paths).schema, dataset, self._format)
             if paths and (missing := [name for name in dataset.required if name not in columns.spellings]):
                 raise ExportSchemaError(f"{min(paths)} lacks required columns: {', '.join(missing)}")
             added = [_position_in_files().alias(position)] if position and position not in columns.spellings else []
             parts.append(self.as_delivered(paths, columns.schema()).select(*columns.values(), *added))
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+            headers = {name: spellings[0] for name, spellings in columns.spellings.items()} | headers
+        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        return rows.toDF(*[headers.get(name, name) for name in rows.columns])
 
     def stream(self, dataset: Dataset, files_per_batch: int) -> DataFrame:
         """The rows of arriving files, under their standard names. The folder may still be empty.

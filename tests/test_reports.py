@@ -148,7 +148,7 @@ def test_a_check_of_high_severity_fails(spark):
     ("columns", "finding"),
     [
         (["company", "doc_total"], ("medium", 2, 2, "Duplicate rows on keys: company")),
-        (["doc_total"], ("low", 2, 0, "No configured keys present.")),
+        (["doc_total"], ("low", 2, 0, "The table has none of its key columns.")),
     ],
 )
 def test_the_key_check_uses_the_key_columns_that_exist(spark, columns, finding):
