@@ -6,13 +6,13 @@ tables are stacked and summed by it, so rows are never paired and no instalment
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aging import bucket_of_days
-from tallyhouse.functions.measures import is_mismatch, mean, ratio, total
-from tallyhouse.functions.months import last_ended_month, month_ends, month_number
-from tallyhouse.operators.frames import summarize, union_all
+from tallyhouse.functions.measures import holds, is_mismatch, mean, or_zero, ratio, total
+from tallyhouse.functions.months import last_ended_month, month_ends, month_number, month_start
+from tallyhouse.operators.frames import dated, side_by_side, summarize, union_all
 from tallyhouse.operators.quality import ALLOWANCES
 
 INSTALMENT_KEY = ["ledger", "company", "card_name", "inv_number", "inv_due_date"]
@@ -109,3 +109,48 @@ def month_end_history(ledgers: DataFrame, transfers: DataFrame, as_of: date) ->
         ["ledger", "company", "month_end", bucket],
         **{name: F.sum(name) for name in ("outstanding", "instalment_count")},
     )
+
+
+def receivable_days_trend(history: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each company's DSO at the ends of the months in which a ``month_end_history`` has receivables.
+
+    It sets the balance against the revenue of that month and the two before, and is null unless this is positive.
+    """
+    keys = ["company", "month_end"]
+    overdue = F.when(F.col("aging_bucket") != "Current", F.col("outstanding"))
+    receivables = history.where("ledger = 'AR'")
+    parts = [
+        summarize(receivables, keys, outstanding=total("outstanding"), overdue_amount=total(overdue)),
+        summarize(dated(sales), ["company", F.last_day("month").alias("month_end")], revenue=total("total_idr")),
+    ]
+    last_three_months = Window.partitionBy("company").orderBy(month_number("month_end")).rangeBetween(-2, 0)
+    revenue, days = F.col("revenue_3m_idr"), F.datediff("month_end", F.last_day(F.add_months("month_end", -3)))
+    return (
+        side_by_side(parts, keys)
+        .withColumn("revenue_3m_idr", or_zero(F.sum("revenue").over(last_three_months)))
+        .where("outstanding IS NOT NULL")
+        .withColumn("dso_days", F.when(revenue > 0, ratio("outstanding", revenue) * days))
+        .drop("revenue")
+    )
+
+
+def monthly_cash_flow(transfers: DataFrame) -> DataFrame:
+    """Money received and paid per company and month, with the running net of the dated months.
+
+    Refunds count negatively. Transfers that name neither ledger are shown as unassigned and stay out of the net.
+    """
+
+    def amount_if(condition: Column) -> Column:
+        return total(F.when(condition, F.col("amount")))
+
+    ledger = F.col("ledger")
+    months = summarize(
+        transfers,
+        ["company", month_start("payment_date").alias("month")],
+        transfer_count=F.count("*"),
+        received_idr=amount_if(ledger == "AR"),
+        paid_idr=amount_if(ledger == "AP"),
+        unassigned_idr=amount_if(~holds(ledger.isin("AR", "AP"))),
+    ).withColumn("net_idr", F.col("received_idr") - F.col("paid_idr"))
+    so_far = Window.partitionBy("company").orderBy(F.asc_nulls_last("month"))
+    return months.withColumn("cumulative_net_idr", F.when(F.isnotnull("month"), F.sum("net_idr").over(so_far)))

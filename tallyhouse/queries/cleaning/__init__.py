@@ -6,7 +6,7 @@ from tallyhouse.operators import deliveries, ledgers, profiling
 from tallyhouse.operators.cleaning import typed_rows
 from tallyhouse.operators.frames import publish
 from tallyhouse.plans.loading import load, read_exports
-from tallyhouse.sources.datasets import AP, AR, FACT_DATASETS, INVENTORY, PRODUCTS, PURCHASES, SALES
+from tallyhouse.sources.datasets import AP, AR, FACT_DATASETS, INVENTORY, PAYMENTS, PRODUCTS, PURCHASES, SALES
 from tallyhouse.sources.exports import read_delivered_files
 
 
@@ -40,6 +40,11 @@ def clean_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(load(spark, data_dir, AP))
 
 
+def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed bank transfers on receivables and payables, each once."""
+    return publish(load(spark, data_dir, PAYMENTS))
+
+
 def standardize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header spellings in the delivered files and the standard names that they get."""
     return publish(deliveries.header_spellings(read_delivered_files(spark, data_dir)))

@@ -77,6 +77,17 @@ def month_end_ledger_history(spark: SparkSession, data_dir: str, as_of: date = d
     return publish(payments.month_end_history(_both_ledgers(spark, data_dir), load(spark, data_dir, PAYMENTS), as_of))
 
 
+def receivable_days_trend(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """Each company's DSO and overdue receivables at every month's end, to see whether collection improves."""
+    history = payments.month_end_history(_both_ledgers(spark, data_dir), load(spark, data_dir, PAYMENTS), as_of)
+    return publish(payments.receivable_days_trend(history, load(spark, data_dir, SALES)))
+
+
+def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each company really received from customers and paid to suppliers, month by month."""
+    return publish(payments.monthly_cash_flow(load(spark, data_dir, PAYMENTS)))
+
+
 def customer_credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's open and overdue receivables against their sales, to find credit risk."""
     tables = load_all(spark, data_dir, [SALES, AR])

@@ -288,7 +288,7 @@ def test_payment_behaviour(spark):
     ]
 
 
-def test_month_end_history(spark):
+def test_month_end_history_and_receivable_days(spark):
     receivable = rows("""
         company card_name inv_number inv_date inv_due_date doc_total
         A       X         1          01-31    01-29        100
@@ -311,6 +311,29 @@ def test_month_end_history(spark):
         ("AR", "A", MAR_END, "61-90", 30, 1),
         ("AR", "A", MAR_END, "Current", 46, 1),
     ]
+    assert values(payments.receivable_days_trend(history, facts(spark, SALES, *SOLD))) == [
+        ("A", JAN_END, 100, 100, 80, 100 / 80 * 92),
+        ("A", FEB_END, 41, 0, 80, 41 / 80 * 90),
+        ("A", MAR_END, 76, 30, 80, 76 / 80 * 90),
+    ]
+
+
+def test_monthly_cash_flow(spark):
+    transfers = rows("""
+        ledger payment_date amount
+        AR     01-01        100
+        AR     01-31        -10
+        AP     01-31        30
+        ap     03-01        4
+        AP     03-01        70
+        .      .            1
+        AR     .            2
+    """)
+    assert values(payments.monthly_cash_flow(facts(spark, PAYMENTS, *transfers))) == [
+        (None, JAN, 3, 90, 30, 0, 60, 60),
+        (None, MAR, 2, 0, 70, 4, -70, -10),
+        (None, None, 2, 2, 0, 1, 2, None),
+    ]
 
 
 def test_missing_values(spark):
