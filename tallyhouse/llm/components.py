@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.steps import Store
+from tallyhouse.operators.frames import join_on
 
 
 def connect(links: DataFrame, store: Store) -> DataFrame:
@@ -29,13 +30,13 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of it and its neighbours."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return join_on(links, least, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of these."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    moved = links.join(least, "node").where("root > least").select("root", "least")
+    moved = join_on(links, least, ["node"], "inner").where("root > least").select("root", "least")
     return moved.union(least).toDF("node", "root").distinct()
 
 

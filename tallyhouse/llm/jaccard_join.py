@@ -28,6 +28,7 @@ from tallyhouse.llm.components import connect
 from tallyhouse.llm.jaccard_tiles import block_counts, tile_links, with_blocks
 from tallyhouse.llm.steps import Store, stored_steps
 from tallyhouse.llm.words import BLANKS, Words
+from tallyhouse.operators.frames import join_on
 from tallyhouse.sources import storage
 
 SHINGLE_WORDS = 5
@@ -37,6 +38,7 @@ BLOCK_SHINGLES = 1 << 15
 # How much of the hash range is counted first, as a multiple of the share of a set that a similar one may lack.
 _SCREENED_PER_ALLOWED = 1.6
 _BLOCKS_PER_PARENT = 16
+_NARROW_BAND_RATIO = 1.02
 
 
 def group_near_copies(
@@ -105,7 +107,7 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, block_shingles: i
             .join(roots, "text_no", "left")
             .select(F.coalesce("root", "text_no").alias("root"), "size", rank.alias("rank"))
         )
-        groups = rooted.join(rooted.groupBy("root").agg(F.min("rank").alias("first")), "root")
+        groups = join_on(rooted, rooted.groupBy("root").agg(F.min("rank").alias("first")), ["root"], "inner")
         return storage.checkpoint(
             groups.selectExpr("rank.digest", "size", "first.doc_id AS component_id", "rank = first AS is_first")
         )
@@ -147,7 +149,7 @@ def _shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
     # Bands are a little wider than the ratio of similar sizes, so that rounding can't put those two bands apart.
     band = F.floor(F.ln("size") / math.log(100.1 / percent))
     return (
-        uses.join(shared, "shingle")
+        join_on(uses, shared, ["shingle"], "inner")
         .groupBy("text_no", "size")
         .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle")))["shingle"].alias("shingles"))
         .where(100 * F.size("shingles").cast("long") >= percent * F.col("size"))
@@ -184,32 +186,37 @@ def _roots(members: DataFrame, percent: int, block_shingles: int, store: Store)
     def all_partners(block: Column) -> Column:
         return F.sequence(F.lit(0), F.when(is_one_family, block).otherwise(F.col("smaller.blocks") - 1))
 
-    families = store(block_counts(members, block_shingles))
+    families = store(block_counts(members, percent, block_shingles))
     pairs = store(with_blocks(_neighbours(members, percent), families))
     stars = connect(store(tile_links(members, families, pairs, one_partner, percent)), store)
 
     unfinished = pairs.where("smaller.blocks > 1").selectExpr("larger.family AS one", "smaller.family AS other")
     if not unfinished.isEmpty():
         members, pairs = _still_apart(members, unfinished, stars, store)
-        families = store(block_counts(members, block_shingles))
+        families = store(block_counts(members, percent, block_shingles))
         links = tile_links(members, families, with_blocks(pairs, families), all_partners, percent)
         stars = connect(store(stars.union(links)), store)
     return stars.withColumnRenamed("node", "text_no")
 
 
 def _still_apart(members: DataFrame, pairs: DataFrame, stars: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Split each paired family into its largest component and the rest, and pair the parts that are not connected."""
+    """Split each paired family into its largest component and the rest, and pair the parts that are not connected.
+
+    The parts are also cut into narrow size bands, so that texts which merely share a passage are out of reach.
+    """
     involved = pairs.select(F.explode(F.array("one", "other")).alias("family")).distinct()
     labelled = (
-        members.join(involved, "family")
+        join_on(members, involved, ["family"], "left_semi")
         .join(stars.withColumnRenamed("node", "text_no"), "text_no", "left")
         .withColumn("label", F.coalesce("root", "text_no"))
     )
-    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
+    sizes = labelled.groupBy("family", "label").count()
+    largest = sizes.groupBy("family").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     core = F.when(F.col("label") == F.col("largest"), F.col("label"))
+    band = F.floor(F.log(_NARROW_BAND_RATIO, "size"))
     split = store(
-        labelled.join(labelled.groupBy("family", "label").count().groupBy("family").agg(largest), "family")
-        .withColumns({"core": core, "whole": F.col("family"), "family": F.xxhash64("family", core)})
+        labelled.join(store(largest), "family")
+        .withColumns({"core": core, "whole": F.col("family"), "family": F.xxhash64("family", core, band)})
     )
     parts = split.select("whole", F.struct("family", "core").alias("part")).distinct()
     for side in ("one", "other"):

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import join_on, summarize
+
 _BITS_PER_SHINGLE = 4
 _MIN_SETS_PER_BLOCK = 8
 
@@ -35,19 +37,30 @@ class Block(NamedTuple):
         return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def block_counts(members: DataFrame, block_shingles: int) -> DataFrame:
-    """For each ``family``, its number of ``sets`` and into how many ``blocks`` they are dealt."""
-    blocks = F.ceil(F.least(F.sum(F.size("shingles")) / block_shingles, F.count("*") / _MIN_SETS_PER_BLOCK))
-    return members.groupBy("family").agg(F.count("*").alias("sets"), blocks.alias("blocks"))
+def block_counts(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """For each ``family``: into how many ``blocks`` its ``sets`` are dealt, their ``least`` size, and their ``reach``.
+
+    The reach is the greatest size that a similar set can have, even if it has all the shingles that a member shares.
+    """
+    shared = F.size("shingles").cast("long")
+    return summarize(
+        members,
+        ["family"],
+        blocks=F.ceil(F.least(F.sum(shared) / block_shingles, F.count("*") / _MIN_SETS_PER_BLOCK)),
+        sets=F.count("*"),
+        least=F.min("size"),
+        reach=F.max(F.floor((100 + percent) * shared / percent) - F.col("size")),
+    )
 
 
 def with_blocks(pairs: DataFrame, families: DataFrame) -> DataFrame:
-    """Pairs of families, ``one`` and ``other``, as their ``block_counts``: the ``larger`` and the ``smaller``."""
+    """Pairs of families, ``one`` and ``other``, that reach each other, as ``larger`` and ``smaller`` block counts."""
+    counts = F.struct("blocks", "sets", "least", "reach", "family").alias("counts")
     for side in ("one", "other"):
-        counts = families.select(F.col("family").alias(side), F.struct("blocks", "sets", "family").alias("counts"))
-        pairs = pairs.join(counts, side).withColumn(side, F.col("counts")).drop("counts")
-    sides = F.greatest("one", "other").alias("larger"), F.least("one", "other").alias("smaller")
-    return pairs.where("one != other OR one.sets > 1").select(*sides)
+        pairs = pairs.join(families.select(F.col("family").alias(side), counts), side)
+        pairs = pairs.withColumn(side, F.col("counts")).drop("counts")
+    meeting = pairs.where("one.least <= other.reach AND other.least <= one.reach AND (one != other OR one.sets > 1)")
+    return meeting.select(F.greatest("one", "other").alias("larger"), F.least("one", "other").alias("smaller"))
 
 
 def tile_links(
@@ -72,7 +85,7 @@ def tile_links(
     )
     for side in ("left", "right"):
         key = [f"{side}_family", f"{side}_block"]
-        tiles = tiles.join(blocks.toDF(*key, side), key)
+        tiles = join_on(tiles, blocks.toDF(*key, side), key, "inner")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
