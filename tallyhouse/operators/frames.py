@@ -53,7 +53,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     Both sides are shuffled for it, even one that was just grouped by these keys. Only then can adaptive execution
     split a key that very many rows share.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
+    prefix = "_right_"
+    while any(name.lower().startswith(prefix) for name in left.columns):
+        prefix = f"_{prefix}"
+    renamed = {key: f"{prefix}{key}" for key in keys}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
