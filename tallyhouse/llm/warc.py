@@ -10,13 +10,11 @@ Payloads are shuffled once. Revisits are worked out on their digests.
 
 import hashlib
 import io
-import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -67,7 +65,7 @@ def write_archives(
     Of pages with equal payloads of ``revisit_from_bytes`` or more, the one with the least id is a response and the
     others revisit it. A shard has about ``shard_bytes`` before compression. A file has at most ``file_bytes``, unless
     one record is larger. ``folder`` must be open to PyArrow on all executors and hold no finished archive; a run that
-    broke off can be repeated into it.
+    broke off can be repeated into it with the same pages.
 
     Null html is an empty payload. Null ids and URLs are read back as null, and a null id is the last choice for a
     response; ties go by URL. Signs that a URI can't hold are percent-encoded. A repeated row gets a record of its own,
@@ -145,10 +143,24 @@ def _write_shards(
                     stream.write(member)
                     digest.update(member)
                     size, records, member = size + len(member), records + 1, next(members, None)
-            file_system.move(temporary, f"{path}/{name}")
+            _publish(file_system, temporary, f"{path}/{name}", digest.digest())
             yield pa.record_batch([[name], [records], [size], [digest.hexdigest()]], schema=_MANIFEST)
 
 
+def _publish(file_system: fs.FileSystem, temporary: str, final: str, sha256: bytes) -> None:
+    """Give a finished file its name. An earlier attempt may have done so, but no other file is ever replaced."""
+    if file_system.get_file_info(final).type == fs.FileType.NotFound:
+        file_system.move(temporary, final)
+        return
+    file_system.delete_file(temporary)
+    digest = hashlib.sha256()
+    with file_system.open_input_stream(final, compression=None) as stream:
+        while chunk := stream.read(SLICE_BYTES):
+            digest.update(chunk)
+    if digest.digest() != sha256:
+        raise FileExistsError(f"{final} is there already, with other records")
+
+
 def _members(rows: Iterator[dict], date: str) -> Iterator[bytes]:
     """The compressed records of sorted pages and notes."""
     for (page_id, url, _), own_rows in groupby(rows, itemgetter(*_RECORD_KEY)):
@@ -184,6 +196,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(uri).scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(uri.removeprefix("file:"))
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri)

@@ -1,4 +1,3 @@
-import gzip
 import hashlib
 import zlib
 
@@ -87,15 +86,25 @@ def test_no_pages_give_an_empty_archive_that_is_never_replaced(spark, tmp_path):
 
 
 def test_a_broken_run_is_not_read_and_can_be_repeated(spark, tmp_path):
-    # Leftovers of a lost executor, made up for the test.
-    for name in ("pages-00000-00000.warc.gz", "pages-00007-00000.warc.gz", "_pages-00000-00000.warc.gz.1.open"):
-        (tmp_path / name).write_bytes(gzip.compress(b"WARC/1.1\r\n"))
+    write_archives(pages(spark, PAGES), str(tmp_path), **SMALL)
+    files = contents(tmp_path)
+    # As if an executor had been lost within a file, and the job after it.
+    (tmp_path / "manifest" / "_SUCCESS").unlink()
+    (tmp_path / min(files)).rename(tmp_path / f"_{min(files)}.open")
     with pytest.raises(FileNotFoundError):
         read_archives(spark, str(tmp_path))
-    write_archives(pages(spark, PAGES), str(tmp_path))
+    write_archives(pages(spark, PAGES), str(tmp_path), **SMALL)
+    assert contents(tmp_path) == files | {f"_{min(files)}.open": files[min(files)]}
     assert read_archives(spark, str(tmp_path)).count() == len(PAGES)
 
 
+def test_another_file_of_the_same_name_is_not_replaced(spark, tmp_path):
+    (tmp_path / "pages-00000-00000.warc.gz").write_bytes(b"keep me")
+    with pytest.raises(Exception, match="with other records"):
+        write_archives(pages(spark, PAGES), str(tmp_path))
+    assert list(contents(tmp_path).values()) == [b"keep me"]
+
+
 def test_a_shortened_file_fails_the_read(spark, tmp_path):
     path = tmp_path / write_archives(pages(spark, PAGES), str(tmp_path)).first().file
     path.write_bytes(path.read_bytes()[:-9])
