@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import list_array, per_row, per_slice, slices, struct_array
@@ -60,8 +60,7 @@ def remove_repeated_passages(
     keys = {"id_hash": F.hash("doc_id"), "text_hash": F.xxhash64(whole_text())}
     texts = docs.select(*[value.alias(name) for name, value in keys.items()], whole_text().alias("text"))
     with stored_steps(docs.sparkSession, "substring-dedup") as store:
-        spans = _duplicate_spans(texts, window, blocks_per_reference, store)
-        found = storage.checkpoint(spans.groupBy(*_KEY).agg(F.collect_set(F.struct("first", "length")).alias("spans")))
+        found = storage.checkpoint(_per_document(_duplicate_spans(texts, window, blocks_per_reference, store)))
 
     def result(own: Column) -> Column:
         return per_row(_cut, _RESULT_TYPE, whole_text(), F.isnull("text"), own["spans"])
@@ -101,6 +100,22 @@ def _duplicate_spans(texts: DataFrame, window: int, blocks_per_reference: int, s
     return union_all(spans.select(*_PLACE) for spans in (copied, parsed.where("digest IS NULL"), across_parts))
 
 
+def _per_document(spans: DataFrame) -> DataFrame:
+    """The ``spans`` of each document in one row, after those that overlap are joined."""
+    in_order = Window.partitionBy(*_KEY).orderBy("first", "length")
+    stop = F.col("first") + F.col("length")
+    reached = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.distinct()
+        .withColumn("follows_gap", F.col("first") > reached)
+        .withColumn("passage", F.count_if("follows_gap").over(in_order))
+        .groupBy(*_KEY, "passage")
+        .agg(F.struct(F.min("first").alias("first"), (F.max(stop) - F.min("first")).alias("length")).alias("span"))
+        .groupBy(*_KEY)
+        .agg(F.collect_list("span").alias("spans"))
+    )
+
+
 def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).count().where("count > 1")
 

@@ -67,6 +67,7 @@ def test_odd_rows(spark):
         *[(3, short, short)] * 2,
         (None, None, None),
         (4, "", ""),
+        (5, "la " * 200_000, ""),
     ]
     cut = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, expected string")).collect()
     assert len(cut) == len(rows) and all(row.text == row.expected for row in cut)
