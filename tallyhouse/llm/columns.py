@@ -1,6 +1,5 @@
 """Add results to a table of documents, whatever its other columns are called."""
 
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +13,17 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
-def spare_name() -> str:
-    """A column name that no table has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(docs: DataFrame, purpose: str) -> str:
+    """A name for a working column that ``docs`` does not have, in any case."""
+    name, taken = f"_{purpose}", {name.lower() for name in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """``docs`` with the fields of a struct as columns, in place of any that have their names."""
-    spare = spare_name()
+    spare = spare_name(docs, "result")
     rows = docs.withColumn(spare, result)
     return rows.withColumns({name: F.col(spare)[name] for name in rows.schema[spare].dataType.names}).drop(spare)
 
@@ -33,7 +35,7 @@ def with_findings(
 
     ``keys`` says how each key column of ``findings`` follows from a document. Null matches null.
     """
-    names, found = {key: spare_name() for key in keys}, spare_name()
+    names, found = {key: spare_name(docs, key) for key in keys}, spare_name(docs, "found")
     keyed = docs.withColumns({names[key]: value for key, value in keys.items()})
     rest = F.struct(*[name for name in findings.columns if name not in keys])
     packed = findings.select(*keys, rest.alias(found)).withColumnsRenamed(names)

@@ -75,7 +75,7 @@ def drop_near_copies(
 
     Null ids come last, and of rows that tie, one stays. Rows without words are linked with nothing and all stay.
     """
-    digest, place = spare_name(), spare_name()
+    digest, place = spare_name(docs, "digest"), spare_name(docs, "place")
     groups = _groups(docs, shingle_words, percent, block_shingles)
     firsts = groups.where("is_first").select(F.col("digest").alias(digest))
     # Spark applies the limit within each task first, so a much copied text does not meet in one.

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted language of every document. A quarter is ``held_out`` of the fit, to judge it by."""
+    """The predicted language of every document. A quarter is ``held_out`` of the fit, to measure it by."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _fold(4, 2).alias("held_out"))
     identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")

@@ -89,7 +89,7 @@ class ToxicityModel(NamedTuple):
     log_odds: float
     mean_words: float
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def score(self, texts: pa.Array) -> pa.Array:
         """The margin of each text, and the chance that a text of mean length with this margin is toxic."""
         words = Words.folded(texts)
         trigrams, places = np.unique(self.symbols.trigrams(words), return_inverse=True)
@@ -151,7 +151,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = share(docs.sparkSession, model)
     returns = "struct<score: double, predicted: int, margin: double>"
-    return with_fields(docs, per_row(lambda texts: shared.value.judge(texts), returns, whole_text()))
+    return with_fields(docs, per_row(lambda texts: shared.value.score(texts), returns, whole_text()))
 
 
 class _Tally(NamedTuple):

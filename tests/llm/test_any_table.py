@@ -29,6 +29,7 @@ OPERATORS = {
     "fingerprint": lambda docs, _: with_fingerprints(docs),
 }
 WORKING_NAMES = ["digest", "size", "first", "spans", "count", "key", "draw", "is_toxic", "text_hash", "a.b", "row"]
+WORKING_NAMES += ["_RESULT", "_result_", "_found", "_digest", "_right__digest_", "_right__id_hash"]
 TEXTS = [None, "", " \n", "\0", "🙂", text(prose(1, 50))]
 
 
