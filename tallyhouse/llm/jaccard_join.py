@@ -192,15 +192,17 @@ def _roots(members: DataFrame, percent: int, block_shingles: int, store: Store)
 
     unfinished = pairs.where("smaller.blocks > 1").selectExpr("larger.family AS one", "smaller.family AS other")
     if not unfinished.isEmpty():
-        members, pairs = _still_apart(members, unfinished, stars, store)
+        members, pairs = _still_apart(members, unfinished, stars, block_shingles, store)
         families = store(block_counts(members, percent, block_shingles))
         links = tile_links(members, families, with_blocks(pairs, families), all_partners, percent)
         stars = connect(store(stars.union(links)), store)
     return stars.withColumnRenamed("node", "text_no")
 
 
-def _still_apart(members: DataFrame, pairs: DataFrame, stars: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Split each paired family into its largest component and the rest, and pair the parts that are not connected.
+def _still_apart(
+    members: DataFrame, pairs: DataFrame, stars: DataFrame, block_shingles: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Split each paired family into its large components and the rest, and pair the parts that are not connected.
 
     The parts are also cut into narrow size bands, so that texts which merely share a passage are out of reach.
     """
@@ -210,14 +212,10 @@ def _still_apart(members: DataFrame, pairs: DataFrame, stars: DataFrame, store:
         .join(stars.withColumnRenamed("node", "text_no"), "text_no", "left")
         .withColumn("label", F.coalesce("root", "text_no"))
     )
-    sizes = labelled.groupBy("family", "label").count()
-    largest = sizes.groupBy("family").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    core = F.when(F.col("label") == F.col("largest"), F.col("label"))
-    band = F.floor(F.log(_NARROW_BAND_RATIO, "size"))
-    split = store(
-        labelled.join(store(largest), "family")
-        .withColumns({"core": core, "whole": F.col("family"), "family": F.xxhash64("family", core, band)})
-    )
+    core = F.when(2 * F.sum(F.size("shingles")) >= block_shingles, F.col("label")).alias("core")
+    cores = store(labelled.groupBy("family", "label").agg(core))
+    part = F.xxhash64("family", "core", F.floor(F.log(_NARROW_BAND_RATIO, "size")))
+    split = store(labelled.join(cores, ["family", "label"]).withColumns({"whole": F.col("family"), "family": part}))
     parts = split.select("whole", F.struct("family", "core").alias("part")).distinct()
     for side in ("one", "other"):
         pairs = pairs.join(parts.toDF(side, f"{side}_part"), side)
