@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 # Working arrays take some tens of bytes per byte of text, and are quickest while they fit the CPU's cache.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session names a size itself.
+
+    By default it fills 64 MB, which each task then holds several times over, outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
 
 def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of items whose sizes add up to ``budget`` at most, plus the last item of the run."""
@@ -59,6 +70,7 @@ def list_array(owners: np.ndarray, values: pa.Array | np.ndarray, rows: int) ->
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size, with its class. A worker keeps its copy from task to task."""
+    prefer_small_batches(spark)
     return spark.sparkContext.broadcast(_WithCode(model))
 
 

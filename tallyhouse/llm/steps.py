@@ -6,6 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.llm.batches import prefer_small_batches
 from tallyhouse.sources import storage
 
 Store = Callable[[DataFrame], DataFrame]
@@ -20,6 +21,7 @@ def stored_steps(spark: SparkSession, purpose: str) -> Iterator[Store]:
     Nothing reads a step's shuffles once its table is written, so Spark is told to free them right then.
     What must outlast the block goes through ``storage.checkpoint``.
     """
+    prefer_small_batches(spark)
     numbers, earlier = count(), spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
