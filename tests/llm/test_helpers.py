@@ -1,5 +1,6 @@
 import random
 import re
+import uuid
 from bisect import bisect_left
 
 import numpy as np
@@ -69,6 +70,7 @@ def test_components_of_a_path_and_a_star(spark):
 
 
 def test_only_the_last_table_of_stages_stays(spark):
-    result = stored_in_turn(spark.range(3), [lambda rows: rows.selectExpr("id * 2 AS id")] * 3, "doubling")
+    purpose = uuid.uuid4().hex
+    result = stored_in_turn(spark.range(3), [lambda rows: rows.selectExpr("id * 2 AS id")] * 3, purpose)
     assert sorted(result.collect()) == [(0,), (8,), (16,)]
-    assert len(storage.matching(spark, storage.shared_folder(spark), "*-doubling-*")) == 1
+    assert len(storage.matching(spark, storage.shared_folder(spark), f"*{purpose}*")) == 1
