@@ -8,4 +8,4 @@
 ``queries``    one ``(spark, data_dir)`` entry point per report or job
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

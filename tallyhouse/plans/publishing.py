@@ -38,7 +38,9 @@ REPORT_SHEETS = {
 
 FORECAST_CHART = "forecast_product_lines"
 _MONTHLY, _FORECAST = "monthly_product_sales", "forecast_results"
-_EXACT = "decimal(38,8)"
+
+# The summary has amounts and days in one column. In CSV each is spelled just as in the sheet of indicators.
+_SUMMARY_TYPES = {"csv": "string", "parquet": "decimal(38,8)"}
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ class Publisher:
             "dashboard", list(REPORT_SHEETS), lambda sheet: self._sorted_report(REPORT_SHEETS[sheet])
         )
         indicators = next(sheet.rows for sheet in sheets if REPORT_SHEETS[sheet.name] == "working_capital_kpis")
-        return [self._write("dashboard", SUMMARY_SHEET, executive_summary(indicators, _EXACT)), *sheets]
+        summary = executive_summary(indicators, _SUMMARY_TYPES[self._file_format])
+        return [self._write("dashboard", SUMMARY_SHEET, summary), *sheets]
 
     def charts(self) -> list[Published]:
         """Write the points of each chart to ``charts/``, in plotting order."""

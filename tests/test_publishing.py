@@ -115,9 +115,8 @@ def test_dashboard_and_charts_show_the_published_reports(root):
     output_dir = root / "out" / "sample"
     (indicators,) = records(output_dir / "tables/working_capital_kpis")
     summary = {row["metric"]: row["value"] for row in records(output_dir / "dashboard/Executive_Summary")}
-    cycle_days = Decimal(indicators["cash_conversion_cycle_days"])
-    assert Decimal(summary["Cash Conversion Cycle"]) == round(cycle_days, 8)
-    assert Decimal(summary["Revenue IDR"]) == Decimal(indicators["revenue_idr"])
+    assert summary["Cash Conversion Cycle"] == indicators["cash_conversion_cycle_days"]
+    assert summary["Revenue IDR"] == indicators["revenue_idr"] == f"{Decimal(indicators['revenue_idr']):.4f}"
     assert summary["Estimated COGS IDR"] == indicators["cogs_idr"]
     for sheet, report in REPORT_SHEETS.items():
         assert records(output_dir / "dashboard" / sheet) == records(output_dir / "tables" / report)
