@@ -23,7 +23,9 @@ EDITS_TYPE = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
 _TREE = pa.struct({"characters": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _COUNTED = pa.struct({"token_tree": _TREE, "n_tokens": pa.int64()})
-_EDITED = pa.struct([*_COUNTED, ("text", pa.string()), ("n_tokens_before", pa.int64()), ("n_reencoded_chars", pa.int64())])
+_EDITED = pa.struct(
+    [*_COUNTED, ("text", pa.string()), ("n_tokens_before", pa.int64()), ("n_reencoded_chars", pa.int64())]
+)
 
 
 class TokenTree:
@@ -80,7 +82,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         return pa.array([_counted(TokenTree.of(text, shared.value)) for text in texts.to_pylist()], _COUNTED)
 
-    return with_fields(docs, per_row(count, from_arrow_type(_COUNTED).simpleString(), whole_text()))
+    return with_fields(docs, per_row(count, _spelled(_COUNTED), whole_text()))
 
 
 def apply_edits(docs: DataFrame, edits: Column, vocabulary: Vocabulary) -> DataFrame:
