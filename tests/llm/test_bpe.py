@@ -11,6 +11,8 @@ from tallyhouse.llm.queries import encoded_documents, read_table
 from tests.llm.corpus import documents, in_order, prose, text
 
 TRICKY_TEXTS = st.text("aehlst' \n\t\x1c\x85\xa00.é中🙂", max_size=60)
+# The two libraries know different versions of Unicode, so code points that Python takes for unassigned are left out.
+ANY_TEXTS = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
 
 
 def ids_of(vocabulary, sample):
@@ -18,7 +20,7 @@ def ids_of(vocabulary, sample):
 
 
 @settings(deadline=None, max_examples=300)
-@given(TRICKY_TEXTS | st.text(st.characters(max_codepoint=0x7FF)))
+@given(TRICKY_TEXTS | ANY_TEXTS)
 def test_ids_equal_those_of_tiktoken(vocabulary, tiktoken_ids, sample):
     assert ids_of(vocabulary, sample) == tiktoken_ids(sample)
 
