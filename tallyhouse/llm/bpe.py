@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,11 @@ class Vocabulary:
         parts = tokens.take(pc.index_in(ids.flatten(), known_ids))
         return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), parts), b"")
 
+    @cached_property
+    def checksum(self) -> int:
+        """A hash of all tokens and their ranks."""
+        return xxhash.xxh3_64_intdigest(ascii(sorted(self.ranks.items())).encode())
+
     @cached_property
     def _table(self) -> tuple[pa.Array, pa.Array]:
         return pa.array(self.ranks.values(), pa.int32()), pa.array(token.encode("latin-1") for token in self.ranks)

@@ -2,7 +2,8 @@
 
 A document carries a segment tree. Its leaves are runs of whole pre-tokens, with their characters and tokens, and
 every other node holds the sums below it. An edit finds its leaves by the character sums, encodes those alone and
-corrects the sums above them. The tree is an ordinary column, so it can be stored and edited in a later job.
+corrects the sums above them. The tree is an ordinary column, so it can be stored and edited in a later job. Its seal,
+a hash of the text and the vocabulary, shows whether it still belongs to them.
 
 Both steps are one pass without a shuffle.
 """
@@ -10,6 +11,7 @@ Both steps are one pass without a shuffle.
 from collections.abc import Sequence
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,7 +23,7 @@ from tallyhouse.llm.columns import whole_text, with_fields
 LEAF_CHARACTERS = 256
 EDITS_TYPE = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
-_TREE = pa.struct({"characters": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
+_TREE = pa.struct({"characters": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32()), "seal": pa.binary()})
 _COUNTED = pa.struct({"token_tree": _TREE, "n_tokens": pa.int64()})
 _EDITED = pa.struct(
     [*_COUNTED, ("text", pa.string()), ("n_tokens_before", pa.int64()), ("n_reencoded_chars", pa.int64())]
@@ -80,7 +82,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(docs.sparkSession, vocabulary)
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([_counted(TokenTree.of(text, shared.value)) for text in texts.to_pylist()], _COUNTED)
+        counted = [_counted(TokenTree.of(text, shared.value), text, shared.value) for text in texts.to_pylist()]
+        return pa.array(counted, _COUNTED)
 
     return with_fields(docs, per_row(count, _spelled(_COUNTED), whole_text()))
 
@@ -90,7 +93,7 @@ def apply_edits(docs: DataFrame, edits: Column, vocabulary: Vocabulary) -> DataF
 
     ``edits`` is of ``EDITS_TYPE``. Each replaces ``length`` code points from ``start``, counted from 0, in the text
     as the edits before it left it. Ranges are cut to the text. A null list, edit or start changes nothing, and a null
-    length, replacement or text is empty. A document without a tree, or with one for a text of another length, is
+    length, replacement or text is empty. A document without a tree, or with one of another text or vocabulary, is
     counted first, in the same pass.
     """
     shared = share(docs.sparkSession, vocabulary)
@@ -104,8 +107,8 @@ def apply_edits(docs: DataFrame, edits: Column, vocabulary: Vocabulary) -> DataF
 
 
 def _edited(text: str, stored: dict | None, edits: list[dict | None] | None, vocabulary: Vocabulary) -> dict:
-    fits = stored and stored["characters"][1] == len(text)
-    tree = TokenTree(**stored) if fits else TokenTree.of(text, vocabulary)
+    fits = stored and stored["seal"] == _seal(text, vocabulary)
+    tree = TokenTree(stored["characters"], stored["tokens"]) if fits else TokenTree.of(text, vocabulary)
     before, encoded = tree.tokens[1], 0
     for edit in edits or []:
         if edit and edit["start"] is not None:
@@ -114,15 +117,19 @@ def _edited(text: str, stored: dict | None, edits: list[dict | None] | None, voc
             new = edit["replacement"] or ""
             encoded += tree.replace(text, start, end, new, vocabulary)
             text = text[:start] + new + text[end:]
-    return _counted(tree) | {"text": text, "n_tokens_before": before, "n_reencoded_chars": encoded}
+    return _counted(tree, text, vocabulary) | {"text": text, "n_tokens_before": before, "n_reencoded_chars": encoded}
 
 
 def _spelled(kind: pa.DataType) -> str:
     return from_arrow_type(kind).simpleString()
 
 
-def _counted(tree: TokenTree) -> dict:
-    return {"token_tree": vars(tree), "n_tokens": tree.tokens[1]}
+def _counted(tree: TokenTree, text: str, vocabulary: Vocabulary) -> dict:
+    return {"token_tree": vars(tree) | {"seal": _seal(text, vocabulary)}, "n_tokens": tree.tokens[1]}
+
+
+def _seal(text: str, vocabulary: Vocabulary) -> bytes:
+    return xxhash.xxh3_64_digest(text.encode(), seed=vocabulary.checksum)
 
 
 def _sums(leaves: Sequence[int]) -> list[int]:

@@ -1,7 +1,9 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bpe import Vocabulary
 from tallyhouse.llm.token_counts import EDITS_TYPE, TokenTree, apply_edits, count_tokens
 from tests.llm.corpus import documents, in_order, prose, text
 
@@ -44,11 +46,24 @@ def test_odd_edits(spark, vocabulary, tiktoken_ids):
     assert [(row.text, row.n_tokens) for row in rows] == [(after, len(tiktoken_ids(after))) for *_, after in cases]
 
 
-def test_a_tree_of_another_text_is_built_anew(spark, vocabulary):
-    stale = count_tokens(documents(spark, ["one"]), vocabulary).withColumn("text", F.lit("one two three"))
+@pytest.mark.parametrize("earlier", ["one", "a b c d e f g"])
+def test_a_tree_of_another_text_is_built_anew(spark, vocabulary, earlier):
+    stale = count_tokens(documents(spark, [earlier]), vocabulary).withColumn("text", F.lit("one two three"))
     assert apply_edits(stale, F.lit(None), vocabulary).first().n_tokens == 3
 
 
+def test_a_tree_of_another_vocabulary_is_built_anew(spark, vocabulary):
+    single_bytes = Vocabulary({bytes([byte]): byte for byte in range(256)})
+    stale = count_tokens(documents(spark, ["one two three"]), single_bytes)
+    assert apply_edits(stale, F.lit(None), vocabulary).first().n_tokens == 3
+
+
+def test_an_edited_tree_is_used_as_it_is(spark, vocabulary):
+    edited = apply_edits(documents(spark, ["one"]), F.expr("array(struct(3, 0, ' two'))"), vocabulary)
+    marked = edited.withColumn("token_tree", F.col("token_tree").withField("tokens", F.lit([0, 99])))
+    assert apply_edits(marked, F.lit(None), vocabulary).first().n_tokens == 99
+
+
 def test_counting_and_editing_in_one_pass(spark, vocabulary):
     docs = documents(spark, ["one two three"]).withColumn("token_tree", F.lit("no tree"))
     row = apply_edits(docs, F.expr("array(struct(3, 4, ''))"), vocabulary).first()
