@@ -10,11 +10,13 @@ Payloads are shuffled once. Revisits are worked out on their digests.
 
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -98,7 +100,8 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``file`` of a finished archive, with its ``records``, ``bytes`` and ``sha256``."""
     if not storage.exists(spark, f"{folder}/manifest/_SUCCESS"):
         raise FileNotFoundError(f"{folder} holds no finished archive")
-    return spark.read.schema(from_arrow_schema(_MANIFEST)).json(f"{folder}/manifest", mode="FAILFAST").distinct()
+    reader = spark.read.schema(from_arrow_schema(_MANIFEST))
+    return reader.json(f"{storage.literal(folder)}/manifest", mode="FAILFAST").distinct()
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +199,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The folder that Hadoop spells so. Its paths are not percent-encoded, and it has schemes of its own for S3."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))

@@ -1,9 +1,11 @@
 import hashlib
 import zlib
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
+from tallyhouse.llm import warc
 from tallyhouse.llm.cross_checks import ARCHIVED_PAGES
 from tallyhouse.llm.queries import archived_pages
 from tallyhouse.llm.warc import read_archives, write_archives
@@ -114,3 +116,18 @@ def test_a_shortened_file_fails_the_read(spark, tmp_path):
 
 def test_all_pages_equal_sql(spark, medium_dir):
     assert_matches_statement(archived_pages(spark, medium_dir), medium_dir, ARCHIVED_PAGES)
+
+
+def test_a_folder_name_is_no_pattern(spark, tmp_path):
+    folder = f"{tmp_path}/crawl [1] 100%"
+    assert write_archives(pages(spark, PAGES[:3]), folder).count() == 1
+    assert [record.page_id for record in read_archives(spark, folder).collect()] == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("in_spark", "in_pyarrow"),
+    [("s3a://bucket/crawl 1", "s3://bucket/crawl%201"), ("hdfs://name:8020/5%?", "hdfs://name:8020/5%25%3F")],
+)
+def test_remote_folders_are_spelled_for_pyarrow(monkeypatch, in_spark, in_pyarrow):
+    monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=str)))
+    assert warc._open_folder(in_spark) == in_pyarrow
