@@ -9,6 +9,7 @@ Both directions are one pass without a shuffle. Only the vocabulary is broadcast
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from itertools import pairwise
@@ -31,7 +32,18 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pieces that are encoded separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points of letters and digits that are newer than the Unicode tables of tiktoken 0.14, which takes them for signs.
+_NEWER_CODE_POINTS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+    1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER = re.sub(r"(\w+)\s*", lambda number: chr(int(number[1], 16)), _NEWER_CODE_POINTS)
+
 _PIECES = regex.compile(SPLIT_PATTERN)
+_PIECES_WITH_NEWER = regex.compile(re.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{_NEWER}]]", SPLIT_PATTERN), regex.V1)
+# One wide range comes first, since that is much quicker to scan for.
+_ANY_NEWER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
 _END_OF_WORD = regex.compile(r"\S(?=\s)")
 # What a worker remembers: the ids of so many pieces, and for so many tokens whether so many others may follow.
 _REMEMBERED_PIECES, _LEADING_TOKENS, _FOLLOWERS = 1 << 19, 1 << 13, 1 << 9
@@ -57,11 +69,11 @@ class Vocabulary:
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
         ids_of = self._piece_ids.__getitem__
-        return b"".join(b"".join(map(ids_of, _PIECES.findall(part))) for part in independent_parts(text, SLICE_BYTES))
+        return b"".join(b"".join(map(ids_of, _pieces(part))) for part in independent_parts(text, SLICE_BYTES))
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
-        return len(b"".join(map(self._piece_ids.__getitem__, _PIECES.findall(text)))) // 4
+        return len(b"".join(map(self._piece_ids.__getitem__, _pieces(text)))) // 4
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if one of them is null or unknown."""
@@ -130,6 +142,11 @@ class _PieceEncoder:
         return tokens[1:]
 
 
+def _pieces(text: str) -> list[str]:
+    """The matches of the split pattern. Only a text with newer code points needs the slower form of it."""
+    return (_PIECES_WITH_NEWER if _ANY_NEWER.search(text) else _PIECES).findall(text)
+
+
 def _merged(piece: str, ranks: Mapping[str, int]) -> list[str]:
     """The definition of BPE: join the neighbours that give the lowest rank, leftmost first, while there are any."""
     parts = list(piece)

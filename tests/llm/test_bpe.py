@@ -1,7 +1,10 @@
 import hashlib
 import struct
+import sys
+import unicodedata
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +14,7 @@ from tallyhouse.llm.queries import encoded_documents, read_table
 from tests.llm.corpus import documents, in_order, prose, text
 
 TRICKY_TEXTS = st.text("aehlst' \n\t\x1c\x85\xa00.é中🙂", max_size=60)
-# The two libraries know different versions of Unicode, so code points that Python takes for unassigned are left out.
-ANY_TEXTS = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
+ANY_TEXTS = st.text(st.characters(exclude_categories=["Cs"]))
 
 
 def ids_of(vocabulary, sample):
@@ -25,6 +27,12 @@ def test_ids_equal_those_of_tiktoken(vocabulary, tiktoken_ids, sample):
     assert ids_of(vocabulary, sample) == tiktoken_ids(sample)
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_tiktoken(vocabulary, tiktoken_ids):
+    unassigned = "".join(sign for sign in map(chr, range(sys.maxunicode)) if unicodedata.category(sign) == "Cn")
+    samples = [f"a {sign}'s" for sign in regex.findall(r"[\p{L}\p{N}]", unassigned)]
+    assert [sample for sample in samples if ids_of(vocabulary, sample) != tiktoken_ids(sample)] == []
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab"), min_size=5))
 def test_any_ranks_give_the_exact_merges(tokens, samples):
