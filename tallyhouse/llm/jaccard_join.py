@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import list_array, per_slice
 from tallyhouse.llm.columns import spare_name, whole_text, with_findings
 from tallyhouse.llm.components import connect
-from tallyhouse.llm.jaccard_tiles import block_counts, tile_links, with_blocks
+from tallyhouse.llm.jaccard_tiles import block_counts, tile_link_counts, tile_links, with_blocks
 from tallyhouse.llm.steps import Store, stored_steps
 from tallyhouse.llm.words import BLANKS, Words
 from tallyhouse.operators.frames import join_on
@@ -46,6 +46,7 @@ def group_near_copies(
     shingle_words: int = SHINGLE_WORDS,
     percent: int = MIN_PERCENT,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the least ``doc_id`` that links lead to, the document's own included.
 
@@ -53,15 +54,19 @@ def group_near_copies(
     or its whole word sequence if that is shorter. Two texts are linked if their sets' intersection is at least
     ``percent`` of their union. ``block_shingles`` sizes the tiles and does not change the result.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row is linked with. Copies cost nothing
+    more, but any two distinct near copies must then be compared, so the work grows with the square of a group.
+
     A text that is null or has no words has 0 shingles and no links. Every row is a document, also a repeated one.
     A null id takes part in links but names no component, so a component of null ids alone is null. No rows give none.
     """
 
     def result(found: Column) -> Column:
         component = F.coalesce(found["component_id"], "doc_id").alias("component_id")
-        return F.struct(F.coalesce(found["size"], F.lit(0)).alias("n_shingles"), component)
+        links = [F.coalesce(found["links"], F.lit(0)).alias("n_links")] if count_links else []
+        return F.struct(F.coalesce(found["size"], F.lit(0)).alias("n_shingles"), component, *links)
 
-    groups = _groups(docs, shingle_words, percent, block_shingles)
+    groups = _groups(docs, shingle_words, percent, block_shingles, count_links)
     return with_findings(docs, {"digest": _digest()}, groups.drop("is_first"), result)
 
 
@@ -85,8 +90,10 @@ def drop_near_copies(
     return kept.drop(digest, place).union(docs.where(~_has_words()))
 
 
-def _groups(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
-    """Per distinct text with words: ``digest``, ``size``, ``component_id`` and whether it ``is_first`` there."""
+def _groups(
+    docs: DataFrame, shingle_words: int, percent: int, block_shingles: int, count_links: bool = False
+) -> DataFrame:
+    """Per distinct text with words: ``digest``, ``size``, ``component_id``, ``is_first`` there, and maybe ``links``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word or more, and percent must be from 1 to 100")
     with stored_steps(docs.sparkSession, "jaccard-join") as store:
@@ -94,11 +101,12 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, block_shingles: i
             docs.where(_has_words())
             .select(_digest().alias("digest"), "doc_id", whole_text().alias("text"))
             .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
+            .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("copies"))
             .withColumn("text_no", F.monotonically_increasing_id())
         )
         sets = store(_screened_sets(texts.select("text_no", "text"), shingle_words, percent, store))
-        roots = _roots(store(_shared_shingles(sets, percent)), percent, block_shingles, store)
+        members = store(_shared_shingles(sets, percent))
+        roots = _roots(members, percent, block_shingles, store)
 
         rank = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "digest")
         rooted = store(
@@ -108,9 +116,10 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, block_shingles: i
             .select(F.coalesce("root", "text_no").alias("root"), "size", rank.alias("rank"))
         )
         groups = join_on(rooted, rooted.groupBy("root").agg(F.min("rank").alias("first")), ["root"], "inner")
-        return storage.checkpoint(
-            groups.selectExpr("rank.digest", "size", "first.doc_id AS component_id", "rank = first AS is_first")
-        )
+        groups = groups.selectExpr("rank.digest", "size", "first.doc_id AS component_id", "rank = first AS is_first")
+        if count_links:
+            groups = groups.join(_links_per_text(texts, members, percent, block_shingles, store), "digest")
+        return storage.checkpoint(groups)
 
 
 def _screened_sets(texts: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
@@ -177,28 +186,37 @@ def _neighbours(members: DataFrame, percent: int) -> DataFrame:
 
 def _roots(members: DataFrame, percent: int, block_shingles: int, store: Store) -> DataFrame:
     """The ``root``, the least number in its component, of each ``text_no`` that is linked with a smaller one."""
-    is_one_family = F.col("larger") == F.col("smaller")
-
-    def one_partner(block: Column) -> Column:
-        parent = F.floor(block / _BLOCKS_PER_PARENT)
-        return F.array(F.when(is_one_family, parent).otherwise(block % F.col("smaller.blocks")))
-
-    def all_partners(block: Column) -> Column:
-        return F.sequence(F.lit(0), F.when(is_one_family, block).otherwise(F.col("smaller.blocks") - 1))
-
     families = store(block_counts(members, percent, block_shingles))
     pairs = store(with_blocks(_neighbours(members, percent), families))
-    stars = connect(store(tile_links(members, families, pairs, one_partner, percent)), store)
+    stars = connect(store(tile_links(members, families, pairs, _one_partner, percent)), store)
 
     unfinished = pairs.where("smaller.blocks > 1").selectExpr("larger.family AS one", "smaller.family AS other")
     if not unfinished.isEmpty():
         members, pairs = _still_apart(members, unfinished, stars, block_shingles, store)
         families = store(block_counts(members, percent, block_shingles))
-        links = tile_links(members, families, with_blocks(pairs, families), all_partners, percent)
+        links = tile_links(members, families, with_blocks(pairs, families), _all_partners, percent)
         stars = connect(store(stars.union(links)), store)
     return stars.withColumnRenamed("node", "text_no")
 
 
+def _links_per_text(texts: DataFrame, members: DataFrame, percent: int, block_shingles: int, store: Store) -> DataFrame:
+    """For each ``digest``, the ``links`` of one of its documents: to the other copies, and to all of similar texts."""
+    families = store(block_counts(members, percent, block_shingles))
+    pairs = store(with_blocks(_neighbours(members, percent), families))
+    weighted = members.join(texts.select("text_no", "copies"), "text_no")
+    counts = tile_link_counts(weighted, families, pairs, _all_partners, percent).withColumnRenamed("label", "text_no")
+    return texts.join(counts, "text_no", "left").selectExpr("digest", "copies - 1 + coalesce(links, 0) AS links")
+
+
+def _one_partner(block: Column) -> Column:
+    parent = F.floor(block / _BLOCKS_PER_PARENT)
+    return F.array(F.when(F.expr("larger = smaller"), parent).otherwise(block % F.col("smaller.blocks")))
+
+
+def _all_partners(block: Column) -> Column:
+    return F.sequence(F.lit(0), F.when(F.expr("larger = smaller"), block).otherwise(F.col("smaller.blocks") - 1))
+
+
 def _still_apart(
     members: DataFrame, pairs: DataFrame, stars: DataFrame, block_shingles: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,8 @@
 """Compare blocks of shingle sets with each other, tile by tile, and return links that span what is similar.
 
 A set is hashed into a bitmap. Each bit in which two bitmaps differ stands for a shingle that only one of the sets
-has, so counting those bits bounds the overlap from above. Only pairs that pass this bound and are not connected
-yet are intersected.
+has, so counting those bits bounds the overlap from above. Only pairs that pass this bound are intersected, and unless
+links are counted, only those that are not connected yet.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.words import ranges
 from tallyhouse.operators.frames import join_on, summarize
 
 _BITS_PER_SHINGLE = 4
@@ -20,12 +21,16 @@ _MIN_SETS_PER_BLOCK = 8
 
 
 class Block(NamedTuple):
-    """Sets with a label that is equal for connected ones, their full sizes, and their ascending shared shingles."""
+    """Sets with a label that is equal for connected ones, their full sizes, and their ascending shared shingles.
+
+    ``copies``, the number of documents behind each set, is there only where links are counted.
+    """
 
     labels: np.ndarray
     sizes: np.ndarray
     offsets: np.ndarray
     shingles: np.ndarray
+    copies: np.ndarray | None = None
 
     def member(self, number: int) -> np.ndarray:
         return self.shingles[self.offsets[number] : self.offsets[number + 1]]
@@ -71,7 +76,69 @@ def tile_links(
     For each of the pairs from ``with_blocks``, every block of the larger family makes a tile with its ``partners``
     among the blocks of the smaller.
     """
-    member = F.struct("label", "size", F.sort_array("shingles").alias("shingles"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = zip(_blocks(batch["left"]), _blocks(batch["right"]))
+            links = {link for left, right in sides for link in spanning_links(left, right, percent)}
+            nodes, roots = np.array(list(links), np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"node": nodes, "root": roots})
+
+    return _tiles(members, families, pairs, partners).mapInArrow(compare, "node bigint, root bigint").distinct()
+
+
+def tile_link_counts(
+    members: DataFrame, families: DataFrame, pairs: DataFrame, partners: Callable[[Column], Column], percent: int
+) -> DataFrame:
+    """For each ``label`` that has any, its ``links``: the ``copies`` of all other members that are similar to it.
+
+    Labels must be distinct, and ``partners`` must let any two blocks meet once. Pairs never leave their tile.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sides = zip(_blocks(batch["left"]), _blocks(batch["right"]))
+            labels, links = np.hstack([link_counts(left, right, percent) for left, right in sides])
+            yield pa.record_batch({"label": labels, "links": links})
+
+    counts = _tiles(members, families, pairs, partners, "copies").mapInArrow(count, "label bigint, links bigint")
+    return summarize(counts, ["label"], links=F.sum("links"))
+
+
+def spanning_links(left: Block, right: Block, percent: int) -> set[tuple[int, int]]:
+    """Each label that similar sets of the two blocks connect with a smaller one, and the least of those."""
+    labels = np.concatenate([left.labels, right.labels])
+    roots = labels.copy()
+    right_roots = roots[len(left.labels) :]
+    for one, (may_link, needed) in enumerate(_bounds(left, right, percent)):
+        for other in np.flatnonzero(may_link & (right_roots != roots[one])):
+            low, high = sorted((roots[one], right_roots[other]))
+            if low != high and np.count_nonzero(_is_in(left.member(one), right.member(other))) >= needed[other]:
+                roots[roots == high] = low
+    return {(label, root) for label, root in zip(labels.tolist(), roots.tolist()) if label != root}
+
+
+def link_counts(left: Block, right: Block, percent: int) -> np.ndarray:
+    """A row of labels and a row of counts, which add up to the copies that each label is similar to in this tile."""
+    is_one_block = left.labels[0] in right.labels
+    left_links, right_links = np.zeros_like(left.labels), np.zeros_like(right.labels)
+    lengths = np.diff(right.offsets)
+    for one, (may_link, needed) in enumerate(_bounds(left, right, percent)):
+        others = np.flatnonzero(may_link & (right.labels > left.labels[one]) if is_one_block else may_link)
+        is_common = _is_in(right.shingles[ranges(right.offsets[others], lengths[others])], left.member(one))
+        overlaps = np.bincount(np.repeat(others, lengths[others])[is_common], minlength=len(lengths))
+        is_linked = overlaps >= needed
+        left_links[one] = right.copies[is_linked].sum()
+        right_links[is_linked] += left.copies[one]
+    counts = np.array([np.append(left.labels, right.labels), np.append(left_links, right_links)])
+    return counts[:, counts[1] > 0]
+
+
+def _tiles(
+    members: DataFrame, families: DataFrame, pairs: DataFrame, partners: Callable[[Column], Column], *carried: str
+) -> DataFrame:
+    """The ``left`` and ``right`` block of each tile, as lists of members that also have the ``carried`` columns."""
+    member = F.struct("label", "size", *carried, F.sort_array("shingles").alias("shingles"))
     blocks = (
         members.join(families, "family")
         .groupBy("family", F.pmod(F.xxhash64("text_no"), "blocks").alias("block"))
@@ -86,44 +153,29 @@ def tile_links(
     for side in ("left", "right"):
         key = [f"{side}_family", f"{side}_block"]
         tiles = join_on(tiles, blocks.toDF(*key, side), key, "inner")
+    return tiles.select("left", "right")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = zip(_blocks(batch["left"]), _blocks(batch["right"]))
-            links = {link for left, right in sides for link in spanning_links(left, right, percent)}
-            nodes, roots = np.array(list(links), np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"node": nodes, "root": roots})
-
-    return tiles.select("left", "right").mapInArrow(compare, "node bigint, root bigint").distinct()
 
-
-def spanning_links(left: Block, right: Block, percent: int) -> set[tuple[int, int]]:
-    """Each label that similar sets of the two blocks connect with a smaller one, and the least of those."""
+def _bounds(left: Block, right: Block, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each left set, the right sets that its bitmap allows a link with, and the overlap that a link needs."""
     left_shared, right_shared = np.diff(left.offsets), np.diff(right.offsets)
     width = max(64, 1 << int(_BITS_PER_SHINGLE * max(left_shared.max(), right_shared.max()) - 1).bit_length())
     right_bitmaps = right.bitmaps(width)
-    labels = np.concatenate([left.labels, right.labels])
-    roots = labels.copy()
-    right_roots = roots[len(left.labels) :]
     for one, bitmap in enumerate(left.bitmaps(width)):
         differing = np.bitwise_count(right_bitmaps ^ bitmap).sum(axis=1, dtype=np.int64)
-        most = (left_shared[one] + right_shared - differing) // 2
         needed = -(-percent * (left.sizes[one] + right.sizes) // (100 + percent))
-        for other in np.flatnonzero((most >= needed) & (right_roots != roots[one])):
-            low, high = sorted((roots[one], right_roots[other]))
-            if low != high and _overlap(left.member(one), right.member(other)) >= needed[other]:
-                roots[roots == high] = low
-    return {(label, root) for label, root in zip(labels.tolist(), roots.tolist()) if label != root}
+        yield (left_shared[one] + right_shared - differing) // 2 >= needed, needed
 
 
-def _overlap(one: np.ndarray, other: np.ndarray) -> int:
-    """The size of the intersection of two ascending arrays."""
-    return np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+def _is_in(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
 
 
 def _blocks(lists: pa.ListArray) -> Iterator[Block]:
-    members = lists.values
-    labels, sizes, sets = members.field("label").to_numpy(), members.field("size").to_numpy(), members.field("shingles")
+    members = pa.RecordBatch.from_struct_array(lists.values)
+    labels, sizes, sets = members["label"].to_numpy(), members["size"].to_numpy(), members["shingles"]
     offsets, shingles, bounds = sets.offsets.to_numpy(), sets.values.to_numpy(), lists.offsets.to_numpy()
+    copies = members["copies"].to_numpy() if "copies" in members.schema.names else None
     for first, stop in zip(bounds, bounds[1:]):
-        yield Block(labels[first:stop], sizes[first:stop], offsets[first : stop + 1], shingles)
+        own_copies = None if copies is None else copies[first:stop]
+        yield Block(labels[first:stop], sizes[first:stop], offsets[first : stop + 1], shingles, own_copies)

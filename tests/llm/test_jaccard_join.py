@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -17,12 +18,13 @@ SETS = st.sets(st.integers(-4, 4).map(lambda value: 32 * value), min_size=1)
 
 def groups_by_brute_force(texts, width, percent):
     sets = [{tuple(words[first : first + width]) for first in range(max(len(words) - width, 0) + 1)} for words in texts]
-    groups = list(range(len(sets)))
+    groups, links = list(range(len(sets))), Counter()
     for one, other in combinations(range(len(sets)), 2):
         if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
             low, high = sorted((groups[one], groups[other]))
             groups = [low if group == high else group for group in groups]
-    return list(zip(map(len, sets), groups))
+            links.update((one, other))
+    return [(len(own), groups[number], links[number]) for number, own in enumerate(sets)]
 
 
 @settings(deadline=None)
@@ -37,7 +39,7 @@ def test_colliding_bitmaps_never_change_a_decision(one, other, percent):
 
 
 @pytest.mark.parametrize(("width", "percent", "block_shingles"), [(5, 80, 30000), (5, 80, 1), (2, 60, 1), (3, 100, 9)])
-def test_groups_equal_those_of_comparing_all_pairs(spark, concurrently, width, percent, block_shingles):
+def test_groups_and_links_equal_those_of_comparing_all_pairs(spark, concurrently, width, percent, block_shingles):
     def check(width, percent, block_shingles):
         chance, base, drifting = random.Random(percent), prose(1, 120), prose(2, 160)
         texts = [replaced(base, set(chance.sample(range(4, 120, 8), chance.randint(3, 6)))) for _ in range(250)]
@@ -45,8 +47,11 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, concurrently, width, p
         texts += [prose(3, length) for length in (1, 2, 5, 6, 12, 14, 20, 24, 30, 44, 54, 67)]
         texts += [chance.choices("abc", k=chance.randint(1, 12)) for _ in range(60)]
         chance.shuffle(texts)
-        rows = in_order(group_near_copies(documents(spark, map(text, texts)), width, percent, block_shingles))
-        assert [(row.n_shingles, row.component_id) for row in rows] == groups_by_brute_force(texts, width, percent)
+        texts += chance.choices(texts, k=40)
+        docs = documents(spark, map(text, texts))
+        grouped = group_near_copies(docs, width, percent, block_shingles, count_links=True)
+        found = [(row.n_shingles, row.component_id, row.n_links) for row in in_order(grouped)]
+        assert found == groups_by_brute_force(texts, width, percent)
 
     concurrently(check)
 
@@ -76,5 +81,16 @@ def test_odd_rows(spark):
     assert sorted(kept, key=repr) == sorted(docs.where("stays").distinct().collect(), key=repr)
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_links_of_odd_rows_and_of_none(spark, concurrently, copies):
+    def check(copies):
+        cases = [(1, None, 0), (2, " ", 0), (3, "few words", 3), (None, "FEW  words", 3), (3, "another text", 1)]
+        docs = spark.createDataFrame(cases * copies, "doc_id long, text string, links long")
+        rows = group_near_copies(docs, count_links=True).collect()
+        assert len(rows) == len(cases) * copies and all(row.n_links == row.links for row in rows)
+
+    concurrently(check)
+
+
 def test_all_documents_equal_sql(spark, medium_dir):
     assert_matches_statement(near_copy_groups(spark, medium_dir), medium_dir, NEAR_COPY_GROUPS)
