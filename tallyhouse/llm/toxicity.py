@@ -57,16 +57,21 @@ class Symbols:
 
 
 class KneserNey:
-    """An interpolated Kneser-Ney model of trigrams over ``size`` symbols, from their counts."""
+    """An interpolated Kneser-Ney model of trigrams over ``size`` symbols, from their counts.
 
-    def __init__(self, trigrams: np.ndarray, counts: np.ndarray, size: int):
+    The ``collective`` symbol stands for very many different words, so each of its uses counts as another context.
+    Counted as one, it would leave all symbols about equally likely after a context that the model has never seen.
+    """
+
+    def __init__(self, trigrams: np.ndarray, counts: np.ndarray, size: int, collective: int | None = None):
         self.size, self.orders = size, []
         grams = _Tally.of(trigrams[counts > 0], counts[counts > 0])
         for length in (3, 2, 1):
             contexts = grams.keys // size
             self.orders.insert(0, (length, grams, _Tally.of(contexts, grams.counts), _Tally.of(contexts)))
             # A shorter gram counts once for each symbol that was seen before it.
-            grams = _Tally.of(grams.keys % size ** (length - 1))
+            before, shorter = np.divmod(grams.keys, size ** (length - 1))
+            grams = _Tally.of(shorter, np.where(before == collective, grams.counts, 1))
 
     def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The probability of each trigram's last symbol, given the two before it."""
@@ -139,7 +144,7 @@ def fit_toxicity(
         symbols = Symbols(_leading(terms, evidence, max_terms)[0])
         trigrams = _summed(per_slice(examples, lambda batch: _uses_per_trigram(batch, symbols), _COUNTS_SCHEMA))
         keys, *counts = _leading(trigrams, F.col("toxic") + F.col("ordinary"), max_trigrams)
-    models = [KneserNey(keys, own, symbols.size) for own in (*counts, sum(counts))]
+    models = [KneserNey(keys, own, symbols.size, collective=0) for own in (*counts, sum(counts))]
     log_odds = math.log(toxic / ordinary) if toxic and ordinary else -math.inf
     return ToxicityModel(symbols, *models, log_odds, sum(counts).sum() / max(toxic + ordinary, 1))
 

@@ -33,9 +33,9 @@ def model(spark):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(0, 26), st.integers(0, 9)))
-def test_probabilities_add_up_in_every_context(counts):
-    model = KneserNey(np.array(list(counts), np.int64), np.array(list(counts.values()), np.int64), 3)
+@given(st.dictionaries(st.integers(0, 26), st.integers(0, 9)), st.sampled_from([None, 0]))
+def test_probabilities_add_up_in_every_context(counts, collective):
+    model = KneserNey(np.array(list(counts), np.int64), np.array(list(counts.values()), np.int64), 3, collective)
     probabilities = model.probabilities(np.arange(27))
     assert probabilities.min() > 0 and probabilities.reshape(9, 3).sum(axis=1) == pytest.approx(1)
 
@@ -46,6 +46,17 @@ def test_backoff_goes_by_contexts_and_not_by_uses():
     assert model.probabilities(np.array([0b001, 0b111])) == pytest.approx([(1 - 0.75 + 0.75 * 2 * bigram) / 9, 0.5])
 
 
+def test_each_use_of_a_collective_symbol_is_a_context():
+    model = KneserNey(np.array([0b000, 0b001, 0b101]), np.array([8, 1, 1]), 2, collective=0)
+    assert model.probabilities(np.array([0b110, 0b111])) == pytest.approx([0.8, 0.2])
+
+
+def test_insults_in_a_row_are_toxic_though_no_example_has_them_so(spark, model):
+    runs = [INSULTS, ["snarf"] * 30, INSULTS * 5]
+    texts = [text(run) for run in runs] + [text(prose(507, 20), run, prose(508, 20)) for run in runs]
+    assert [row.predicted for row in in_order(score_toxicity(documents(spark, texts), model))] == [1] * 6
+
+
 def test_unseen_texts_are_told_apart_at_any_length(spark, model):
     toxic = [insulting(500, 20), prose(501, 20_000) + insulting(502, 200_000), [*prose(503, 9), "GROBBINGLY!"]]
     ordinary = [prose(504, 3), prose(505, 200_000), [*prose(506, 5000), "snarf"], prose(0, 60)]
