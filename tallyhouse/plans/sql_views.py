@@ -9,9 +9,11 @@ from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import typed_rows, with_derived_columns
 from tallyhouse.operators.frames import publish
+from tallyhouse.operators.repeats import MAY_REPEAT, with_repeats_marked
 from tallyhouse.operators.reports import NAMED_REPORTS
 from tallyhouse.plans.loading import for_each
 from tallyhouse.sources import storage
@@ -50,8 +52,9 @@ CONTROL_COLUMNS = {
 def define_staging(spark: SparkSession, exports: Mapping[Dataset, DataFrame]) -> None:
     """Make the exports, with all their rows and parsed cells, the content of their staging tables.
 
-    Views that are defined already show the new rows from then on. Each table's distinct facts are stored beside it,
-    so that no view removes repeats again. A load takes the place of the one before it only once it is complete.
+    Views that are defined already show the new rows from then on. The rows that may have a repeat are merged and
+    stored beside the table, so that no view removes repeats again. Each export is read twice and must not change
+    meanwhile. A load takes the place of the one before it only once it is complete.
     """
     staging = _staging_of(spark)
     for_each(spark, exports, lambda dataset: staging.load(spark, dataset, exports[dataset]))
@@ -97,22 +100,29 @@ class _Staging:
         if (dataset.arrival, dataset.arrival_type) not in rows.dtypes:
             rows = rows.select(*dataset.cells)
         with self._shelf.replacing(dataset.name) as folder:
-            _distinct_facts(storage.store(rows, f"{folder}/rows"), dataset).write.parquet(f"{folder}/facts")
+            marked = with_repeats_marked(rows, list(dataset.cells), f"{folder}/repeated_hashes")
+            doubtful = storage.store(marked, f"{folder}/rows", storage.COMPACT).where(MAY_REPEAT)
+            doubtful.select(*dataset.cells).distinct().write.parquet(f"{folder}/merged", compression=storage.COMPACT)
         for name in tables.values():
             spark.catalog.refreshTable(name)
 
     def _tables(self, spark: SparkSession, dataset: Dataset) -> dict[str, str]:
-        """The dataset's two tables by folder. They are defined only once, so that all views share their file lists."""
+        """The dataset's two tables by role. They are defined only once, so that all views share their file lists."""
         tables = {"rows": STAGING_TABLES[dataset], "facts": f"{STAGING_TABLES[dataset]}_distinct"}
         with _DEFINING:
             if dataset not in self._defined or not all(map(spark.catalog.tableExists, tables.values())):
-                rows = typed_rows(empty_export(spark, dataset), dataset)
-                for part, empty in {"rows": rows, "facts": _distinct_facts(rows, dataset)}.items():
-                    folder = self._shelf.folder(f"{dataset.name}/{part}")
-                    spark.read.schema(empty.schema).parquet(folder).createOrReplaceTempView(tables[part])
+                empty = typed_rows(empty_export(spark, dataset), dataset)
+                rows = self._stored(f"{dataset.name}/rows", empty.withColumn(MAY_REPEAT, F.lit(False)))
+                merged = self._stored(f"{dataset.name}/merged", empty.select(*dataset.cells))
+                distinct = rows.where(~F.col(MAY_REPEAT)).select(*dataset.cells).union(merged)
+                rows.drop(MAY_REPEAT).createOrReplaceTempView(tables["rows"])
+                with_derived_columns(distinct, dataset).createOrReplaceTempView(tables["facts"])
                 self._defined.add(dataset)
         return tables
 
+    def _stored(self, name: str, like: DataFrame) -> DataFrame:
+        return like.sparkSession.read.schema(like.schema).parquet(self._shelf.folder(name))
+
 
 _STAGINGS: WeakKeyDictionary[SparkSession, _Staging] = WeakKeyDictionary()
 _DEFINING = Lock()
@@ -123,7 +133,3 @@ def _staging_of(spark: SparkSession) -> _Staging:
         if spark not in _STAGINGS:
             _STAGINGS[spark] = _Staging(spark)
         return _STAGINGS[spark]
-
-
-def _distinct_facts(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    return with_derived_columns(rows.select(*dataset.cells).distinct(), dataset)

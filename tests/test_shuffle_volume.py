@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators import repeats, sales
+from tallyhouse.plans import sql_views
 from tallyhouse.plans.loading import load, load_and_store
 from tallyhouse.sources import storage
 from tallyhouse.sources.datasets import SALES
@@ -58,3 +59,16 @@ def test_active_months_are_counted_over_many_years(spark):
     lines = facts(spark, SALES, *[{"inv_date": day, "total_idr": 1} for day in [*days, None]], {"parent_name": "A"})
     report = sales.product_line_performance(lines)
     assert values(report, "product_line", "active_months", "revenue_idr") == [("A", 0, 0), ("Unknown", 192, 385)]
+
+
+def test_staging_shuffles_only_rows_that_may_repeat_and_stores_the_others_once(spark, raw_sales, tmp_path):
+    session = spark.newSession()
+    raw = session.read.parquet(str(tmp_path / "raw_sales.parquet"))
+    _, size = with_shuffled_bytes(session, lambda: sql_views.define_staging(session, {SALES: raw}))
+    sql_views.define_views(session, ["fact_sales_sql"])
+    staged, distinct = session.table("staging_sales"), session.table("fact_sales_sql")
+    assert staged.columns == [*SALES.cells, SALES.arrival]
+    assert (staged.count(), distinct.count()) == (LINES + REPEATS, LINES)
+    assert size < TEXT_BYTES / 10
+    files = {*staged.inputFiles(), *distinct.inputFiles()}
+    assert sum(Path(storage.path_of(uri).removeprefix("file:")).stat().st_size for uri in files) < TEXT_BYTES
