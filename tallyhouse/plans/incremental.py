@@ -15,7 +15,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import PRODUCT_KEY, ROW_KEY, keyed_facts, typed_rows, with_derived_columns
+from tallyhouse.operators.cleaning import (
+    PRODUCT_KEY,
+    ROW_KEY,
+    cost_and_profit,
+    keyed_facts,
+    typed_rows,
+    with_derived_columns,
+)
 from tallyhouse.operators.frames import dated, join_on, summarize
 from tallyhouse.operators.inventory import stock_totals
 from tallyhouse.operators.purchasing import ORDER_LINE_KEY, VERSION_PRECEDENCE
@@ -41,18 +48,29 @@ def load_batch(dataset: Dataset, starts: Sequence[date | int]) -> Column:
 
 
 def load_batches(raw: DataFrame, dataset: Dataset, starts: Sequence[date | int]) -> list[DataFrame]:
-    """The rows of an export in each ``load_batch``, from the first on."""
-    rows, batch = stamped(raw, dataset), load_batch(dataset, starts)
-    return [rows.where(batch == number) for number in range(1, len(starts) + 2)]
+    """The rows of an export in each ``load_batch``, from the first on.
+
+    Each batch is a plain range of arrivals, so that a Parquet or ORC reader can skip what lies outside it.
+    """
+    rest, arrival, batches = stamped(raw, dataset), F.col(dataset.arrival), []
+    for start in sorted(starts):
+        limit = F.lit(str(start)).cast(dataset.arrival_type)
+        batches.append(rest.where(arrival < limit))
+        rest = rest.where((arrival >= limit) | arrival.isNull())
+    return [*batches, rest]
 
 
 class History:
-    """The distinct cleaned rows of a ``dataset`` that pass ``ONLY``, a condition on text and date cells."""
+    """The distinct cleaned rows of a ``dataset`` that pass ``ONLY``, a condition on text and date cells.
+
+    The ``UNUSED`` cells go into a row's key and are not stored.
+    """
 
     dataset: Dataset
     HISTORY = "history"
     PARTITION = "month"
     ONLY = "true"
+    UNUSED: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, path: str):
         schema = self._distinct(empty_export(spark, self.dataset)).schema
@@ -67,20 +85,23 @@ class History:
         return self.history.read().drop(ROW_KEY, BATCH, self.dataset.arrival)
 
     def _distinct(self, raw: DataFrame) -> DataFrame:
-        return self._placed(keyed_facts(raw, self.dataset, self.ONLY))
+        return self._placed(keyed_facts(raw, self.dataset, self.ONLY, self.UNUSED))
 
     def _placed(self, facts: DataFrame) -> DataFrame:
         """Facts with the column ``PARTITION``."""
         return facts
 
     def _record(self, raw: DataFrame, rows: DataFrame) -> None:
-        if self.history.batches():
-            placed = self._placed(with_derived_columns(typed_rows(raw, self.dataset).where(self.ONLY), self.dataset))
-            stored = self.history.read(partitions=partitions_of(placed, self.PARTITION))
-            rows = rows.join(stored.select(ROW_KEY), ROW_KEY, "left_anti")
-        rows.persist()
+        """A delivery that opens a partition has news for certain. Any other is cached and counted first."""
+        placed = self._placed(with_derived_columns(typed_rows(raw, self.dataset).where(self.ONLY), self.dataset))
+        if batches := self.history.batches():
+            touched = partitions_of(placed, self.PARTITION)
+            opens_partition = bool(touched.difference(*map(self.history.partitions, batches)))
+            rows = rows.join(self.history.read(partitions=touched).select(ROW_KEY), ROW_KEY, "left_anti")
+        else:
+            opens_partition = not placed.isEmpty()
         try:
-            if rows.count():
+            if opens_partition or rows.persist().count():
                 self.history.append(self.history.next_batch(), in_few_files(rows, self.PARTITION))
         finally:
             rows.unpersist()
@@ -198,9 +219,14 @@ class MonthlyProductStore(Store):
 
     dataset, CURRENT, KEY = SALES, "table", MONTHLY_PRODUCT_KEY
     ONLY = "inv_date IS NOT NULL"
+    UNUSED = ("cust_name", "parent_code", "item_code", "item_name", "price_usd", "price_idr")
+    _AMOUNTS = ("quantity", "total_usd", "total_idr", "moving_avg_cost")
+
+    def _distinct(self, raw: DataFrame) -> DataFrame:
+        return super()._distinct(raw).select(*self.KEY, *self._AMOUNTS, ROW_KEY, SALES.arrival)
 
     def _entries(self, rows: DataFrame) -> DataFrame:
-        return monthly_product_totals(rows)
+        return monthly_product_totals(rows.withColumns(cost_and_profit()))
 
     def _changes(self, batch: int) -> DataFrame:
         return _added_up(self._with_stored(batch), self.KEY)

@@ -1,16 +1,20 @@
 """Jobs that store an export do not shuffle the text of rows that have no repeat."""
 
+import re
 from contextlib import suppress
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.operators import repeats, sales
 from tallyhouse.plans import sql_views
+from tallyhouse.plans.incremental import BATCH_STARTS, MonthlyProductStore, load_batches
 from tallyhouse.plans.loading import load, load_and_store
 from tallyhouse.sources import storage
 from tallyhouse.sources.datasets import SALES
-from tests.building import facts, values
+from tallyhouse.sources.exports import read_export
+from tests.building import deliver, export, facts, values
 
 LINES, REPEATS, NAME_BYTES = 2000, 20, 1024
 TEXT_BYTES = LINES * NAME_BYTES
@@ -72,3 +76,29 @@ def test_staging_shuffles_only_rows_that_may_repeat_and_stores_the_others_once(s
     assert size < TEXT_BYTES / 10
     files = {*staged.inputFiles(), *distinct.inputFiles()}
     assert sum(Path(storage.path_of(uri).removeprefix("file:")).stat().st_size for uri in files) < TEXT_BYTES
+
+
+def test_the_monthly_store_tells_lines_apart_by_cells_that_it_does_not_shuffle(spark, raw_sales, tmp_path):
+    store = MonthlyProductStore(spark, str(tmp_path / "store"))
+    _, size = with_shuffled_bytes(spark, lambda: store.apply(raw_sales))
+    assert values(store.read(), "invoice_count", "cogs_idr", "gross_profit_idr") == [(LINES, LINES, 0)]
+    assert size < TEXT_BYTES / 4
+
+
+def test_a_delivery_that_opens_a_month_is_written_without_being_cached(spark, tmp_path, monkeypatch):
+    january, february = {"inv_date": "2025-01-05", "total_idr": 1}, {"inv_date": "2025-02-05", "total_idr": 2}
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("The delivery was cached"))
+    store = MonthlyProductStore(spark, str(tmp_path))
+    store.apply(export(spark, SALES, january))
+    store.apply(export(spark, SALES, january, february))
+    assert values(store.read(), "revenue_idr") == [1, 2]
+
+
+def test_the_reader_is_told_which_arrivals_a_load_batch_needs(spark, tmp_path):
+    days = [date(2025, 6, 30), date(2025, 7, 1), date(2025, 12, 31), date(2026, 1, 1), None]
+    deliver(tmp_path, SALES, [{"load_date": day} for day in days])
+    batches = load_batches(read_export(spark, str(tmp_path), SALES), SALES, BATCH_STARTS)
+    assert [values(batch, "load_date") for batch in batches] == [days[:1], days[1:3], days[3:]]
+    for batch in batches:
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PushedFilters: \[[^\]]*Than(OrEqual)?\(load_date", plan)
